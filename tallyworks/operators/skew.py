@@ -12,11 +12,14 @@ from pyspark.sql import types as T
 
 SALT = "_salt"
 
-# Keys are counted in this many hash buckets per shuffle partition, and a bucket is cut into slices
-# once it exceeds a quarter of a partition's fair share of the rows. Together the two bound the
-# growth of the replicated side to about 4 / 32 of its size, however the keys are distributed.
-_BUCKETS_PER_PARTITION = 32
-_SLICES_PER_PARTITION = 4
+# A hot key is cut into slices, which land on tasks at random. They are much smaller than a task's
+# fair share of the rows, so that several meeting in one task do no harm.
+_SLICES_PER_PARTITION = 16
+_MOST_SLICES = 32_768
+
+# Keys are counted, and salted, by hash bucket. With this many buckets for each slice, the side that
+# is repeated per slice grows by about an eighth at most.
+_BUCKETS_PER_SLICE = 8
 
 _HASHABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -47,12 +50,13 @@ def salt_hot_keys(
     hot keys takes one pass over the key columns of ``rows``, which runs when this is called.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(partitions * _SLICES_PER_PARTITION, _MOST_SLICES)
     # Equal numbers of different widths hash differently, so both sides hash a common type.
     common = rows.select(*keys).union(lookup.select(*keys)).schema
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
-    bucket = F.pmod(key_hash, F.lit(partitions * _BUCKETS_PER_PARTITION))
+    bucket = F.pmod(key_hash, F.lit(shares * _BUCKETS_PER_SLICE))
 
-    hot = _hot_buckets(rows, bucket, partitions * _SLICES_PER_PARTITION)
+    hot = _hot_buckets(rows, bucket, shares)
     if not hot.num_rows:
         return rows, lookup, list(keys)
     # Bounded by the partition count, whatever the size of the data.

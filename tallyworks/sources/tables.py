@@ -67,9 +67,14 @@ def read_stream(
     return reader.parquet(path).select(*columns)
 
 
+def table_path(folder: str | os.PathLike, name: str) -> str:
+    """Where a folder of tables holds the named one."""
+    return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
+
+
 def _locate(tables: Tables, name: str) -> DataFrame | str:
     if not isinstance(tables, Mapping):
-        return f"{os.fspath(tables).rstrip('/')}/{name}.parquet"
+        return table_path(tables, name)
     try:
         return tables[name]
     except KeyError:
