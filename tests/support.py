@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -41,7 +44,14 @@ def deliver(folder: Path, name: str, content: pa.Table) -> None:
     """Add one Parquet file to a table in a folder of tables."""
     location = folder / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(content, location / f"part-{len(list(location.iterdir())):04d}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, location / "_arriving")
+    (location / "_arriving").rename(location / f"part-{len(list(location.iterdir()))}.parquet")
+
+
+def files_in(folder: Path) -> set[tuple[Path, int]]:
+    """Every file below a folder, with the time of its last change."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
 
 
 def rows(df: DataFrame) -> list[tuple]:
@@ -58,6 +68,11 @@ def sql_database(folder: Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_of(report: Callable) -> str:
+    """The SQL statement that stands beside a report."""
+    return getattr(sys.modules[report.__module__], f"{report.__name__.upper()}_SQL")
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare as bags. Floating-point values may differ by the order in which they were added."""
     actual, expected = (sorted(map(tuple, side), key=_sort_key) for side in (actual, expected))
@@ -82,6 +97,27 @@ def assert_matches_sql(df: DataFrame, database: duckdb.DuckDBPyConnection, sql:
     return actual
 
 
+def assert_user_estimates(df: DataFrame, exact: Sequence[tuple]) -> None:
+    """The last column estimates a count: 95% within 5% or 2, and all within 15% or 5."""
+    estimates = rows(df)
+    assert_same_rows([row[:-1] for row in estimates], [row[:-1] for row in exact])
+    truth = {row[:-1]: row[-1] for row in exact}
+    pairs = [(row[-1], truth[row[:-1]]) for row in estimates]
+    assert all(got == pytest.approx(wanted, rel=0.15, abs=5) for got, wanted in pairs)
+    close = [got == pytest.approx(wanted, rel=0.05, abs=2) for got, wanted in pairs]
+    assert sum(close) >= 0.95 * len(close)
+
+
+def least_squares(
+    target: Sequence[float], factors: Sequence[Sequence], numbers: Sequence[Sequence[float]]
+) -> np.ndarray:
+    """The fitted values of an amount per category and a slope per number."""
+    columns = [[value == level for value in factor] for factor in factors for level in set(factor)]
+    columns += [np.subtract(number, number[0]) for number in numbers]
+    design = np.array(columns, dtype=float).T
+    return design @ np.linalg.lstsq(design, np.array(target, dtype=float))[0]
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan of a DataFrame as text."""
     with redirect_stdout(StringIO()) as text:
@@ -105,6 +141,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at(owner: type, method: str, call: int, after: bool = False) -> Iterator[None]:
+    """Make the block fail just before, or just ``after``, the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments):
+        if next(calls) != call:
+            return original(*arguments)
+        if after:
+            original(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(owner, method, interrupted)
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
