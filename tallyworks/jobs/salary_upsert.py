@@ -29,11 +29,10 @@ def current_salary_upsert(
     folder = work_folder(spark, work_dir) / "current_salaries"
     table = VersionedTable(folder, records.select(*RECORD_COLUMNS).schema)
 
-    for delivery in pending_deliveries(records, F.year("loaded_on").cast("string"), table):
-        log.info("merging %d salary records of %s", delivery.row_count, delivery.period)
-        new_year = F.make_date(F.lit(int(delivery.period)), F.lit(1), F.lit(1))
+    for delivery in pending_deliveries(records, "loaded_on", "year", table):
+        log.info("merging %d records of the year from %s", delivery.row_count, delivery.period)
         # A range, unlike a function of the column, lets the scan skip the other years' files.
-        in_year = F.col("loaded_on").between(new_year, F.add_months(new_year, 12) - 1)
+        in_year = F.col("loaded_on").between(delivery.start, F.add_months(delivery.start, 12) - 1)
         batch = records.where(in_year).select(*RECORD_COLUMNS)
         table.publish(delivery.label, current_records(table.read().unionByName(batch)))
     return table.read()

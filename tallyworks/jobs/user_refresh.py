@@ -1,8 +1,8 @@
 """A stored table of monthly users that stays right while events arrive for months long past.
 
-Distinct counts cannot be added up, so the job also stores who was active: one row per delivery,
-month, client and user. A month that a delivery touches is recounted from those rows; the events of
-earlier deliveries are not needed again.
+Distinct counts cannot be added up, so the job also stores who was active: a set of users per
+delivery, month and client. A month that a delivery touches is recounted from those sets; the events
+of earlier deliveries are not needed again.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import CALENDAR_MONTH
-from tallyworks.jobs.deliveries import applied_periods, pending_deliveries
-from tallyworks.operators.counting import distinct_count, per_period
+from tallyworks.functions.dates import month_label, month_start
+from tallyworks.jobs.deliveries import applied_periods, pending_deliveries, period_label
+from tallyworks.operators.members import member_count, member_sets, united_sets
 from tallyworks.plans.users import VISIT_COLUMNS
 from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_table
@@ -33,22 +33,20 @@ def monthly_users_late_refresh(
     new copies of just the months that it touched. The input may leave out finished quarters, but a
     quarter that it has must be there with all its rows so far.
     """
-    quarter = F.concat_ws("Q", F.year("received_at"), F.quarter("received_at"))
     events = read_table(spark, tables, "app_events", *VISIT_COLUMNS, "received_at")
-    events = events.withColumn("quarter", quarter)
-
     folder = work_folder(spark, work_dir)
     shape = _activity(events)
     activity = VersionedTable(folder / "user_activity", shape.schema, ["quarter", "year_month"])
     monthly = VersionedTable(folder / "monthly_users", _monthly(shape).schema, ["year_month"])
 
-    pending = pending_deliveries(events, F.col("quarter"), monthly)
+    pending = pending_deliveries(events, "received_at", "quarter", monthly)
     if pending:
         # One pass summarises all pending quarters, in place of one scan of the log for each.
-        new_events = events.where(F.col("quarter").isin([each.period for each in pending]))
+        starts = [delivery.start for delivery in pending]
+        new_events = events.where(F.trunc("received_at", "quarter").isin(*starts))
         activity.publish(f"until-{pending[-1].period}", _activity(new_events))
     for delivery in pending:
-        log.info("taking in %d events that arrived in %s", delivery.row_count, delivery.period)
+        log.info("taking in %d events of the quarter from %s", delivery.row_count, delivery.period)
         delivered = {*applied_periods(monthly), delivery.period}
         touched = _touched_activity(activity, delivery.period, delivered)
         monthly.publish(delivery.label, _monthly(touched))
@@ -56,9 +54,15 @@ def monthly_users_late_refresh(
 
 
 def _activity(events: DataFrame) -> DataFrame:
-    row_count = F.count("*").alias("row_count")
-    keys = ["client_id", "user_id", "quarter"]
-    return per_period(events, "time_id", CALENDAR_MONTH, row_count, keys=keys)
+    keys = [
+        "client_id",
+        F.trunc("received_at", "quarter").alias("quarter"),
+        month_start("time_id").alias("year_month"),
+    ]
+    users = member_sets(events, keys, "user_id", F.count("*").alias("row_count"))
+    return users.withColumns(
+        {"quarter": period_label("quarter"), "year_month": month_label("year_month")}
+    )
 
 
 def _touched_activity(
@@ -70,9 +74,9 @@ def _touched_activity(
 
 
 def _monthly(activity: DataFrame) -> DataFrame:
-    return activity.groupBy("client_id", "year_month").agg(
-        distinct_count("user_id").alias("user_num"), F.sum("row_count").alias("row_count")
-    )
+    keys, row_count = ["client_id", "year_month"], F.sum("row_count").alias("row_count")
+    users = united_sets(activity, keys, row_count)
+    return users.groupBy(*keys).agg(member_count().alias("user_num"), row_count)
 
 
 CALENDAR_MONTH_USERS_SQL = """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.functions.dates import Period
+from tallyworks.operators.members import member_count, member_sets
 
 
 def frequency(
@@ -52,5 +53,14 @@ def distinct_per_period(
     name: str,
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Count the distinct identities per key and period, in a column ``name``."""
-    return per_period(df, time, period, distinct_count(*identity).alias(name), keys=keys)
+    """The ``distinct_count`` of ``identity`` per key and period, in a column ``name``.
+
+    The first identity column is packed into sets (see ``members``), so put the serial id there.
+    """
+    packed, *others = identity
+    bucket = period.bucket(as_column(time)).alias("_period")
+    sets = member_sets(df, [*keys, bucket, *others], packed)
+    # Within a combination, the block of the null id counts as one member.
+    members = F.coalesce("members", F.lit(1)) if others else F.col("members")
+    counts = sets.groupBy(*keys, "_period").agg(member_count(members).alias(name))
+    return counts.select(*keys, *period.labels(F.col("_period")), name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.predicates import all_present
-from tallyworks.operators.sizing import computed_once, is_small
+from tallyworks.operators.sizing import computed_once, is_small, shuffle_partitions
 from tallyworks.operators.skew import SALT, salt_hot_keys
 
 # The joins that decide each row of the left side on its own, so that salting cannot change them.
@@ -37,7 +37,11 @@ def join_lookup(
     if how in ("inner", "left_semi") and not nulls_match:
         rows = rows.where(all_present(*keys))
     if not (is_small(rows) or is_small(lookup)):
+        hashable = is_small(lookup, shuffle_partitions(lookup))
         rows, lookup, keys = salt_hot_keys(rows, lookup, keys)
+        if hashable:
+            # Each task's part of the lookup fits in memory, so ``rows`` need not be sorted.
+            lookup = lookup.hint("shuffle_hash")
 
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [
@@ -81,5 +85,8 @@ def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     """
     if is_small(children):
         return parents.join(children, list(keys), "left")
-    childless = parents.join(children.select(*keys).distinct(), list(keys), "left_anti")
-    return childless.unionByName(join_lookup(children, parents, keys), allowMissingColumns=True)
+    matched = join_lookup(children, parents, keys)
+    # With few parents, matching needs no shuffle and leaves far fewer keys to make distinct.
+    used_keys = (matched if is_small(parents) else children).select(*keys).distinct()
+    childless = parents.join(used_keys, list(keys), "left_anti")
+    return childless.unionByName(matched, allowMissingColumns=True)

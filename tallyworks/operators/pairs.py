@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.sizing import shuffle_partitions
+
 
 def item_pairs(items: DataFrame, name: str) -> DataFrame:
     """One row per pair of items, as structs ``a`` and ``b``, with the lower ``name`` in ``a``.
@@ -15,7 +17,7 @@ def item_pairs(items: DataFrame, name: str) -> DataFrame:
     after the facts have been aggregated onto it. The table of pairs is cut into tiles, about one
     per shuffle partition, and each tile is one key of an equi-join. Nothing has to be broadcast.
     """
-    side = math.isqrt(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    side = math.isqrt(shuffle_partitions(items))
     own = F.pmod(F.hash(name), F.lit(side))
     each = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
     item = F.struct(*items.columns)

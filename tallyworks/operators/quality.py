@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import or_zero
+from tallyworks.functions.predicates import all_present
+from tallyworks.operators.counting import frequency
+from tallyworks.operators.groups import with_group_aggregates
+from tallyworks.operators.sizing import computed_once
 
 
 def audit_link(referring: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
@@ -34,3 +40,29 @@ def audit_link(referring: DataFrame, column: str, target: DataFrame, key: str) -
         rows_where(present & ~F.col("known")).alias("unmatched_rows"),
         F.count_if(present & (F.col("uses") == 0)).alias("unused_keys"),
     )
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """A row per column, with ``column_name``, ``row_count`` and ``null_rows``, from one scan."""
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(name)).alias("null_rows"),
+        )
+        for name in df.columns
+    ]
+    return df.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+
+
+def unusual_spellings(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The values of ``text`` that differ from a more frequent one only in case or outer spaces.
+
+    Each comes with its ``row_count`` and that ``usual_spelling``; of equally frequent spellings,
+    the lowest is the usual one. Values are compared within the same ``keys``.
+    """
+    spellings = computed_once(frequency(df.where(all_present(text)), [*keys, text], "row_count"))
+    usual = F.min(F.struct(-F.col("row_count"), text))[text].alias("usual_spelling")
+    folded = spellings.withColumn("_folded", F.lower(F.trim(text)))
+    compared = with_group_aggregates(folded, [*keys, "_folded"], usual)
+    return compared.where(F.col(text) != F.col("usual_spelling")).drop("_folded")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyworks.functions.ordering import ascending, descending
 from tallyworks.functions.predicates import is_number
 from tallyworks.operators.joins import rows_with_match
-from tallyworks.operators.sizing import is_small
+from tallyworks.operators.sizing import is_small, shuffle_partitions
 from tallyworks.operators.skew import row_spread
 
 # How many of the highest rows ``highest_with_match`` tries before it joins whole tables.
-SHORTLIST_SIZE = 100
+SHORTLIST_SIZE = 500
 
 
 def sorted_by(df: DataFrame, *columns: str) -> DataFrame:
@@ -52,10 +52,8 @@ def top_k_per_key(
         number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
-    settings = df.sparkSession.conf
-    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        slices = int(settings.get("spark.sql.shuffle.partitions"))
-        sliced = df.withColumn("_slice", F.pmod(row_spread(df), F.lit(slices)))
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        sliced = df.withColumn("_slice", F.pmod(row_spread(df), F.lit(shuffle_partitions(df))))
         df = first_rows(sliced, *keys, "_slice").drop("_slice", rank)
     return first_rows(df, *keys).withColumn(rank, F.col(rank).cast("long"))
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_label, month_start
+from tallyworks.functions.numbers import or_zero
 from tallyworks.functions.predicates import all_present
+from tallyworks.operators.members import member_count, member_sets
 
 
 def daily_streaks(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -38,20 +40,22 @@ def monthly_retention(df: DataFrame, keys: Sequence[str], member: str, time: str
     A new member was never active before. A returning one was active in the month just before, so
     a member who is back after a longer gap is neither.
     """
-    active = (
-        df.where(all_present(member, time))
-        .select(*keys, member, month_start(time).alias("_month"))
-        .distinct()
-    )
-    previous = F.lag("_month").over(Window.partitionBy(member, *keys).orderBy("_month"))
-    counts = (
-        active.withColumn("_previous", previous)
-        .groupBy(*keys, "_month")
-        .agg(
-            F.count("*").alias("active"),
-            F.count_if(F.col("_previous").isNull()).alias("new"),
-            F.count_if(F.col("_previous") == F.add_months("_month", -1)).alias("returning"),
-        )
+    month, members = F.col("_month"), F.col("members")
+    visits = df.where(all_present(member, time))
+    active = member_sets(visits, [*keys, month_start(time).alias("_month")], member)
+
+    history = Window.partitionBy("block", *keys).orderBy(month)
+    earlier = F.bit_or(members).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    follows_on = F.lag(month).over(history) == F.add_months(month, -1)
+    previous = F.when(follows_on, F.lag(members).over(history))
+    kinds = {
+        "active": members,
+        "new": members.bitwiseAND(F.bitwise_not(or_zero(earlier))),
+        "returning": members.bitwiseAND(previous),
+    }
+    return (
+        active.withColumns(kinds)
+        .groupBy(*keys, month)
+        .agg(*(member_count(kind).alias(kind) for kind in kinds))
+        .select(*keys, month_label(month).alias("year_month"), *kinds)
     )
-    label = month_label("_month").alias("year_month")
-    return counts.select(*keys, label, "active", "new", "returning")

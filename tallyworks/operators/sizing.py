@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame
 from tallyworks.sources.scratch import materialize
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job.
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that a shuffle in this DataFrame's session divides the rows between."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(df: DataFrame, parts: int = 1) -> bool:
+    """Whether ``df``, or each of so many ``parts`` of it, is within the broadcast threshold.
 
     This is the test that Spark applies before it broadcasts a join side of its own accord. The
     size comes from the files read and gives no credit for filters or grouping, so False means
-    "not known to be small".
+    "not known to be small". No job is run.
     """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= max(limit, 0)
+    return int(str(size)) <= max(limit, 0) * parts
 
 
 def computed_once(df: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyworks.operators.sizing import shuffle_partitions
+
 SALT = "_salt"
 
 # A hot key is cut into slices, which land on tasks at random. They are much smaller than a task's
@@ -49,8 +51,7 @@ def salt_hot_keys(
     salts as their number calls for, and its ``lookup`` rows are repeated once per salt. Finding the
     hot keys takes one pass over the key columns of ``rows``, which runs when this is called.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(partitions * _SLICES_PER_PARTITION, _MOST_SLICES)
+    shares = min(shuffle_partitions(rows) * _SLICES_PER_PARTITION, _MOST_SLICES)
     # Equal numbers of different widths hash differently, so both sides hash a common type.
     common = rows.select(*keys).union(lookup.select(*keys)).schema
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))

@@ -8,7 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.quality import audit_link
+from tallyworks.functions.dates import CALENDAR_MONTH
+from tallyworks.functions.predicates import all_present
+from tallyworks.operators.counting import frequency, per_period
+from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.quality import audit_link, null_counts, unusual_spellings
+from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import Tables, read_table
 
 
@@ -29,6 +34,21 @@ LINKS = (
     Link("app_events", "post_id", "posts", "post_id"),
 )
 
+# The free-text columns that reports group or filter by, as table and column.
+GROUPING_TEXTS = (
+    ("workers", "department"),
+    ("workers", "location"),
+    ("worker_titles", "worker_title"),
+    ("app_events", "device"),
+    ("app_events", "event_name"),
+    ("app_events", "reaction"),
+    ("shop_customers", "city"),
+    ("song_rankings", "artist"),
+    ("bike_trips", "bike_number"),
+    ("hotel_stays", "hotel_name"),
+    ("hotel_stays", "city"),
+)
+
 
 def unmatched_key_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each link between tables, the rows that joins lose to null or unmatched keys."""
@@ -54,3 +74,100 @@ UNMATCHED_KEY_AUDIT_SQL = "UNION ALL".join(
     """
     for table, column, target, key in LINKS
 )
+
+
+def missing_value_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The nulls in every declared column: rows that counts, means and filters pass over."""
+    per_table = (
+        null_counts(read_table(spark, tables, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in SCHEMAS
+    )
+    return reduce(DataFrame.unionByName, per_table)
+
+
+MISSING_VALUE_AUDIT_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+           count(*) FILTER ({column} IS NULL) AS null_rows
+    FROM {table}
+    """
+    for table, schema in SCHEMAS.items()
+    for column in schema.names
+)
+
+
+def spelling_variant_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The stray spellings that split a group in the reports, each beside its usual spelling.
+
+    Reports compare text exactly, so a change of case or an extra space makes a separate group.
+    """
+    texts = (
+        read_table(spark, tables, table, column).select(
+            F.lit(f"{table}.{column}").alias("column_name"), F.col(column).alias("spelling")
+        )
+        for table, column in GROUPING_TEXTS
+    )
+    return unusual_spellings(reduce(DataFrame.unionByName, texts), ["column_name"], "spelling")
+
+
+_GROUPING_TEXTS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}.{column}' AS column_name, {column} AS spelling FROM {table}"
+    for table, column in GROUPING_TEXTS
+)
+
+SPELLING_VARIANT_AUDIT_SQL = f"""
+SELECT *, first_value(spelling) OVER alike AS usual_spelling
+FROM (SELECT column_name, spelling, count(*) AS row_count FROM ({_GROUPING_TEXTS_SQL}) GROUP BY ALL)
+WINDOW alike AS (PARTITION BY column_name, lower(trim(spelling, ' '))
+                 ORDER BY row_count DESC, spelling)
+QUALIFY spelling <> usual_spelling
+"""
+
+
+def department_mismatch_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How many workers have a typed department that differs from the one their id points at.
+
+    Some reports use the one and some the other, so these workers explain why their totals differ.
+    """
+    workers = read_table(spark, tables, "workers", "department_id", "department")
+    departments = read_table(spark, tables, "departments", "id", "department")
+    typed = frequency(workers.toDF("id", "typed_department"), ["id", "typed_department"], "workers")
+    return (
+        join_lookup(typed, departments.toDF("id", "listed_department"), ["id"], "left")
+        .where(~F.col("typed_department").eqNullSafe(F.col("listed_department")))
+        .groupBy("listed_department", "typed_department")
+        .agg(F.sum("workers").alias("worker_count"))
+    )
+
+
+DEPARTMENT_MISMATCH_AUDIT_SQL = """
+SELECT departments.department AS listed_department, workers.department AS typed_department,
+       count(*) AS worker_count
+FROM workers LEFT JOIN departments ON id = department_id
+WHERE listed_department IS DISTINCT FROM typed_department GROUP BY ALL
+"""
+
+
+def late_event_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Per month, the event rows that arrived only after it had ended, and how long after at most.
+
+    That tells how long to wait before a month's figures can be taken as final.
+    """
+    events = read_table(spark, tables, "app_events", "time_id", "received_at")
+    days_late = F.datediff("received_at", F.last_day("time_id")).cast("long")
+    return per_period(
+        events.where(all_present("time_id")),
+        "time_id",
+        CALENDAR_MONTH,
+        F.count("*").alias("row_count"),
+        F.count_if(days_late > 0).alias("late_rows"),
+        F.greatest(F.max(days_late), F.lit(0)).alias("days_until_complete"),
+    )
+
+
+LATE_EVENT_AUDIT_SQL = """
+SELECT strftime(time_id, '%Y-%m') AS year_month, count(*) AS row_count,
+       count(*) FILTER (date_trunc('month', received_at) > time_id) AS late_rows,
+       greatest(max(received_at)::DATE - last_day(max(time_id)), 0) AS days_until_complete
+FROM app_events WHERE time_id IS NOT NULL GROUP BY ALL
+"""

@@ -72,6 +72,7 @@ FURTHER_REPORTS = by_name(
     salary_gaps.salary_gap_all_pairs,
     salary_gaps.salary_gap_subqueries,
     salary_history.current_payroll_by_department,
+    salary_history.salary_progression,
     top_earners.overall_top_earner_titles,
     top_earners.top_earners_with_untitled,
     top_earners.department_top_earner_titles,
@@ -88,6 +89,7 @@ FURTHER_REPORTS = by_name(
     customers.customer_order_summary,
     customers.top_customers_per_city,
     sales.top_products_per_month,
+    sales.most_profitable_per_sector,
     shipments.monthly_deliveries_from_text,
     shipments.monthly_shipments_by_position,
     shipments.approx_monthly_shipments,
@@ -108,6 +110,10 @@ FURTHER_REPORTS = by_name(
     charts.top_track_per_artist,
     bikes.idle_bikes,
     audits.unmatched_key_audit,
+    audits.missing_value_audit,
+    audits.spelling_variant_audit,
+    audits.department_mismatch_audit,
+    audits.late_event_audit,
 )
 
 REPORTS = STANDARD_REPORTS | FURTHER_REPORTS

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.predicates import equals_ignoring_case
-from tallyworks.operators.counting import distinct_count, frequency
+from tallyworks.operators.counting import frequency
 from tallyworks.operators.groups import with_group_aggregates
+from tallyworks.operators.members import member_count, member_sets
 from tallyworks.operators.ranking import largest_first
 from tallyworks.operators.sizing import computed_once
 from tallyworks.sources.tables import Tables, read_table
@@ -52,10 +53,12 @@ FROM app_events WHERE device = 'macbook pro' GROUP BY ALL
 
 def client_device_mix(spark: SparkSession, tables: Tables) -> DataFrame:
     """Events, distinct users and share of the client's traffic per client and lower-cased device."""
+    events = read_table(spark, tables, "app_events", "client_id", "device", "user_id")
+    keys = ["client_id", F.lower("device").alias("device")]
     per_device = (
-        read_table(spark, tables, "app_events", "client_id", "device", "user_id")
-        .groupBy("client_id", F.lower("device").alias("device"))
-        .agg(F.count("*").alias("event_count"), distinct_count("user_id").alias("user_num"))
+        member_sets(events, keys, "user_id", F.count("*").alias("events"))
+        .groupBy("client_id", "device")
+        .agg(F.sum("events").alias("event_count"), member_count().alias("user_num"))
     )
     traffic = F.sum("event_count").alias("traffic")
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.ordering import ascending, descending
 from tallyworks.functions.predicates import all_present
+from tallyworks.operators.counting import distinct_count
 from tallyworks.operators.ranking import sorted_by, top_row_per_key
 from tallyworks.sources.tables import Tables, read_table
 
@@ -86,3 +87,24 @@ SELECT department, count(*) AS employee_count, sum(salary)::BIGINT AS total_sala
 FROM ({CURRENT_SALARY_RECORD_SQL}) records LEFT JOIN departments ON departments.id = department_id
 WHERE records.id IS NOT NULL GROUP BY ALL
 """
+
+
+def salary_progression(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each employee's first and latest known salary, and the number of raises between them."""
+    return (
+        read_table(spark, tables, "salary_records", "id", "salary")
+        .where(all_present("id", "salary"))
+        .groupBy("id")
+        .agg(
+            F.min("salary").alias("first_salary"),
+            F.max("salary").alias("latest_salary"),
+            (distinct_count("salary") - 1).alias("raise_count"),
+        )
+    )
+
+
+SALARY_PROGRESSION_SQL = """
+SELECT id, min(salary) AS first_salary, max(salary) AS latest_salary, count(*) - 1 AS raise_count
+FROM (SELECT DISTINCT id, salary FROM salary_records WHERE id IS NOT NULL AND salary IS NOT NULL)
+GROUP BY ALL
+"""

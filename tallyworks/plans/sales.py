@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import CALENDAR_MONTH
 from tallyworks.functions.ordering import ascending, descending
-from tallyworks.functions.predicates import all_present
+from tallyworks.functions.predicates import all_present, is_number
 from tallyworks.operators.counting import per_period
 from tallyworks.operators.joins import join_lookup
-from tallyworks.operators.ranking import top_k, top_k_per_key
+from tallyworks.operators.ranking import top_k, top_k_per_key, top_row_per_key
 from tallyworks.sources.tables import Tables, read_table
 
 SALE_COLUMNS = ("order_date", "product_id", "units_sold", "cost_in_dollars")
@@ -84,31 +84,55 @@ QUALIFY revenue_rank <= 5
 """
 
 
-def most_profitable_company(
-    spark: SparkSession, tables: Tables, *, sector: str = "BUILDING"
-) -> DataFrame:
-    """The most profitable company of a sector, with its continent if that is known.
-
-    Companies are the rows of ``customer``, with the market segment as sector and the account
-    balance as profit. A null profit ranks first; ties go to the lowest name, then continent.
-    """
+def _companies(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The rows of ``customer``, with the market segment as sector and the balance as profit."""
     columns = ("c_name", "c_mktsegment", "c_acctbal", "c_nationkey")
     companies = read_table(spark, tables, "customer", *columns)
     nations = read_table(spark, tables, "nation", "n_nationkey", "n_regionkey")
     regions = read_table(spark, tables, "region", "r_regionkey", "r_name")
 
     companies = companies.toDF("company", "sector", "profit", "nation")
-    rivals = companies.where(F.col("sector") == sector)
-    rivals = join_lookup(rivals, nations.toDF("nation", "region"), ["nation"], "left")
-    rivals = join_lookup(rivals, regions.toDF("region", "continent"), ["region"], "left")
-    order = [descending("profit"), ascending("company"), ascending("continent")]
-    return top_k(rivals, order, 1).select("continent", "company")
+    companies = join_lookup(companies, nations.toDF("nation", "region"), ["nation"], "left")
+    return join_lookup(companies, regions.toDF("region", "continent"), ["region"], "left")
 
 
-MOST_PROFITABLE_COMPANY_SQL = """
-SELECT r_name AS continent, c_name AS company
+_COMPANIES_SQL = """
+SELECT c_mktsegment AS sector, r_name AS continent, c_name AS company, c_acctbal AS profit
 FROM customer
 LEFT JOIN nation ON n_nationkey = c_nationkey
 LEFT JOIN region ON r_regionkey = n_regionkey
-WHERE c_mktsegment = 'BUILDING' ORDER BY c_acctbal DESC NULLS FIRST, company, continent LIMIT 1
+"""
+
+
+def _by_profit() -> list[Column]:
+    return [descending("profit"), ascending("company"), ascending("continent")]
+
+
+def most_profitable_company(
+    spark: SparkSession, tables: Tables, *, sector: str = "BUILDING"
+) -> DataFrame:
+    """The most profitable company of a sector, with its continent if that is known.
+
+    A null profit ranks first, then NaN. Ties go to the lowest name, then the lowest continent.
+    """
+    rivals = _companies(spark, tables).where(F.col("sector") == sector)
+    return top_k(rivals, _by_profit(), 1).select("continent", "company")
+
+
+MOST_PROFITABLE_COMPANY_SQL = f"""
+SELECT continent, company FROM ({_COMPANIES_SQL})
+WHERE sector = 'BUILDING' ORDER BY profit DESC NULLS FIRST, company, continent LIMIT 1
+"""
+
+
+def most_profitable_per_sector(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The most profitable company of every sector, among those whose profit is known."""
+    known = _companies(spark, tables).where(is_number("profit"))
+    leaders = top_row_per_key(known, ["sector"], _by_profit())
+    return leaders.select("sector", "continent", "company", "profit")
+
+
+MOST_PROFITABLE_PER_SECTOR_SQL = f"""
+SELECT DISTINCT ON (sector) * FROM ({_COMPANIES_SQL})
+WHERE NOT isnan(profit) ORDER BY profit DESC, company, continent
 """

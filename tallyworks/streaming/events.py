@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import date_part, month_label
 from tallyworks.functions.predicates import all_present, equals_ignoring_case
 from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.members import member_count, member_sets
 from tallyworks.plans.events import DEFAULT_DEVICE, events_per_name
 from tallyworks.plans.posts import HEART, reacted_post_ids
 from tallyworks.plans.users import VISIT_COLUMNS
@@ -25,11 +26,18 @@ from tallyworks.streaming.runner import CATCH_UP, Pace
 def stream_monthly_unique_users(
     spark: SparkSession, tables: Tables, *, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the distinct signed-in users per client and month number."""
+    """Keep the distinct signed-in users per client and month number.
+
+    State is a packed set of users per client and month. With only twelve month numbers it grows
+    with the users and not with time, so it is simply recounted after each batch.
+    """
     events = read_stream(spark, tables, "app_events", VISIT_COLUMNS, pace.files_per_batch)
-    visits = events.withColumn("month", date_part("month", "time_id"))
-    return keep_distinct_counts(
-        visits, ["client_id", "month"], ["user_id"], "user_num", work_folder(spark, work_dir), pace
+    keys = ["client_id", date_part("month", "time_id").alias("month")]
+    return keep_snapshot(
+        member_sets(events, keys, "user_id"),
+        work_folder(spark, work_dir),
+        pace,
+        finish=lambda sets: sets.groupBy("client_id", "month").agg(member_count().alias("user_num")),
     )
 
 
