@@ -15,8 +15,10 @@ from tallyworks.jobs.catalog import JOBS
 from tallyworks.jobs.report_run import ReportsFailed, run_all_reports
 from tallyworks.plans.catalog import FURTHER_REPORTS, REPORTS, STANDARD_REPORTS, Query
 from tallyworks.session import build_session
+from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import SchemaError, table_path
+from tallyworks.sources.versions import VersionedTable
 from tallyworks.streaming.runner import CATCH_UP, Pace
 
 # How to read a parameter from text, by the type of its default.
@@ -40,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (UsageError, SchemaError, AnalysisException, FileExistsError, ReportsFailed) as error:
+    except (UsageError, SchemaError, AnalysisException, OSError, ReportsFailed) as error:
         print(f"tallyworks: {error}", file=sys.stderr)
         return 2 if isinstance(error, UsageError) else 1
     return 0
@@ -98,6 +100,15 @@ def _job(options: argparse.Namespace) -> None:
     result.show(options.rows, truncate=60)
 
 
+def _read(options: argparse.Namespace) -> None:
+    table = VersionedTable.open(Folder(build_session(), options.folder))
+    if options.superseded:
+        for version in table.superseded():
+            print((table.folder / version).path)
+    else:
+        table.read().show(options.rows, truncate=60)
+
+
 def _named(queries: dict[str, Query], name: str) -> Query:
     if name not in queries:
         raise UsageError(f"this command knows no {name}; see `tallyworks list`")
@@ -157,10 +168,11 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument(
         "--work-dir", metavar="FOLDER", required=True, help="where to store; reuse it to resume"
     )
-    single = argparse.ArgumentParser(add_help=False)
+    printed = argparse.ArgumentParser(add_help=False)
+    printed.add_argument("--rows", type=_positive, default=20, help="how many rows to print")
+    single = argparse.ArgumentParser(add_help=False, parents=[printed])
     single.add_argument("name")
     single.add_argument("--set", metavar="PARAMETER=VALUE", **repeated)
-    single.add_argument("--rows", type=_positive, default=20, help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -180,4 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--files-per-batch", type=_positive, help="cut a backlog into batches")
     job.add_argument("--poll-every", metavar="INTERVAL", help='keep running, e.g. "1 minute"')
     job.set_defaults(command=_job)
+
+    read = commands.add_parser("read", parents=[printed], help="print a table that a job keeps")
+    read.add_argument("folder")
+    read.add_argument("--superseded", action="store_true", help="list its unneeded versions instead")
+    read.set_defaults(command=_read)
     return parser

@@ -11,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(name: str) -> str:
+    """A stored column's name in a form that Spark takes literally, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"

@@ -2,50 +2,21 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources.versions import VersionedTable
-
-
-class Delivery(NamedTuple):
-    """The rows that have so far arrived in one calendar period, which is named by its first day."""
-
-    period: str
-    row_count: int
-
-    @property
-    def start(self) -> Column:
-        """The first day of the period."""
-        return F.lit(self.period).cast("date")
-
-    @property
-    def label(self) -> str:
-        """The label of the table version that takes this delivery in."""
-        return f"{self.period}-rows-{self.row_count}"
-
-
-def period_label(start: str) -> Column:
-    """The name of the period that starts on the date in the given column."""
-    return F.col(start).cast("string")
-
-
-def applied_periods(table: VersionedTable) -> dict[str, int]:
-    """For each period that the table has taken in, the number of rows that it had by then."""
-    parts = (label.rpartition("-rows-") for label in table.labels())
-    return {period: int(row_count) for period, _, row_count in parts}
-
 
 def pending_deliveries(
-    df: DataFrame, arrival: str, unit: str, table: VersionedTable
-) -> list[Delivery]:
-    """The periods of ``arrival`` that are new to the table or have grown since, oldest first.
+    df: DataFrame, arrival: str, unit: str, taken_in: Mapping[str, int]
+) -> dict[str, int]:
+    """The periods of arrival that hold more rows than were ``taken_in``, oldest first.
 
-    ``unit`` is ``year``, ``quarter`` or ``month``, so the calendar bounds the rows collected.
+    Both mappings go from the first day of a period, written like ``2022-04-01``, to its number of
+    rows. A period that was still open at the last run is thus pending again once it has grown.
+    ``unit`` is ``year``, ``quarter`` or ``month``, so the calendar bounds what is collected.
     """
-    applied = applied_periods(table)
     sizes = df.groupBy(F.trunc(arrival, unit).alias("start")).count()
-    arrived = sorted(Delivery(*row) for row in sizes.select(period_label("start"), "count").collect())
-    return [each for each in arrived if each.row_count > applied.get(each.period, 0)]
+    arrived = sorted(sizes.select(F.col("start").cast("string"), "count").collect())
+    return {start: rows for start, rows in arrived if rows > taken_in.get(start, 0)}

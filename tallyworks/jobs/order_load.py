@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallyworks.functions.dates import month_label
 from tallyworks.functions.numbers import or_zero
 from tallyworks.functions.predicates import all_present
-from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.joins import with_match_flag
 from tallyworks.plans.customers import read_customers
 from tallyworks.sources.folders import Folder, publishing
 from tallyworks.sources.schemas import SCHEMAS
@@ -56,14 +56,13 @@ def load_orders_validated(
 
 def with_outcome(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Append the first check that each order fails, or ``accepted``, as the column ``outcome``."""
-    known = customers.select("cust_id", F.lit(True).alias("known"))
     outcome = (
         F.when(~all_present("order_date"), "no_date")
         .when(~all_present("units_sold", "cost_in_dollars"), "no_amount")
-        .when(~all_present("known"), "no_customer")
+        .when(~F.col("known"), "no_customer")
         .otherwise(ACCEPTED)
     )
-    checked = join_lookup(orders, known, ["cust_id"], "left")
+    checked = with_match_flag(orders, customers, ["cust_id"], "known")
     return checked.withColumn("outcome", outcome).drop("known")
 
 
@@ -79,10 +78,8 @@ def _store_load(orders: DataFrame, customers: DataFrame, folder: Folder, load: s
         log.info("writing orders of %s", load)
         sorted_out = with_outcome(orders, customers)
         sorted_out = sorted_out.withColumn("year_month", month_label("order_date"))
-        layout = ("outcome", "year_month")
         with publishing(folder / "_pending", load) as staging:
-            writer = sorted_out.hint("rebalance", *layout).write.partitionBy(*layout)
-            writer.mode("append").parquet(staging.path)
+            staging.write_rows(sorted_out, partition_by=["outcome", "year_month"])
     accepted = pending / f"outcome={ACCEPTED}"
     if accepted.exists():
         accepted.move_to(folder / "accepted" / load)

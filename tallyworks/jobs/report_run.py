@@ -100,8 +100,7 @@ def publish_reports(
     def publish(name: str) -> None:
         spark.sparkContext.setJobDescription(name)
         with publishing(folder, name) as staging:
-            report = REPORTS[name](spark, opened, **arguments[name])
-            report.write.mode("append").parquet(staging.path)
+            staging.write_rows(REPORTS[name](spark, opened, **arguments[name]))
             staging.write_note(_PARAMETERS_NOTE, notes[name])
         log.info("published %s", staging.path)
 

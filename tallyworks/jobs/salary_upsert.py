@@ -29,10 +29,12 @@ def current_salary_upsert(
     folder = work_folder(spark, work_dir) / "current_salaries"
     table = VersionedTable(folder, records.select(*RECORD_COLUMNS).schema)
 
-    for delivery in pending_deliveries(records, "loaded_on", "year", table):
-        log.info("merging %d records of the year from %s", delivery.row_count, delivery.period)
+    pending = pending_deliveries(records, "loaded_on", "year", table.progress())
+    for year, row_count in pending.items():
+        log.info("merging %d records of the year from %s", row_count, year)
+        start = F.lit(year).cast("date")
         # A range, unlike a function of the column, lets the scan skip the other years' files.
-        in_year = F.col("loaded_on").between(delivery.start, F.add_months(delivery.start, 12) - 1)
+        in_year = F.col("loaded_on").between(start, F.add_months(start, 12) - 1)
         batch = records.where(in_year).select(*RECORD_COLUMNS)
-        table.publish(delivery.label, current_records(table.read().unionByName(batch)))
+        table.publish(current_records(table.read().unionByName(batch)), {year: row_count})
     return table.read()

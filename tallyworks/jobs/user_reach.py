@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyworks.functions.dates import CALENDAR_MONTH
+from tallyworks.functions.dates import CALENDAR_MONTH, date_part
 from tallyworks.functions.predicates import all_present
 from tallyworks.operators.counting import per_period
 from tallyworks.operators.sketches import distinct_sketch
@@ -19,14 +18,6 @@ from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_table
 from tallyworks.sources.versions import VersionedTable
 
-_SKETCH_COLUMNS = "client_id string, year_month string, row_count bigint, users binary"
-
-
-def sketch_table(spark: SparkSession, work_dir: str | None) -> VersionedTable:
-    """The stored summaries: one row per client and calendar month."""
-    folder = work_folder(spark, work_dir) / "user_sketches"
-    return VersionedTable(folder, StructType.fromDDL(_SKETCH_COLUMNS), ["year_month"])
-
 
 def approx_user_reach_rollup(
     spark: SparkSession,
@@ -38,7 +29,8 @@ def approx_user_reach_rollup(
     """Store a user sketch per client and month, and estimate reach from the stored sketches.
 
     Only events with a client, a user and a time count. The months in the input replace their
-    stored sketches, and other stored months stay. ``error`` is the relative standard error.
+    sketches in ``work_dir/user_sketches``, and other stored months stay. ``error`` is the relative
+    standard error.
     """
     events = read_table(spark, tables, "app_events", *VISIT_COLUMNS)
     sketches = per_period(
@@ -49,8 +41,9 @@ def approx_user_reach_rollup(
         distinct_sketch("user_id", error=error).alias("users"),
         keys=["client_id"],
     )
-    table = sketch_table(spark, work_dir)
-    table.publish("sketches", sketches)
+    folder = work_folder(spark, work_dir) / "user_sketches"
+    table = VersionedTable(folder, sketches.schema, ["year_month"])
+    table.publish(sketches)
     return reach_rollup(table.read())
 
 
@@ -60,7 +53,7 @@ def reach_rollup(sketches: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         F.hll_union_agg("users", allowDifferentLgConfigK=True).alias("users"),
     )
-    year = F.substring_index("year_month", "-", 1).cast("long").alias("year")
+    year = date_part("year", F.col("year_month").cast("date")).alias("year")
     # The cube makes four copies of each sketch, so the months are merged into years before it.
     yearly = sketches.groupBy("client_id", year).agg(*merged)
     level = (

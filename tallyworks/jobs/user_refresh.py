@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_label, month_start
-from tallyworks.jobs.deliveries import applied_periods, pending_deliveries, period_label
+from tallyworks.jobs.deliveries import pending_deliveries
 from tallyworks.operators.members import member_count, member_sets, united_sets
 from tallyworks.plans.users import VISIT_COLUMNS
 from tallyworks.sources.scratch import work_folder
@@ -39,17 +39,16 @@ def monthly_users_late_refresh(
     activity = VersionedTable(folder / "user_activity", shape.schema, ["quarter", "year_month"])
     monthly = VersionedTable(folder / "monthly_users", _monthly(shape).schema, ["year_month"])
 
-    pending = pending_deliveries(events, "received_at", "quarter", monthly)
+    pending = pending_deliveries(events, "received_at", "quarter", monthly.progress())
     if pending:
         # One pass summarises all pending quarters, in place of one scan of the log for each.
-        starts = [delivery.start for delivery in pending]
+        starts = [F.lit(quarter).cast("date") for quarter in pending]
         new_events = events.where(F.trunc("received_at", "quarter").isin(*starts))
-        activity.publish(f"until-{pending[-1].period}", _activity(new_events))
-    for delivery in pending:
-        log.info("taking in %d events of the quarter from %s", delivery.row_count, delivery.period)
-        delivered = {*applied_periods(monthly), delivery.period}
-        touched = _touched_activity(activity, delivery.period, delivered)
-        monthly.publish(delivery.label, _monthly(touched))
+        activity.publish(_activity(new_events))
+    for quarter, row_count in pending.items():
+        log.info("taking in %d events of the quarter from %s", row_count, quarter)
+        touched = _touched_activity(activity, quarter, {*monthly.progress(), quarter})
+        monthly.publish(_monthly(touched), {quarter: row_count})
     return monthly.read()
 
 
@@ -61,7 +60,7 @@ def _activity(events: DataFrame) -> DataFrame:
     ]
     users = member_sets(events, keys, "user_id", F.count("*").alias("row_count"))
     return users.withColumns(
-        {"quarter": period_label("quarter"), "year_month": month_label("year_month")}
+        {"quarter": F.col("quarter").cast("string"), "year_month": month_label("year_month")}
     )
 
 

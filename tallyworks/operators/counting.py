@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import ColumnOrName, as_column
+from tallyworks.functions.columns import ColumnOrName, as_column, quoted
 from tallyworks.functions.dates import Period
 from tallyworks.operators.members import member_count, member_sets
 
@@ -22,6 +22,11 @@ def frequency(
     return df.groupBy(*keys).agg(F.count(counted or "*").alias(name))
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once. Unlike ``distinct()``, grouping also accepts map columns."""
+    return frequency(df, [quoted(name) for name in df.columns], "_copies").drop("_copies")
+
+
 def distinct_count(*identity: str) -> Column:
     """The exact number of distinct values of a column, or of a combination of columns.
 

@@ -4,7 +4,7 @@ A system is a DataFrame of ``term``, ``other`` and ``value``: the entries of a s
 semi-definite matrix and, where ``other`` is null, those of the right-hand side. It may be singular.
 A solution is a DataFrame of ``term`` and ``coefficient``.
 
-Both solvers precondition by the diagonal, and stop when the squared residuals, each divided by its
+Both solvers precondition by the diagonal, and succeed once the squared residuals, each divided by its
 diagonal entry, add up to at most ``tolerance``.
 """
 
@@ -34,17 +34,23 @@ def solve_in_memory(system: DataFrame, tolerance: float) -> DataFrame:
     residual = right_side["value"].to_numpy()
     direction = residual / diagonal
     error = residual @ direction
+    best, best_error = solution, error
     for _ in range(_step_limit(len(terms))):
-        if error <= tolerance:
-            solved = pa.table({"term": terms, "coefficient": solution})
-            return system.sparkSession.createDataFrame(solved)
         image = np.bincount(row, value * direction[column], len(terms))
-        step = error / (direction @ image)
-        solution = solution + step * direction
-        residual = residual - step * image
+        curvature = direction @ image
+        # Steps cost little here, so they go on past the tolerance until they stop paying.
+        spent = best_error <= tolerance and not tolerance * 1e-8 < error <= 100 * best_error
+        if spent or curvature <= 0:
+            break
+        solution = solution + error / curvature * direction
+        residual = residual - error / curvature * image
         previous, error = error, residual @ (residual / diagonal)
         direction = residual / diagonal + error / previous * direction
-    raise ArithmeticError("the least-squares fit did not converge")
+        if error < best_error:
+            best, best_error = solution, error
+    if not best_error <= tolerance:
+        raise ArithmeticError("the least-squares fit did not converge")
+    return system.sparkSession.createDataFrame(pa.table({"term": terms, "coefficient": best}))
 
 
 def solve_distributed(system: DataFrame, tolerance: float) -> DataFrame:

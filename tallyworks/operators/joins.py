@@ -29,14 +29,15 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``. A null key matches nothing unless ``nulls_match`` is set.
 
-    If a side passes the size check, this is a plain lazy join and Spark broadcasts that side where
-    the join type allows. Otherwise both are shuffled, with the hot keys of ``rows`` salted.
+    If a side passes the size check, Spark broadcasts it, or its keys, and the other side is not
+    shuffled. Otherwise both are shuffled, with the hot keys of ``rows`` salted.
     """
     if how not in _ROW_WISE_JOINS:
         raise ValueError(f"how must be one of {', '.join(_ROW_WISE_JOINS)}, not {how!r}")
     if how in ("inner", "left_semi") and not nulls_match:
         rows = rows.where(all_present(*keys))
-    if not (is_small(rows) or is_small(lookup)):
+    few_rows, small_lookup = is_small(rows), is_small(lookup)
+    if not (few_rows or small_lookup):
         hashable = is_small(lookup, shuffle_partitions(lookup))
         rows, lookup, keys = salt_hot_keys(rows, lookup, keys)
         if hashable:
@@ -48,8 +49,11 @@ def join_lookup(
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
         for key, other in renamed.items()
     ]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), condition, how)
-    return joined.drop(*renamed.values(), SALT)
+    lookup = lookup.withColumnsRenamed(renamed)
+    if few_rows and not small_lookup and how != "inner":
+        # Spark cannot broadcast the left side of these joins, but its keys can thin out the lookup.
+        lookup = lookup.join(rows.select(*keys), condition, "left_semi")
+    return rows.join(lookup, condition, how).drop(*renamed.values(), SALT)
 
 
 def join_summary(
@@ -76,6 +80,20 @@ def rows_with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return join_summary(rows, matches, keys, "left_semi")
 
 
+def with_match_flag(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Append a column ``name`` that tells whether a row's key is among the unique ones of ``lookup``.
+
+    When both sides are large, the keys without a match are found first. They are usually few enough
+    to broadcast, and then only keys are shuffled, never the whole rows.
+    """
+    if is_small(rows) or is_small(lookup):
+        known = lookup.select(*keys, F.lit(True).alias(name))
+        return join_lookup(rows, known, keys, "left").fillna({name: False})
+    unknown = rows.select(*keys).distinct().join(lookup, list(keys), "left_anti")
+    unknown = unknown.withColumn(name, F.lit(False))
+    return join_summary(rows, unknown, keys, "left", nulls_match=True).fillna({name: True})
+
+
 def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``parents`` to their children, of which one parent may have very many.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyworks.functions.columns import quoted
 from tallyworks.operators.sizing import shuffle_partitions
 
 SALT = "_salt"
@@ -33,7 +34,7 @@ def row_spread(df: DataFrame) -> Column:
     the row's content and, when ``df`` comes straight from Parquet, its position in the file, which
     also tells exact copies apart.
     """
-    parts = [df[field.name] for field in df.schema if isinstance(field.dataType, _HASHABLE)]
+    parts = [quoted(field.name) for field in df.schema if isinstance(field.dataType, _HASHABLE)]
     try:
         position = df.metadataColumn("_metadata").getField("row_index")
         df.select(position)

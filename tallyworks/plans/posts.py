@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.predicates import all_present
-from tallyworks.operators.counting import distinct_count
+from tallyworks.operators.counting import distinct_count, distinct_rows
 from tallyworks.operators.joins import join_summary, rows_with_match
 from tallyworks.sources.tables import Tables, read_table, read_whole_table
 
@@ -18,16 +18,11 @@ def reacted_post_ids(events: DataFrame, reaction: str) -> DataFrame:
     return events.where((F.col("reaction") == reaction) & all_present("post_id")).select("post_id")
 
 
-def distinct_posts_among(posts: DataFrame, post_ids: DataFrame) -> DataFrame:
-    """Every distinct version of the posts with the given ids."""
-    return rows_with_match(posts, post_ids, ["post_id"]).distinct()
-
-
 def posts_with_reaction(spark: SparkSession, tables: Tables, *, reaction: str = HEART) -> DataFrame:
     """The distinct posts that got a reaction of one kind, with every column the table has."""
     posts = read_whole_table(spark, tables, "posts", "post_id")
     events = read_table(spark, tables, "app_events", "post_id", "reaction")
-    return distinct_posts_among(posts, reacted_post_ids(events, reaction))
+    return distinct_rows(rows_with_match(posts, reacted_post_ids(events, reaction), ["post_id"]))
 
 
 def posts_with_reaction_joined(
@@ -37,7 +32,7 @@ def posts_with_reaction_joined(
     posts = read_whole_table(spark, tables, "posts", "post_id")
     events = read_table(spark, tables, "app_events", "post_id", "reaction")
     reacted = reacted_post_ids(events, reaction).distinct()
-    return join_summary(posts, reacted, ["post_id"]).select(posts["*"]).distinct()
+    return distinct_rows(join_summary(posts, reacted, ["post_id"]).select(posts["*"]))
 
 
 POSTS_WITH_REACTION_SQL = """

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Sketches are a few kilobytes each. By default a task sorts its input once it has met 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -73,6 +73,13 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
 
+    def write_rows(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write rows into the folder as Parquet, with a subfolder per partition if any."""
+        if partition_by:
+            # Gathers each partition into few files, yet splits one that is too large for a task.
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).mode("append").parquet(self.path)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder, and go on standing for it under its new name."""
         super().move_to(target)

@@ -54,12 +54,14 @@ def read_stream(
     if isinstance(source, DataFrame):
         return _conform(source, name, columns).select(*columns)
 
+    declared = T.StructType([SCHEMAS[name][column] for column in columns])
     location = Folder(spark, source)
-    if location.holds_data():
-        # A declared schema alone would read a missing column as nulls.
-        read_whole_table(spark, tables, name, *columns)
+    # A declared schema alone would read a missing column as nulls.
+    if location.holds_data() and read_table(spark, tables, name, *columns).schema != declared:
+        raise SchemaError(f"a stream of {name} needs the columns {declared.simpleString()}")
 
-    reader = spark.readStream.schema(T.StructType([SCHEMAS[name][column] for column in columns]))
+    # By default Spark ignores a new file whose date is a week behind that of the newest.
+    reader = spark.readStream.schema(declared).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a lone file becomes a pattern for itself.

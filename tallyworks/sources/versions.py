@@ -2,86 +2,118 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.columns import quoted
 from tallyworks.sources.folders import Folder, OwnFolder, publishing
 
 Partition = dict[str, str | None]
 
+# A reader may take as long as this many versions before the one that it reads is superseded.
+VERSIONS_KEPT = 10
+
+_VERSION = "table_version"
+_NOTE = "_table.json"
+
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class VersionedTable:
-    """A table stored as folders ``version=NUMBER-LABEL``, each published in one step.
+    """A table stored as numbered folders, each published in one step by a single writer.
 
-    Without ``partition_by`` the newest version is the table. With it, a version holds only the
-    partitions that changed, and the table is the newest copy of every partition.
+    By default the newest version is the table. With ``partition_by``, a version holds only the
+    partitions that changed, and the table is the newest copy of each. With ``appending``, a version
+    holds only new rows, and the table is all versions together.
 
-    The label names the batch that produced the version. Data and label appear together, so a job
-    that skips the labels already present applies every batch exactly once, however it was
-    stopped. There must be one writer at a time.
+    Every version also records the writer's progress through its input. Rows and progress appear
+    together, so a job that goes on from there applies each batch once, however it was stopped.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        appending: bool = False,
+    ) -> None:
         self.folder = folder
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.appending = appending
         self._published_here: dict[str, OwnFolder] = {}
         self._listings: dict[str, list[str]] = {}
 
-    def labels(self) -> list[str]:
-        """The labels of the stored versions, oldest first."""
-        return [version.partition("-")[2] for version in self.folder.names()]
-
-    def publish(self, label: str, rows: DataFrame) -> None:
-        """Store ``rows`` as the next version."""
-        numbers = [int(name.partition("=")[2].partition("-")[0]) for name in self.folder.names()]
-        version = f"version={max(numbers, default=0) + 1:09d}-{label}"
-        if self.partition_by:
-            # Gathers each partition into few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
+    @classmethod
+    def open(cls, folder: Folder) -> VersionedTable:
+        """The table that is stored in a folder."""
+        note = _newest_note(folder)
+        if not note:
+            raise FileNotFoundError(f"{folder.path} holds no version of a table")
+        schema = StructType.fromJson(note["schema"])
+        return cls(folder, schema, note["partition_by"], note["appending"])
+
+    def progress(self) -> dict[str, int]:
+        """The progress recorded with the newest version; empty if there is none."""
+        return _newest_note(self.folder).get("progress", {})
+
+    def publish(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+        """Store ``rows`` as the next version, and update the recorded progress.
+
+        Superseded versions are removed if this object published them, and otherwise left alone.
+        """
+        versions = _versions(self.folder)
+        number = int(versions[-1].partition("=")[2]) + 1 if versions else 1
+        version = f"{_VERSION}={number:09d}"
+        note = {
+            "schema": self.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "appending": self.appending,
+            "progress": self.progress() | dict(progress or {}),
+        }
         with publishing(self.folder, version) as staging:
-            rows.write.partitionBy(*self.partition_by).mode("append").parquet(staging.path)
+            staging.write_rows(rows, self.partition_by)
+            staging.write_note(_NOTE, json.dumps(note))
+
         self._published_here[version] = staging
+        for old in self._published_here.keys() & self.superseded():
+            self._published_here.pop(old).remove()
+            self._listings.pop(old, None)
 
     def read(self, wanted: Callable[[Partition], bool] = lambda partition: True) -> DataFrame:
         """The current table, or the ``wanted`` partitions of it. Later versions don't alter it."""
-        current = self._newest_copies(self.folder.names())
-        return self._scan(
-            [f"{version}/{part}" for part, version in current.items() if wanted(_values(part))]
-        )
-
-    def read_appended(self) -> DataFrame:
-        """All versions together, for a table in which each version only adds rows."""
-        return self._scan([""] if self.folder.names() else [])
+        paths = [
+            f"{self.folder.path}/{version}/{part}"
+            for version, part in self._contents(_versions(self.folder))
+            if wanted(_values(part))
+        ]
+        reader = self.folder.spark.read.schema(self.schema)
+        if paths:
+            reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*map(quoted, self.schema.names))
 
     def partitions(self) -> list[Partition]:
         """The values of the partition columns for every partition of the current table."""
-        return [_values(part) for part in self._newest_copies(self.folder.names())]
-
-    def expire(self, keep: int) -> None:
-        """Remove versions that this object published and no recent reader can still be using.
-
-        The table stays readable as it was at each of its last ``keep`` versions. Versions left by
-        earlier runs are never removed.
-        """
-        versions = self.folder.names()
-        if len(versions) <= keep:
-            return
-        oldest_view = self._newest_copies(versions[: len(versions) - keep + 1])
-        for version in set(versions[:-keep]) - set(oldest_view.values()):
-            if version in self._published_here:
-                self._published_here.pop(version).remove()
-                self._listings.pop(version, None)
-
-    def _newest_copies(self, versions: Sequence[str]) -> dict[str, str]:
-        """For each partition's path within a version, the last of ``versions`` that holds it."""
-        return {part: version for version in versions for part in self._parts_of(version)}
+        return [_values(part) for _, part in self._contents(_versions(self.folder))]
+
+    def superseded(self) -> list[str]:
+        """The version folders that neither the current table nor a recent reader needs."""
+        versions = _versions(self.folder)
+        old = versions[:-VERSIONS_KEPT]
+        if not old:
+            return []
+        needed = {version for version, _ in self._contents(versions[: len(old) + 1])}
+        return [version for version in old if version not in needed]
+
+    def _contents(self, versions: Sequence[str]) -> list[tuple[str, str]]:
+        """The versions and partition paths that make up the table as of the last of ``versions``."""
+        copies = [(version, part) for version in versions for part in self._parts_of(version)]
+        return copies if self.appending else list({copy[1]: copy for copy in copies}.values())
 
     def _parts_of(self, version: str) -> list[str]:
         if version not in self._listings:
@@ -95,12 +127,14 @@ class VersionedTable:
             self._listings[version] = parts
         return self._listings[version]
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.path)
-        stored = reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
-        return stored.select(*self.schema.names)
+
+def _versions(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name.startswith(f"{_VERSION}=")]
+
+
+def _newest_note(folder: Folder) -> dict:
+    versions = _versions(folder)
+    return json.loads((folder / versions[-1]).read_note(_NOTE)) if versions else {}
 
 
 def _values(part: str) -> Partition:

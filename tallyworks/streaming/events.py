@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import date_part, month_label
 from tallyworks.functions.predicates import all_present, equals_ignoring_case
+from tallyworks.operators.counting import distinct_rows
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.members import member_count, member_sets
 from tallyworks.plans.events import DEFAULT_DEVICE, events_per_name
@@ -109,7 +110,7 @@ def stream_posts_with_reaction(
     events = read_stream(spark, tables, "app_events", ("post_id", "reaction"), pace.files_per_batch)
     return keep_appending(
         first_sightings(reacted_post_ids(events, reaction)),
-        lambda post_ids: join_lookup(posts, post_ids, ["post_id"], "left_semi").distinct(),
+        lambda post_ids: distinct_rows(join_lookup(posts, post_ids, ["post_id"], "left_semi")),
         work_folder(spark, work_dir),
         pace,
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,10 @@ from pyspark.sql import functions as F
 from tallyworks.operators.counting import frequency
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.versions import VersionedTable
-from tallyworks.streaming.runner import Pace, cached, once_per_batch, run_stream
+from tallyworks.streaming.runner import Pace, cached, run_into_table
 
 Transformation = Callable[[DataFrame], DataFrame]
 
-# A reader may take as long as this many batches before its version of a result is removed.
-VERSIONS_KEPT = 10
-
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it. For the update output mode.
@@ -37,15 +35,12 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def keep_snapshot(
     aggregate: DataFrame, folder: Folder, pace: Pace, finish: Transformation = lambda rows: rows
 ) -> DataFrame:
-    """After each batch, store ``finish`` of a whole streaming aggregate. For small results."""
-    table = VersionedTable(folder / "result", finish(aggregate).schema)
+    """After each batch, store ``finish`` of a whole streaming aggregate.
 
-    def publish(batch: DataFrame, label: str) -> None:
-        table.publish(label, finish(batch))
-        table.expire(VERSIONS_KEPT)
-
-    run_stream(aggregate, "complete", once_per_batch(table, publish), folder, pace)
-    return table.read()
+    All state is read each time, so this suits state that does not grow with the stream's age.
+    """
+    table = VersionedTable(folder / "result", finish(aggregate).schema)
+    return run_into_table(aggregate, "complete", lambda rows, _: finish(rows), table, folder, pace)
 
 
 def keep_merged(
@@ -64,22 +59,19 @@ def keep_merged(
     """
     table = VersionedTable(folder / "result", summarise(changes).schema, partition_by)
 
-    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*keys).agg(merge)
-
-    def publish(batch: DataFrame, label: str) -> None:
-        if not table.labels():
-            table.publish(label, summarise(batch))
-        elif not partition_by:
-            table.publish(label, merged(table.read(), summarise(batch)))
+    def merged(batch: DataFrame, held: ExitStack) -> DataFrame:
+        new = summarise(batch)
+        if not table.progress():
+            return new
+        if partition_by:
+            new = held.enter_context(cached(new))
+            touched = [row.asDict() for row in new.select(*partition_by).distinct().collect()]
+            stored = table.read(lambda partition: partition in touched)
         else:
-            with cached(summarise(batch)) as new:
-                touched = [row.asDict() for row in new.select(*partition_by).distinct().collect()]
-                table.publish(label, merged(table.read(lambda part: part in touched), new))
-        table.expire(VERSIONS_KEPT)
+            stored = table.read()
+        return stored.unionByName(new).groupBy(*keys).agg(merge)
 
-    run_stream(changes, "update", once_per_batch(table, publish), folder, pace)
-    return table.read()
+    return run_into_table(changes, "update", merged, table, folder, pace)
 
 
 def keep_distinct_counts(
@@ -115,11 +107,9 @@ def keep_appending(
 ) -> DataFrame:
     """Append ``new_rows`` of each batch's changes to the stored table."""
     nothing = changes.sparkSession.createDataFrame([], changes.schema).limit(0)
-    table = VersionedTable(folder / "result", new_rows(nothing).schema)
+    table = VersionedTable(folder / "result", new_rows(nothing).schema, appending=True)
 
-    def publish(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            table.publish(label, new_rows(nothing if batch.isEmpty() else batch))
+    def additions(batch: DataFrame, held: ExitStack) -> DataFrame:
+        return new_rows(held.enter_context(cached(batch)))
 
-    run_stream(changes, "update", once_per_batch(table, publish), folder, pace)
-    return table.read_appended()
+    return run_into_table(changes, "update", additions, table, folder, pace)

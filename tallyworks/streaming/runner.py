@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,16 +62,24 @@ def run_stream(
         query.stop()
 
 
-def once_per_batch(
-    table: VersionedTable, publish: Callable[[DataFrame, str], None]
-) -> Callable[[DataFrame, int], None]:
-    """A store function that calls ``publish(batch, label)`` unless the table holds that batch."""
+def run_into_table(
+    stream: DataFrame,
+    output_mode: str,
+    next_version: Callable[[DataFrame, ExitStack], DataFrame],
+    table: VersionedTable,
+    folder: Folder,
+    pace: Pace,
+) -> DataFrame:
+    """Publish ``next_version`` of each batch exactly once, and return the table at the end.
+
+    Whatever ``next_version`` enters into the given stack is held until its version is stored.
+    """
 
     def store(batch: DataFrame, number: int) -> None:
-        labels = table.labels()
-        stored = int(labels[-1].removeprefix("batch-")) if labels else -1
+        stored = table.progress().get("batch", -1)
         if number == stored + 1:
-            publish(batch, f"batch-{number}")
+            with ExitStack() as held:
+                table.publish(next_version(batch, held), {"batch": number})
         elif number == stored:
             # Spark saves a batch's state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()
@@ -81,7 +89,8 @@ def once_per_batch(
                 "checkpoint and result do not belong together"
             )
 
-    return store
+    run_stream(stream, output_mode, store, folder, pace)
+    return table.read()
 
 
 @contextmanager

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.groups import with_group_means
-from tallyworks.operators.joins import join_children, join_lookup, rows_with_match
+from tallyworks.operators.joins import join_children, join_lookup, rows_with_match, with_match_flag
 from tallyworks.operators.pairs import item_pairs
 from tallyworks.operators.skew import row_spread, salt_hot_keys
 from tallyworks.plans import customers
-from tests.support import assert_rows, assert_same_rows, frame, rows, settings, table
+from tests.support import assert_rows, assert_same_rows, frame, plan_of, rows, settings, table
 
 ROWS = 30_000
 
@@ -65,6 +65,20 @@ def test_a_match_multiplies_nothing(sides, any_size):
     assert_rows(rows_with_match(one, many, ["key"]), (1, "hot"), (1, "twice"), (2, "cold"))
 
 
+def test_the_match_flag_is_false_for_null_and_unknown_keys(sides, any_size):
+    many, one = sides
+    flagged = with_match_flag(many, one.select("key").distinct(), ["key"], "known")
+    assert_rows(flagged, *[(*row, row[0] in (1, 2)) for row in rows(many)])
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_few_rows_thin_out_a_large_lookup_before_it_is_shuffled(spark, sides, how):
+    few, large = sides[0], spark.range(2_000_000).where("id != 99").toDF("key")
+    joined = join_lookup(few, large, ["key"], how)
+    assert_same_rows(rows(joined), rows(few.join(large, "key", how)))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(join_lookup(few, large, ["key"], how))
+
+
 def test_a_hot_key_is_split_in_a_lookup(spark, skewed, no_broadcast):
     assert_balanced(join_lookup(skewed, spark.range(ROWS).toDF("key"), ["key"]))
 

@@ -65,11 +65,11 @@ def test_retries_collapse_but_a_reused_id_does_not(spark):
 
 @pytest.mark.parametrize("report", [posts.posts_with_reaction, posts.posts_with_reaction_joined])
 def test_a_post_appears_once_per_version_with_whatever_columns_it_has(spark, any_size, report):
-    stored = [(["x"], 1), (["x"], 1), (["y"], 1), (["z"], 2), (["n"], None)]
-    tables = {"posts": frame(spark, "tags array<string>, post_id int", stored)} | table(
-        spark, "app_events", "post_id reaction", (1, "heart"), (1, "heart"), (2, "x"), (None, "heart")
-    )
-    assert_rows(report(spark, tables), (["x"], 1), (["y"], 1))
+    stored = [({"x": 1}, 1), ({"x": 1}, 1), ({"x": 2}, 1), ({}, 2), ({}, None)]
+    reactions = [(1, "heart"), (1, "heart"), (2, "like"), (None, "heart")]
+    tables = table(spark, "app_events", "post_id reaction", *reactions)
+    tables["posts"] = frame(spark, "`meta.tags` map<string, int>, post_id int", stored)
+    assert_rows(report(spark, tables), ({"x": 1}, 1), ({"x": 2}, 1))
 
 
 def test_counting_ids_is_not_counting_tracks(spark):

@@ -31,6 +31,12 @@ def test_a_wrong_type_is_an_error(spark):
         read_table(spark, {"workers": workers}, "workers", "salary")
 
 
+def test_a_stream_takes_only_its_declared_types(spark, tmp_path):
+    deliver(tmp_path, "workers", pa.table({"salary": [7.5]}))
+    with pytest.raises(SchemaError, match="salary:bigint"):
+        read_stream(spark, tmp_path, "workers", ["salary"])
+
+
 def test_a_table_that_was_not_given_is_an_error(spark):
     with pytest.raises(SchemaError, match="workers is needed"):
         read_table(spark, {}, "workers")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -13,10 +14,12 @@ from tallyworks.plans.events import DEVICE_EVENTS_ANY_CASE_SQL
 from tallyworks.plans.posts import POSTS_WITH_REACTION_SQL
 from tallyworks.plans.sales import TOP_PRODUCTS_BY_REVENUE_SQL
 from tallyworks.plans.shipments import MONTHLY_SHIPMENTS_SQL
+from tallyworks.sources import versions
+from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import table_path
 from tallyworks.sources.versions import VersionedTable
-from tallyworks.streaming import bikes, events, orders, payroll, results
+from tallyworks.streaming import bikes, events, orders, payroll
 from tallyworks.streaming.runner import Pace
 from tests.support import (
     arrow_table,
@@ -70,7 +73,7 @@ def test_stops_before_and_after_a_batch_is_stored(spark, dirty_tables, tmp_path,
     with stopping_at(VersionedTable, "publish", call=1, after=True):
         run()
     assert_matches_sql(run(), sql_database(dirty_tables), STREAMS[stream])
-    assert len(list(tmp_path.glob("result/version=*"))) == 3
+    assert len(list(tmp_path.glob("result/table_version=*"))) == 3
 
 
 def test_a_product_can_leave_the_list_and_come_back(after_delivery):
@@ -106,6 +109,14 @@ def test_a_very_late_event_counts_once_and_rewrites_only_its_month(after_deliver
     assert untouched == {file for file in first.inputFiles() if "year_month=2022-06" in file}
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path, after_delivery):
+    after_delivery(bikes.stream_last_use_per_bike, "bike_trips", "bike_number", ("new",))
+    deliver(tmp_path / "in", "bike_trips", arrow_table("bike_trips", "bike_number", [("old",)]))
+    os.utime(tmp_path / "in" / "bike_trips.parquet" / "part-1.parquet", (86_400, 86_400))
+    result = bikes.stream_last_use_per_bike(spark, tmp_path / "in", work_dir=tmp_path / "work")
+    assert_rows(result, ("new", None), ("old", None))
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "bike_trips.parquet").mkdir()
     assert_rows(bikes.stream_last_use_per_bike(spark, tmp_path))
@@ -119,14 +130,15 @@ def test_any_streaming_dataframe_can_be_the_source(spark, dirty_tables):
 
 
 def test_old_versions_of_a_run_expire(spark, dirty_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(results, "VERSIONS_KEPT", 1)
+    monkeypatch.setattr(versions, "VERSIONS_KEPT", 1)
     result = bikes.stream_last_use_per_bike(spark, dirty_tables, work_dir=tmp_path, pace=FILE_BY_FILE)
     assert_matches_sql(result, sql_database(dirty_tables), LAST_USE_PER_BIKE_SQL)
-    assert len(list(tmp_path.glob("result/version=*"))) == 1
+    assert len(list(tmp_path.glob("result/table_version=*"))) == 1
 
 
 def test_a_result_without_its_checkpoint_is_not_added_to(spark, dirty_tables, tmp_path):
-    (tmp_path / "result" / "version=000000008-batch-7").mkdir(parents=True)
+    stray = spark.range(1)
+    VersionedTable(Folder(spark, tmp_path / "result"), stray.schema).publish(stray, {"batch": 7})
     with pytest.raises(Exception, match="do not belong together"):
         orders.stream_monthly_shipments(spark, dirty_tables, work_dir=tmp_path)
 

@@ -54,12 +54,15 @@ def test_run_stores_the_named_reports(run, dirty_tables, tmp_path):
     assert (tmp_path / "hires_from_month" / "_parameters.json").read_text() == '{"month": 5}'
 
 
-def test_job_paces_a_stream(run, dirty_tables, tmp_path):
+def test_job_paces_a_stream_and_read_shows_its_result(run, dirty_tables, tmp_path):
     places = ("--data", dirty_tables, "--work-dir", tmp_path)
     status, text = run("job", "stream_device_events", *places, "--files-per-batch", 2)
     assert status == 0
     assert "event_count" in text
-    assert len(list(tmp_path.glob("result/version=*"))) == 2
+    assert len(list(tmp_path.glob("result/table_version=*"))) == 2
+
+    assert "event_count" in run("read", tmp_path / "result")[1]
+    assert run("read", tmp_path / "result", "--superseded") == (0, "")
 
 
 @pytest.mark.parametrize(
@@ -71,6 +74,7 @@ def test_job_paces_a_stream(run, dirty_tables, tmp_path):
         ("show salary_gap --table staff=x", 2, "unknown table(s): staff"),
         ("run --work-dir unused --set month=5", 2, "must start with the name of a report"),
         ("job current_salary_upsert --work-dir unused --files-per-batch 1", 2, "reads no stream"),
+        ("read /no/such/folder", 1, "holds no version"),
         ("show salary_gap", 1, "workers is needed"),
         ("show salary_gap --data /no/such/folder", 1, "/no/such/folder/workers.parquet"),
     ],
