@@ -17,7 +17,7 @@ from tallyworks.plans.catalog import FURTHER_REPORTS, REPORTS, STANDARD_REPORTS,
 from tallyworks.session import build_session
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.sources.tables import SchemaError, table_path
+from tallyworks.sources.tables import table_path
 from tallyworks.sources.versions import VersionedTable
 from tallyworks.streaming.runner import CATCH_UP, Pace
 
@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (UsageError, SchemaError, AnalysisException, OSError, ReportsFailed) as error:
+    except (UsageError, ValueError, AnalysisException, OSError, ReportsFailed) as error:
         print(f"tallyworks: {error}", file=sys.stderr)
         return 2 if isinstance(error, UsageError) else 1
     return 0
@@ -195,6 +195,6 @@ def _parser() -> argparse.ArgumentParser:
 
     read = commands.add_parser("read", parents=[printed], help="print a table that a job keeps")
     read.add_argument("folder")
-    read.add_argument("--superseded", action="store_true", help="list its unneeded versions instead")
+    read.add_argument("--superseded", action="store_true", help="list its unneeded versions")
     read.set_defaults(command=_read)
     return parser

@@ -19,9 +19,8 @@ from tallyworks.operators.joins import with_match_flag
 from tallyworks.plans.customers import read_customers
 from tallyworks.sources.folders import Folder, publishing
 from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_stream
-from tallyworks.streaming.runner import CATCH_UP, Pace, run_stream
+from tallyworks.streaming.runner import CATCH_UP, Pace, run_stream, stream_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +38,7 @@ def load_orders_validated(
     columns = SCHEMAS["online_orders"].names
     orders = read_stream(spark, tables, "online_orders", columns, pace.files_per_batch)
     customers = read_customers(spark, tables)
-    folder = work_folder(spark, work_dir)
+    folder = stream_folder(spark, work_dir, "load_orders_validated")
 
     def store(batch: DataFrame, number: int) -> None:
         # A query that keeps running must see the customers who signed up since it started.
@@ -47,10 +46,9 @@ def load_orders_validated(
         _store_load(batch, known, folder, f"load={number}")
 
     run_stream(orders, "append", store, folder, pace)
-    return (
-        _stored_orders(folder, orders.schema)
-        .groupBy("year_month", "outcome")
-        .agg(F.count("*").alias("row_count"), or_zero(F.sum("total_order_cost")).alias("total_cost"))
+    stored = _stored_orders(folder, orders.schema)
+    return stored.groupBy("year_month", "outcome").agg(
+        F.count("*").alias("row_count"), or_zero(F.sum("total_order_cost")).alias("total_cost")
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import inspect
-import json
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,7 +16,7 @@ from tallyworks.plans.catalog import REPORTS, STANDARD_REPORTS
 from tallyworks.plans.hiring import HIRES_SINCE_DATE_SQL
 from tallyworks.plans.pay import SALARIES_OUTSIDE_BAND_SQL, SALARY_VS_DEPARTMENT_MEAN_SQL
 from tallyworks.plans.salary_history import MAX_SALARY_PER_ASSIGNMENT_SQL
-from tallyworks.sources.folders import Folder, publishing
+from tallyworks.sources.folders import Folder, is_published, publishing
 from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, open_table
 
@@ -34,7 +33,13 @@ WORKFORCE_TOTALS = {
     "salaries_outside_band": "salary",
 }
 
-_PARAMETERS_NOTE = "_parameters.json"
+
+class ReportsFailed(RuntimeError):
+    """Some reports of a run failed. ``failures`` holds their errors; the rest are stored."""
+
+    def __init__(self, failures: Mapping[str, BaseException]) -> None:
+        super().__init__("; ".join(f"{name} failed: {error}" for name, error in failures.items()))
+        self.failures = dict(failures)
 
 
 def run_all_reports(
@@ -94,14 +99,13 @@ def publish_reports(
     # Building a report over no rows checks every column that it needs, at almost no cost.
     emptied = _OnDemand(lambda name: opened[name].limit(0))
     schemas = {name: REPORTS[name](spark, emptied, **arguments[name]).schema for name in arguments}
-    notes = {name: json.dumps(arguments[name], default=str, sort_keys=True) for name in arguments}
-    missing = [name for name in arguments if not _is_published(folder / name, notes[name])]
+    missing = [name for name in arguments if not is_published(folder / name, arguments[name])]
 
     def publish(name: str) -> None:
         spark.sparkContext.setJobDescription(name)
         with publishing(folder, name) as staging:
             staging.write_rows(REPORTS[name](spark, opened, **arguments[name]))
-            staging.write_note(_PARAMETERS_NOTE, notes[name])
+            staging.write_parameters(arguments[name])
         log.info("published %s", staging.path)
 
     with ThreadPoolExecutor(concurrency) as pool:
@@ -109,15 +113,10 @@ def publish_reports(
     failures = {name: run.exception() for name, run in zip(missing, runs) if run.exception()}
     if failures:
         raise ReportsFailed(failures) from next(iter(failures.values()))
-    return {name: spark.read.schema(schemas[name]).parquet((folder / name).path) for name in schemas}
-
-
-class ReportsFailed(RuntimeError):
-    """Some reports of a run failed. ``failures`` holds their errors; the others are stored."""
-
-    def __init__(self, failures: Mapping[str, BaseException]) -> None:
-        super().__init__("; ".join(f"{name} failed: {error}" for name, error in failures.items()))
-        self.failures = dict(failures)
+    return {
+        name: spark.read.schema(schema).parquet((folder / name).path)
+        for name, schema in schemas.items()
+    }
 
 
 class _OnDemand(dict):
@@ -145,14 +144,6 @@ def _arguments(names: list[str], parameters: Parameters) -> dict[str, dict[str,
     return arguments
 
 
-def _is_published(report: Folder, note: str) -> bool:
-    if not report.exists():
-        return False
-    if not (report / _PARAMETERS_NOTE).exists() or report.read_note(_PARAMETERS_NOTE) != note:
-        raise FileExistsError(f"{report.path} exists but is not this report with parameters {note}")
-    return True
-
-
 def _control_totals(
     spark: SparkSession, stored: Mapping[str, DataFrame], totalled: Mapping[str, str]
 ) -> DataFrame:

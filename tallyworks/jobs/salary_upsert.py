@@ -29,7 +29,7 @@ def current_salary_upsert(
     folder = work_folder(spark, work_dir) / "current_salaries"
     table = VersionedTable(folder, records.select(*RECORD_COLUMNS).schema)
 
-    pending = pending_deliveries(records, "loaded_on", "year", table.progress())
+    pending = pending_deliveries(records, "loaded_on", "year", table.progress)
     for year, row_count in pending.items():
         log.info("merging %d records of the year from %s", row_count, year)
         start = F.lit(year).cast("date")

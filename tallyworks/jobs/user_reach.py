@@ -14,6 +14,7 @@ from tallyworks.functions.predicates import all_present
 from tallyworks.operators.counting import per_period
 from tallyworks.operators.sketches import distinct_sketch
 from tallyworks.plans.users import USER_ESTIMATE_ERROR, VISIT_COLUMNS
+from tallyworks.session import MANY_SKETCHES, default_settings
 from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_table
 from tallyworks.sources.versions import VersionedTable
@@ -43,7 +44,8 @@ def approx_user_reach_rollup(
     )
     folder = work_folder(spark, work_dir) / "user_sketches"
     table = VersionedTable(folder, sketches.schema, ["year_month"])
-    table.publish(sketches)
+    with default_settings(spark, MANY_SKETCHES):
+        table.publish(sketches)
     return reach_rollup(table.read())
 
 

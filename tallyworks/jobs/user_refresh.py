@@ -39,7 +39,7 @@ def monthly_users_late_refresh(
     activity = VersionedTable(folder / "user_activity", shape.schema, ["quarter", "year_month"])
     monthly = VersionedTable(folder / "monthly_users", _monthly(shape).schema, ["year_month"])
 
-    pending = pending_deliveries(events, "received_at", "quarter", monthly.progress())
+    pending = pending_deliveries(events, "received_at", "quarter", monthly.progress)
     if pending:
         # One pass summarises all pending quarters, in place of one scan of the log for each.
         starts = [F.lit(quarter).cast("date") for quarter in pending]
@@ -47,7 +47,7 @@ def monthly_users_late_refresh(
         activity.publish(_activity(new_events))
     for quarter, row_count in pending.items():
         log.info("taking in %d events of the quarter from %s", row_count, quarter)
-        touched = _touched_activity(activity, quarter, {*monthly.progress(), quarter})
+        touched = _touched_activity(activity, quarter, {*monthly.progress, quarter})
         monthly.publish(_monthly(touched), {quarter: row_count})
     return monthly.read()
 

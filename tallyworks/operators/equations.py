@@ -4,8 +4,8 @@ A system is a DataFrame of ``term``, ``other`` and ``value``: the entries of a s
 semi-definite matrix and, where ``other`` is null, those of the right-hand side. It may be singular.
 A solution is a DataFrame of ``term`` and ``coefficient``.
 
-Both solvers precondition by the diagonal, and succeed once the squared residuals, each divided by its
-diagonal entry, add up to at most ``tolerance``.
+Both solvers precondition by the diagonal, and succeed once the squared residuals, each divided by
+its diagonal entry, add up to at most ``tolerance``.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def solve_in_memory(system: DataFrame, tolerance: float) -> DataFrame:
 
 
 def solve_distributed(system: DataFrame, tolerance: float) -> DataFrame:
-    """Solve a system of any size. Matrix and vectors stay in Spark; each step stores its vectors."""
+    """Solve a system of any size. Everything stays in Spark, and each step stores its vectors."""
     system = materialize(system)
     matrix = system.where(F.col("other").isNotNull())
     value, residual, direction = F.col("value"), F.col("residual"), F.col("direction")

@@ -38,9 +38,9 @@ def join_lookup(
         rows = rows.where(all_present(*keys))
     few_rows, small_lookup = is_small(rows), is_small(lookup)
     if not (few_rows or small_lookup):
-        hashable = is_small(lookup, shuffle_partitions(lookup))
+        fits_in_tasks = is_small(lookup, shuffle_partitions(lookup))
         rows, lookup, keys = salt_hot_keys(rows, lookup, keys)
-        if hashable:
+        if fits_in_tasks:
             # Each task's part of the lookup fits in memory, so ``rows`` need not be sorted.
             lookup = lookup.hint("shuffle_hash")
 
@@ -80,8 +80,10 @@ def rows_with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return join_summary(rows, matches, keys, "left_semi")
 
 
-def with_match_flag(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Append a column ``name`` that tells whether a row's key is among the unique ones of ``lookup``.
+def with_match_flag(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Append ``name``: whether the row's key is in ``lookup``, whose keys must be unique.
 
     When both sides are large, the keys without a match are found first. They are usually few enough
     to broadcast, and then only keys are shuffled, never the whole rows.

@@ -11,7 +11,7 @@ from tallyworks.functions.ordering import ascending, descending
 from tallyworks.functions.predicates import is_number
 from tallyworks.operators.joins import rows_with_match
 from tallyworks.operators.sizing import is_small, shuffle_partitions
-from tallyworks.operators.skew import row_spread
+from tallyworks.operators.skew import SPREAD, with_spread
 
 # How many of the highest rows ``highest_with_match`` tries before it joins whole tables.
 SHORTLIST_SIZE = 500
@@ -53,8 +53,8 @@ def top_k_per_key(
         return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        sliced = df.withColumn("_slice", F.pmod(row_spread(df), F.lit(shuffle_partitions(df))))
-        df = first_rows(sliced, *keys, "_slice").drop("_slice", rank)
+        sliced = with_spread(df).withColumn(SPREAD, F.pmod(SPREAD, F.lit(shuffle_partitions(df))))
+        df = first_rows(sliced, *keys, SPREAD).drop(SPREAD, rank)
     return first_rows(df, *keys).withColumn(rank, F.col(rank).cast("long"))
 
 

@@ -74,7 +74,8 @@ def frequent_values(df: DataFrame, value: str, share: float, error: float, name:
     tracked = F.lit(math.ceil(11 / error))
     items = F.call_function("approx_top_k", F.col(value), tracked, tracked)
     # The row count travels along as the count of a null item, which saves a second scan.
-    all_rows = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
+    no_item = F.lit(None).cast(df.schema[value].dataType)
+    all_rows = F.struct(no_item.alias("item"), F.count("*").alias("count"))
     counts = (
         df.where(all_present(value))
         .withColumn("_merge", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))

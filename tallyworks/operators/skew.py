@@ -14,6 +14,7 @@ from tallyworks.functions.columns import quoted
 from tallyworks.operators.sizing import shuffle_partitions
 
 SALT = "_salt"
+SPREAD = "_spread"
 
 # A hot key is cut into slices, which land on tasks at random. They are much smaller than a task's
 # fair share of the rows, so that several meeting in one task do no harm.
@@ -27,20 +28,21 @@ _BUCKETS_PER_SLICE = 8
 _HASHABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def row_spread(df: DataFrame) -> Column:
-    """A well-mixed number for each row, which is the same if a lost task is run again.
+def with_spread(df: DataFrame) -> DataFrame:
+    """Append ``SPREAD``: a well-mixed number that is the same if a lost task is run again.
 
     Random or counter-based salts change on a retry, which can lose or repeat rows. This one hashes
     the row's content and, when ``df`` comes straight from Parquet, its position in the file, which
     also tells exact copies apart.
     """
+    if SPREAD in df.columns:
+        return df
     parts = [quoted(field.name) for field in df.schema if isinstance(field.dataType, _HASHABLE)]
     try:
         position = df.metadataColumn("_metadata").getField("row_index")
-        df.select(position)
+        return df.withColumn(SPREAD, F.xxhash64(*parts, position))
     except AnalysisException:
-        position = F.lit(0)
-    return F.xxhash64(*parts, position)
+        return df.withColumn(SPREAD, F.xxhash64(*parts, F.lit(0)))
 
 
 def salt_hot_keys(
@@ -61,17 +63,17 @@ def salt_hot_keys(
     hot = _hot_buckets(rows, bucket, shares)
     if not hot.num_rows:
         return rows, lookup, list(keys)
-    # Bounded by the partition count, whatever the size of the data.
+    # Fewer than _MOST_SLICES rows, whatever the size of the data.
     hot_buckets = F.broadcast(rows.sparkSession.createDataFrame(hot))
     slices = F.coalesce("_slices", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def salted(side: DataFrame, salt: Column, columns: Sequence[str]) -> DataFrame:
         with_slices = side.join(hot_buckets, bucket == F.col("_bucket"), "left")
-        return with_slices.withColumn(SALT, salt).drop("_bucket", "_slices", "_spread")
+        return with_slices.select(*map(quoted, columns), salt.alias(SALT))
 
     return (
-        salted(rows.withColumn("_spread", row_spread(rows)), F.pmod("_spread", slices)),
-        salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1))),
+        salted(with_spread(rows), F.pmod(SPREAD, slices), rows.columns),
+        salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)), lookup.columns),
         [*keys, SALT],
     )
 

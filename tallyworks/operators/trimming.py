@@ -71,7 +71,7 @@ def _too_high(value: Column, values: Column, ratio: Fraction) -> Column:
 
 
 def _walk_highest_values(remaining: DataFrame, keys: Sequence[str], ratio: Fraction) -> DataFrame:
-    """One row per group, whose ``_walk`` is its state after its highest values were judged.
+    """One row per group, whose ``_walk`` is its state after its highest values were visited.
 
     The state holds the size and total of what is ``left``, the same as they were at the start of
     the latest ``cut``, the number of ``cuts``, and whether a value has been found that stays.
@@ -92,11 +92,10 @@ def _walk_highest_values(remaining: DataFrame, keys: Sequence[str], ratio: Fract
     )
 
     def state(left: Column, cut: Column, cuts: Column, settled: bool = False) -> Column:
-        return F.struct(
-            left.alias("left"), cut.alias("cut"), cuts.alias("cuts"), F.lit(settled).alias("settled")
-        )
+        fields = {"left": left, "cut": cut, "cuts": cuts, "settled": F.lit(settled)}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-    def judge(walk: Column, entry: Column) -> Column:
+    def step(walk: Column, entry: Column) -> Column:
         without = F.struct(
             (walk.left.size - entry["_copies"]).alias("size"),
             (walk.left.total - entry["_total"]).alias("total"),
@@ -113,4 +112,4 @@ def _walk_highest_values(remaining: DataFrame, keys: Sequence[str], ratio: Fract
 
     no_cut_yet = F.lit(None).cast(groups.schema["_all"].dataType)
     start = state(F.col("_all"), no_cut_yet, F.col("_cuts"))
-    return groups.select(*keys, "_original", F.aggregate("_highest", start, judge).alias("_walk"))
+    return groups.select(*keys, "_original", F.aggregate("_highest", start, step).alias("_walk"))

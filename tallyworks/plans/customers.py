@@ -14,7 +14,7 @@ from tallyworks.operators.counting import distinct_count
 from tallyworks.operators.joins import join_children, join_summary
 from tallyworks.operators.ranking import sorted_by, top_k_per_key
 from tallyworks.operators.sizing import computed_once
-from tallyworks.operators.skew import row_spread
+from tallyworks.operators.skew import SPREAD, with_spread
 from tallyworks.sources.tables import Tables, read_table
 
 DEFAULT_NAMES = ("Jill", "Eva")
@@ -29,20 +29,19 @@ def read_customers(spark: SparkSession, tables: Tables, *columns: str) -> DataFr
 
 
 def _orders_to_list(spark: SparkSession, tables: Tables, *columns: str) -> DataFrame:
-    """Orders with a ``tie_breaker`` to sort by last.
+    """Orders with a ``SPREAD`` column to break ties in a sort.
 
     A sort sends rows with equal keys to one task. Without the tie-breaker, that would be all the
     orders of the largest customer.
     """
-    orders = read_table(spark, tables, "online_orders", "cust_id", *columns)
-    return orders.withColumn("tie_breaker", row_spread(orders))
+    return with_spread(read_table(spark, tables, "online_orders", "cust_id", *columns))
 
 
 def customers_with_orders(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every customer with the details of each order, if any; sorted by first name and details."""
     customers = read_customers(spark, tables, "first_name", "last_name", "city")
     lines = join_children(customers, _orders_to_list(spark, tables, "order_details"), ["cust_id"])
-    listed = sorted_by(lines, "first_name", "order_details", "tie_breaker", "cust_id")
+    listed = sorted_by(lines, "first_name", "order_details", SPREAD, "cust_id")
     return listed.select("first_name", "last_name", "city", "order_details")
 
 
@@ -62,7 +61,7 @@ def orders_of_named_customers(
     """The orders of customers with one of the given first names, sorted by customer id."""
     orders = _orders_to_list(spark, tables, *_ORDER_LINE)
     lines = join_summary(orders, _named_customers(spark, tables, names), ["cust_id"])
-    return sorted_by(lines, "cust_id", "tie_breaker").select("first_name", *_ORDER_LINE)
+    return sorted_by(lines, "cust_id", SPREAD).select("first_name", *_ORDER_LINE)
 
 
 ORDERS_OF_NAMED_CUSTOMERS_SQL = """
@@ -77,7 +76,7 @@ def named_customers_with_any_orders(
     """Customers with one of the given first names and their orders, if any; sorted by their id."""
     customers = computed_once(_named_customers(spark, tables, names))
     lines = join_children(customers, _orders_to_list(spark, tables, *_ORDER_LINE), ["cust_id"])
-    return sorted_by(lines, "cust_id", "tie_breaker").select("first_name", *_ORDER_LINE)
+    return sorted_by(lines, "cust_id", SPREAD).select("first_name", *_ORDER_LINE)
 
 
 NAMED_CUSTOMERS_WITH_ANY_ORDERS_SQL = """

@@ -52,7 +52,7 @@ FROM app_events WHERE device = 'macbook pro' GROUP BY ALL
 
 
 def client_device_mix(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Events, distinct users and share of the client's traffic per client and lower-cased device."""
+    """Events, distinct users and share of traffic for each client's devices, in lower case."""
     events = read_table(spark, tables, "app_events", "client_id", "device", "user_id")
     keys = ["client_id", F.lower("device").alias("device")]
     per_device = (

@@ -1,4 +1,4 @@
-"""Spark session settings that suit the reports. Results do not depend on any of them."""
+"""Spark session settings that suit the reports. The library also works without them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Sketches are a few kilobytes each. By default a task sorts its input once it holds 128 of them.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768"}
+
 RECOMMENDED_SETTINGS = {
+    **MANY_SKETCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # An overflowing total must fail, not wrap around.
@@ -16,8 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide skew from itself.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Sketches are a few kilobytes each. By default a task sorts its input once it has met 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     # Recording the Python line behind every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PARAMETERS_NOTE = "_parameters.json"
+
 
 class Folder:
     """A path on HDFS, an object store or a shared disk. Only metadata is handled here."""
@@ -80,6 +83,10 @@ class OwnFolder(Folder):
             rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).mode("append").parquet(self.path)
 
+    def write_parameters(self, parameters: Mapping[str, object]) -> None:
+        """Record what the folder's content was made with, for ``is_published``."""
+        self.write_note(_PARAMETERS_NOTE, _as_text(parameters))
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder, and go on standing for it under its new name."""
         super().move_to(target)
@@ -109,3 +116,18 @@ def publishing(parent: Folder, name: str) -> Iterator[OwnFolder]:
     except Exception:
         staging.remove()
         raise
+
+
+def is_published(folder: Folder, parameters: Mapping[str, object]) -> bool:
+    """Whether the folder exists. It is an error if it was not made with these parameters."""
+    if not folder.exists():
+        return False
+    noted = (folder / _PARAMETERS_NOTE).exists()
+    found = folder.read_note(_PARAMETERS_NOTE) if noted else "unknown parameters"
+    if found != _as_text(parameters):
+        raise FileExistsError(f"{folder.path} was made with {found}, not {_as_text(parameters)}")
+    return True
+
+
+def _as_text(parameters: Mapping[str, object]) -> str:
+    return json.dumps(parameters, default=str, sort_keys=True)

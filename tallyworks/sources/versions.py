@@ -31,7 +31,7 @@ class VersionedTable:
     partitions that changed, and the table is the newest copy of each. With ``appending``, a version
     holds only new rows, and the table is all versions together.
 
-    Every version also records the writer's progress through its input. Rows and progress appear
+    Every version also records the writer's ``progress`` through its input. The two appear
     together, so a job that goes on from there applies each batch once, however it was stopped.
     """
 
@@ -46,50 +46,50 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.appending = appending
+        self._versions = _stored_versions(folder)
+        self.progress: dict[str, int] = _newest_note(folder, self._versions).get("progress", {})
         self._published_here: dict[str, OwnFolder] = {}
         self._listings: dict[str, list[str]] = {}
 
     @classmethod
     def open(cls, folder: Folder) -> VersionedTable:
-        """The table that is stored in a folder."""
-        note = _newest_note(folder)
+        """The table that is stored in a folder, as of now."""
+        note = _newest_note(folder, _stored_versions(folder))
         if not note:
             raise FileNotFoundError(f"{folder.path} holds no version of a table")
         schema = StructType.fromJson(note["schema"])
         return cls(folder, schema, note["partition_by"], note["appending"])
 
-    def progress(self) -> dict[str, int]:
-        """The progress recorded with the newest version; empty if there is none."""
-        return _newest_note(self.folder).get("progress", {})
-
     def publish(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Store ``rows`` as the next version, and update the recorded progress.
 
         Superseded versions are removed if this object published them, and otherwise left alone.
         """
-        versions = _versions(self.folder)
-        number = int(versions[-1].partition("=")[2]) + 1 if versions else 1
+        number = int(self._versions[-1].partition("=")[2]) + 1 if self._versions else 1
         version = f"{_VERSION}={number:09d}"
         note = {
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,
             "appending": self.appending,
-            "progress": self.progress() | dict(progress or {}),
+            "progress": self.progress | dict(progress or {}),
         }
         with publishing(self.folder, version) as staging:
             staging.write_rows(rows, self.partition_by)
             staging.write_note(_NOTE, json.dumps(note))
 
+        self.progress = note["progress"]
+        self._versions.append(version)
         self._published_here[version] = staging
         for old in self._published_here.keys() & self.superseded():
             self._published_here.pop(old).remove()
-            self._listings.pop(old, None)
+            self._versions.remove(old)
+            del self._listings[old]
 
     def read(self, wanted: Callable[[Partition], bool] = lambda partition: True) -> DataFrame:
         """The current table, or the ``wanted`` partitions of it. Later versions don't alter it."""
         paths = [
             f"{self.folder.path}/{version}/{part}"
-            for version, part in self._contents(_versions(self.folder))
+            for version, part in self._contents(self._versions)
             if wanted(_values(part))
         ]
         reader = self.folder.spark.read.schema(self.schema)
@@ -99,19 +99,18 @@ class VersionedTable:
 
     def partitions(self) -> list[Partition]:
         """The values of the partition columns for every partition of the current table."""
-        return [_values(part) for _, part in self._contents(_versions(self.folder))]
+        return [_values(part) for _, part in self._contents(self._versions)]
 
     def superseded(self) -> list[str]:
         """The version folders that neither the current table nor a recent reader needs."""
-        versions = _versions(self.folder)
-        old = versions[:-VERSIONS_KEPT]
+        old = self._versions[:-VERSIONS_KEPT]
         if not old:
             return []
-        needed = {version for version, _ in self._contents(versions[: len(old) + 1])}
+        needed = {version for version, _ in self._contents(self._versions[: len(old) + 1])}
         return [version for version in old if version not in needed]
 
     def _contents(self, versions: Sequence[str]) -> list[tuple[str, str]]:
-        """The versions and partition paths that make up the table as of the last of ``versions``."""
+        """The versions and partition paths of the table as of the last of ``versions``."""
         copies = [(version, part) for version in versions for part in self._parts_of(version)]
         return copies if self.appending else list({copy[1]: copy for copy in copies}.values())
 
@@ -128,12 +127,11 @@ class VersionedTable:
         return self._listings[version]
 
 
-def _versions(folder: Folder) -> list[str]:
+def _stored_versions(folder: Folder) -> list[str]:
     return [name for name in folder.names() if name.startswith(f"{_VERSION}=")]
 
 
-def _newest_note(folder: Folder) -> dict:
-    versions = _versions(folder)
+def _newest_note(folder: Folder, versions: Sequence[str]) -> dict:
     return json.loads((folder / versions[-1]).read_note(_NOTE)) if versions else {}
 
 

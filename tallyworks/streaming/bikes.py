@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.bikes import RETURN_COLUMNS, last_returns
-from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_stream
 from tallyworks.streaming.results import keep_merged
-from tallyworks.streaming.runner import CATCH_UP, Pace
+from tallyworks.streaming.runner import CATCH_UP, Pace, stream_folder
 
 
 def stream_last_use_per_bike(
@@ -18,5 +17,5 @@ def stream_last_use_per_bike(
     """Keep each bike's last return time. A late or unfinished trip never sets it back."""
     trips = read_stream(spark, tables, "bike_trips", RETURN_COLUMNS, pace.files_per_batch)
     latest = F.max("last_used").alias("last_used")
-    folder = work_folder(spark, work_dir)
+    folder = stream_folder(spark, work_dir, "stream_last_use_per_bike")
     return keep_merged(last_returns(trips), ["bike_number"], latest, folder, pace)

@@ -13,7 +13,6 @@ from tallyworks.operators.members import member_count, member_sets
 from tallyworks.plans.events import DEFAULT_DEVICE, events_per_name
 from tallyworks.plans.posts import HEART, reacted_post_ids
 from tallyworks.plans.users import VISIT_COLUMNS
-from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_stream, read_whole_table
 from tallyworks.streaming.results import (
     first_sightings,
@@ -21,7 +20,7 @@ from tallyworks.streaming.results import (
     keep_distinct_counts,
     keep_snapshot,
 )
-from tallyworks.streaming.runner import CATCH_UP, Pace
+from tallyworks.streaming.runner import CATCH_UP, Pace, stream_folder
 
 
 def stream_monthly_unique_users(
@@ -34,11 +33,12 @@ def stream_monthly_unique_users(
     """
     events = read_stream(spark, tables, "app_events", VISIT_COLUMNS, pace.files_per_batch)
     keys = ["client_id", date_part("month", "time_id").alias("month")]
+    user_num = member_count().alias("user_num")
     return keep_snapshot(
         member_sets(events, keys, "user_id"),
-        work_folder(spark, work_dir),
+        stream_folder(spark, work_dir, "stream_monthly_unique_users"),
         pace,
-        finish=lambda sets: sets.groupBy("client_id", "month").agg(member_count().alias("user_num")),
+        finish=lambda users: users.groupBy("client_id", "month").agg(user_num),
     )
 
 
@@ -51,7 +51,7 @@ FROM app_events GROUP BY ALL
 def stream_daily_client_events(
     spark: SparkSession, tables: Tables, *, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each client's number of events per day, counting an event id once on the day it happened.
+    """Keep each client's events per day, counting an event id once, on the day it happened.
 
     The result grows with every day, so it is stored by month and a batch rewrites only the months
     that it adds to.
@@ -67,7 +67,7 @@ def stream_daily_client_events(
         ["client_id", "event_date"],
         ["event_id"],
         "event_count",
-        work_folder(spark, work_dir),
+        stream_folder(spark, work_dir, "stream_daily_client_events"),
         pace,
         partitions={"year_month": month_label("event_date")},
     )
@@ -91,7 +91,8 @@ def stream_device_events(
     columns = ("event_name", "device")
     events = read_stream(spark, tables, "app_events", columns, pace.files_per_batch)
     counts = events_per_name(events, equals_ignoring_case("device", device))
-    return keep_snapshot(counts, work_folder(spark, work_dir), pace)
+    folder = stream_folder(spark, work_dir, "stream_device_events", device=device)
+    return keep_snapshot(counts, folder, pace)
 
 
 def stream_posts_with_reaction(
@@ -111,6 +112,7 @@ def stream_posts_with_reaction(
     return keep_appending(
         first_sightings(reacted_post_ids(events, reaction)),
         lambda post_ids: distinct_rows(join_lookup(posts, post_ids, ["post_id"], "left_semi")),
-        work_folder(spark, work_dir),
+        posts.schema,
+        stream_folder(spark, work_dir, "stream_posts_with_reaction", reaction=reaction),
         pace,
     )

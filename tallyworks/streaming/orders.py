@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.functions.dates import month_label
 from tallyworks.plans.sales import PERIOD_END, PERIOD_START, SALE_COLUMNS, best_sellers
 from tallyworks.plans.shipments import PARCEL
-from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_stream
 from tallyworks.streaming.results import keep_distinct_counts, keep_snapshot
-from tallyworks.streaming.runner import CATCH_UP, Pace
+from tallyworks.streaming.runner import CATCH_UP, Pace, stream_folder
 
 
 def stream_top_products(
@@ -31,7 +30,8 @@ def stream_top_products(
     every product, not only of the leaders.
     """
     orders = read_stream(spark, tables, "online_orders", SALE_COLUMNS, pace.files_per_batch)
-    return keep_snapshot(best_sellers(orders, start, end, k), work_folder(spark, work_dir), pace)
+    folder = stream_folder(spark, work_dir, "stream_top_products", start=start, end=end, k=k)
+    return keep_snapshot(best_sellers(orders, start, end, k), folder, pace)
 
 
 def stream_monthly_shipments(
@@ -41,6 +41,5 @@ def stream_monthly_shipments(
     columns = ("shipment_date", *PARCEL)
     orders = read_stream(spark, tables, "online_orders", columns, pace.files_per_batch)
     parcels = orders.withColumn("year_month", month_label("shipment_date"))
-    return keep_distinct_counts(
-        parcels, ["year_month"], PARCEL, "shipment_count", work_folder(spark, work_dir), pace
-    )
+    folder = stream_folder(spark, work_dir, "stream_monthly_shipments")
+    return keep_distinct_counts(parcels, ["year_month"], PARCEL, "shipment_count", folder, pace)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.ordering import rank_key
 from tallyworks.functions.predicates import all_present
 from tallyworks.plans.salary_history import CURRENT_SALARY_RECORD_SQL, RECENCY_COLUMNS
-from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_stream
 from tallyworks.streaming.results import keep_snapshot
-from tallyworks.streaming.runner import CATCH_UP, Pace
+from tallyworks.streaming.runner import CATCH_UP, Pace, stream_folder
 
 
 def stream_department_payroll(
@@ -30,7 +29,8 @@ def stream_department_payroll(
         .agg(F.max(rank_key(*RECENCY_COLUMNS)).alias("current"))
         .select("current.*")
     )
-    return keep_snapshot(employees, work_folder(spark, work_dir), pace, finish=_per_department)
+    folder = stream_folder(spark, work_dir, "stream_department_payroll")
+    return keep_snapshot(employees, folder, pace, finish=_per_department)
 
 
 def _per_department(employees: DataFrame) -> DataFrame:

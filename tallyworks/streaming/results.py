@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.operators.counting import frequency
 from tallyworks.sources.folders import Folder
@@ -40,7 +41,9 @@ def keep_snapshot(
     All state is read each time, so this suits state that does not grow with the stream's age.
     """
     table = VersionedTable(folder / "result", finish(aggregate).schema)
-    return run_into_table(aggregate, "complete", lambda rows, _: finish(rows), table, folder, pace)
+    return run_into_table(
+        aggregate, "complete", lambda batch: nullcontext(finish(batch)), table, folder, pace
+    )
 
 
 def keep_merged(
@@ -59,19 +62,21 @@ def keep_merged(
     """
     table = VersionedTable(folder / "result", summarise(changes).schema, partition_by)
 
-    def merged(batch: DataFrame, held: ExitStack) -> DataFrame:
-        new = summarise(batch)
-        if not table.progress():
-            return new
-        if partition_by:
-            new = held.enter_context(cached(new))
-            touched = [row.asDict() for row in new.select(*partition_by).distinct().collect()]
-            stored = table.read(lambda partition: partition in touched)
-        else:
-            stored = table.read()
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy(*keys).agg(merge)
 
-    return run_into_table(changes, "update", merged, table, folder, pace)
+    @contextmanager
+    def next_version(batch: DataFrame) -> Iterator[DataFrame]:
+        if not table.progress:
+            yield summarise(batch)
+        elif not partition_by:
+            yield merged(table.read(), summarise(batch))
+        else:
+            with cached(summarise(batch)) as new:
+                touched = [row.asDict() for row in new.select(*partition_by).distinct().collect()]
+                yield merged(table.read(lambda partition: partition in touched), new)
+
+    return run_into_table(changes, "update", next_version, table, folder, pace)
 
 
 def keep_distinct_counts(
@@ -103,13 +108,14 @@ def keep_distinct_counts(
 
 
 def keep_appending(
-    changes: DataFrame, new_rows: Transformation, folder: Folder, pace: Pace
+    changes: DataFrame, new_rows: Transformation, schema: StructType, folder: Folder, pace: Pace
 ) -> DataFrame:
-    """Append ``new_rows`` of each batch's changes to the stored table."""
-    nothing = changes.sparkSession.createDataFrame([], changes.schema).limit(0)
-    table = VersionedTable(folder / "result", new_rows(nothing).schema, appending=True)
+    """Append ``new_rows`` of each batch's changes to a stored table with the given schema."""
+    table = VersionedTable(folder / "result", schema, appending=True)
 
-    def additions(batch: DataFrame, held: ExitStack) -> DataFrame:
-        return new_rows(held.enter_context(cached(batch)))
+    @contextmanager
+    def next_version(batch: DataFrame) -> Iterator[DataFrame]:
+        with cached(batch):
+            yield new_rows(batch)
 
-    return run_into_table(changes, "update", additions, table, folder, pace)
+    return run_into_table(changes, "update", next_version, table, folder, pace)

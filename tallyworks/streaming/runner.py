@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import default_settings
-from tallyworks.sources.folders import Folder
+from tallyworks.sources.folders import Folder, is_published, publishing
+from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.versions import VersionedTable
 
 _STATE_SETTINGS = {
@@ -38,6 +39,21 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def stream_folder(
+    spark: SparkSession, work_dir: str | None, query: str, **parameters: object
+) -> Folder:
+    """The work folder of a query. It is an error to resume it as another or with other parameters.
+
+    State that was built under other rules would otherwise be carried on without notice.
+    """
+    folder = work_folder(spark, work_dir)
+    owner = {"query": query, **parameters}
+    if work_dir is not None and not is_published(folder / "_owner", owner):
+        with publishing(folder, "_owner") as staging:
+            staging.write_parameters(owner)
+    return folder
+
+
 def run_stream(
     stream: DataFrame,
     output_mode: str,
@@ -65,21 +81,24 @@ def run_stream(
 def run_into_table(
     stream: DataFrame,
     output_mode: str,
-    next_version: Callable[[DataFrame, ExitStack], DataFrame],
+    next_version: Callable[[DataFrame], AbstractContextManager[DataFrame]],
     table: VersionedTable,
     folder: Folder,
     pace: Pace,
 ) -> DataFrame:
     """Publish ``next_version`` of each batch exactly once, and return the table at the end.
 
-    Whatever ``next_version`` enters into the given stack is held until its version is stored.
+    ``next_version`` is a context manager, so that it can hold a cache until its rows are stored.
     """
+    # Adaptive execution, which sizes the output files, is off in the session of a stateful batch.
+    # A union runs in the session of its left side.
+    no_rows = table.read(lambda partition: False)
 
     def store(batch: DataFrame, number: int) -> None:
-        stored = table.progress().get("batch", -1)
+        stored = table.progress.get("batch", -1)
         if number == stored + 1:
-            with ExitStack() as held:
-                table.publish(next_version(batch, held), {"batch": number})
+            with next_version(batch) as rows:
+                table.publish(no_rows.unionByName(rows), {"batch": number})
         elif number == stored:
             # Spark saves a batch's state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()

@@ -60,7 +60,7 @@ VALUES = {
             "location": PLACES,
             "joining_date": JOINING_DAYS,
             "salary": SALARIES,
-            "jobtitle": ["CAPTAINPOLICE", "A CAPTAIN\nOF POLICE", "POLICE CAPTAIN", "Captain Police"],
+            "jobtitle": ["CAPTAINPOLICE", "A CAPTAIN\nPOLICE", "POLICE CAPTAIN", "Captain Police"],
             "basepay": [-1.5, 0.0, 88.25, 88.25, math.nan],
             "manager_id": KNOWN_OR_NOT,
         },
@@ -104,7 +104,12 @@ VALUES = {
     ),
     "posts": (
         60,
-        {"post_id": KNOWN_OR_NOT, "poster": [1], "post_text": ["", 'a\n"b"'], "post_date": DAYS[:1]},
+        {
+            "post_id": KNOWN_OR_NOT,
+            "poster": [1],
+            "post_text": ["", 'a\n"b"'],
+            "post_date": DAYS[:1],
+        },
     ),
     "shop_customers": (
         len(IDS),

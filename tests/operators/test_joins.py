@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.groups import with_group_means
 from tallyworks.operators.joins import join_children, join_lookup, rows_with_match, with_match_flag
 from tallyworks.operators.pairs import item_pairs
-from tallyworks.operators.skew import row_spread, salt_hot_keys
+from tallyworks.operators.skew import SPREAD, salt_hot_keys, with_spread
 from tallyworks.plans import customers
 from tests.support import assert_rows, assert_same_rows, frame, plan_of, rows, settings, table
 
@@ -118,7 +118,7 @@ def test_even_keys_are_not_salted(spark):
 
 def test_the_spread_tells_copies_apart_however_the_files_are_split(spark, skewed):
     def spreads():
-        return sorted(rows(skewed.where("key = 0").select(row_spread(skewed))))
+        return sorted(rows(with_spread(skewed).where("key = 0").select(SPREAD)))
 
     whole = spreads()
     assert len(set(whole)) >= ROWS / 12

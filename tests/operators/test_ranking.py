@@ -64,7 +64,8 @@ def test_a_long_top_list_is_cut_in_two_steps(spark):
 
 def test_the_highest_rank_key_is_the_first_row_in_descending_order(spark):
     df = frame(spark, "a int, b int", [(5, 9), (None, 1), (None, None), (None, 7)])
-    assert_rows(df.agg(F.max(rank_key("a", "b")).alias("top")).select("top.a", "top.b"), (None, None))
+    highest = df.agg(F.max(rank_key("a", "b")).alias("top"))
+    assert_rows(highest.select("top.a", "top.b"), (None, None))
 
 
 def test_sorting_by_position(spark):

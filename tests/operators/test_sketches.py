@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import sketches
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, settings
 
 
 @pytest.mark.parametrize("identity", [("id",), ("id", "half")])
@@ -34,10 +34,12 @@ def test_frequent_values_among_a_long_tail(spark, monkeypatch, sketches_per_merg
     assert found == pytest.approx(expected, abs=0.001 * total)
 
 
-def test_a_hundred_values_can_each_hold_one_percent(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_hundred_values_can_each_hold_one_percent(spark, ansi):
     names = spark.range(300).select((F.col("id") % 100).alias("name"))
-    found = sketches.frequent_values(names, "name", 0.01, 0.001, "n")
-    assert_rows(found, *[(name, 3) for name in range(100)])
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        found = sketches.frequent_values(names, "name", 0.01, 0.001, "n")
+        assert_rows(found, *[(name, 3) for name in range(100)])
 
 
 def test_quantiles_of_a_large_group_are_values_of_all_64_bits(spark):

@@ -25,11 +25,10 @@ def test_customers_without_orders_are_listed_after_their_namesakes(spark, any_si
 
 
 def test_named_customers_are_sorted_by_an_id_that_is_not_returned(spark, any_size):
-    tables = table(
-        spark, "shop_customers", "id first_name", (30, "Eva"), (4, "Jill"), (10, "Eva"), (1, "eva")
-    ) | table(
-        spark, "online_orders", "cust_id total_order_cost", (30, 1), (4, 2), (4, 2), (1, 3), (None, 4)
-    )
+    names = [(30, "Eva"), (4, "Jill"), (10, "Eva"), (1, "eva")]
+    costs = [(30, 1), (4, 2), (4, 2), (1, 3), (None, 4)]
+    tables = table(spark, "shop_customers", "id first_name", *names)
+    tables |= table(spark, "online_orders", "cust_id total_order_cost", *costs)
 
     def listed(report, **parameters):
         return rows(report(spark, tables, **parameters).select("first_name", "total_order_cost"))

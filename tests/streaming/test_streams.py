@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tallyworks.operators.sizing import is_small
 from tallyworks.plans.bikes import LAST_USE_PER_BIKE_SQL
 from tallyworks.plans.events import DEVICE_EVENTS_ANY_CASE_SQL
 from tallyworks.plans.posts import POSTS_WITH_REACTION_SQL
@@ -20,7 +21,7 @@ from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import table_path
 from tallyworks.sources.versions import VersionedTable
 from tallyworks.streaming import bikes, events, orders, payroll
-from tallyworks.streaming.runner import Pace
+from tallyworks.streaming.runner import Pace, cached
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -109,6 +110,16 @@ def test_a_very_late_event_counts_once_and_rewrites_only_its_month(after_deliver
     assert untouched == {file for file in first.inputFiles() if "year_month=2022-06" in file}
 
 
+def test_a_small_month_is_stored_as_one_file(spark, sample_tables):
+    files = events.stream_daily_client_events(spark, sample_tables).inputFiles()
+    assert len(files) == len({file.rpartition("/")[0] for file in files}) > 1
+
+
+def test_a_cached_batch_is_sized_by_what_it_holds(spark):
+    with cached(spark.range(3_000_000).where("id < 5")) as few:
+        assert is_small(few)
+
+
 def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path, after_delivery):
     after_delivery(bikes.stream_last_use_per_bike, "bike_trips", "bike_number", ("new",))
     deliver(tmp_path / "in", "bike_trips", arrow_table("bike_trips", "bike_number", [("old",)]))
@@ -131,11 +142,20 @@ def test_any_streaming_dataframe_can_be_the_source(spark, dirty_tables):
 
 def test_old_versions_of_a_run_expire(spark, dirty_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "VERSIONS_KEPT", 1)
-    result = bikes.stream_last_use_per_bike(spark, dirty_tables, work_dir=tmp_path, pace=FILE_BY_FILE)
+    options = {"work_dir": tmp_path, "pace": FILE_BY_FILE}
+    result = bikes.stream_last_use_per_bike(spark, dirty_tables, **options)
     assert_matches_sql(result, sql_database(dirty_tables), LAST_USE_PER_BIKE_SQL)
     assert len(list(tmp_path.glob("result/table_version=*"))) == 1
 
 
+def test_a_folder_is_not_resumed_under_other_rules(spark, dirty_tables, tmp_path):
+    events.stream_device_events(spark, dirty_tables, work_dir=tmp_path)
+    with pytest.raises(FileExistsError, match="macbook pro.*phone"):
+        events.stream_device_events(spark, dirty_tables, work_dir=tmp_path, device="phone")
+    with pytest.raises(FileExistsError, match="stream_device_events"):
+        orders.stream_top_products(spark, dirty_tables, work_dir=tmp_path)
+
+
 def test_a_result_without_its_checkpoint_is_not_added_to(spark, dirty_tables, tmp_path):
     stray = spark.range(1)
     VersionedTable(Folder(spark, tmp_path / "result"), stray.schema).publish(stray, {"batch": 7})

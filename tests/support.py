@@ -64,7 +64,9 @@ def sql_database(folder: Path) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        # Parquet statistics leave out NaN, and by default DuckDB concludes that there is none.
+        scan = f"read_parquet('{files}', can_have_nan = true)"
+        database.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
     return database
 
 
