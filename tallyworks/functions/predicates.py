@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,3 +31,13 @@ def is_finite(column: ColumnOrName) -> Column:
 def equals_ignoring_case(column: ColumnOrName, text: str) -> Column:
     """True if the two texts are equal in lower case. White space and accents still matter."""
     return F.lower(column) == F.lower(F.lit(text))
+
+
+def matches_pattern(column: ColumnOrName, pattern: str) -> Column:
+    """True if the text matches a case-sensitive LIKE pattern.
+
+    Spark runs most patterns as regular expressions. Looking for the pattern's longest literal piece
+    first is far cheaper, rules out most rows and is pushed down to the scan.
+    """
+    piece = max(re.split(r"\\.|[%_]", pattern), key=len)
+    return as_column(column).contains(piece) & as_column(column).like(pattern)

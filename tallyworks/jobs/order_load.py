@@ -87,12 +87,8 @@ def _store_load(orders: DataFrame, customers: DataFrame, folder: Folder, load: s
 def _stored_orders(folder: Folder, order_schema: StructType) -> DataFrame:
     """Both tables together, with ``year_month`` and ``outcome``."""
     schema = StructType([*order_schema]).add("year_month", "string").add("outcome", "string")
-
-    def read(name: str) -> DataFrame:
-        paths = [(folder / name).path] if (folder / name).exists() else []
-        return folder.spark.read.schema(schema).parquet(*paths)
-
-    return read("accepted").withColumn("outcome", F.lit(ACCEPTED)).unionByName(read("quarantine"))
+    accepted = (folder / "accepted").read_rows(schema).withColumn("outcome", F.lit(ACCEPTED))
+    return accepted.unionByName((folder / "quarantine").read_rows(schema))
 
 
 ORDER_OUTCOMES_SQL = """

@@ -113,10 +113,7 @@ def publish_reports(
     failures = {name: run.exception() for name, run in zip(missing, runs) if run.exception()}
     if failures:
         raise ReportsFailed(failures) from next(iter(failures.values()))
-    return {
-        name: spark.read.schema(schema).parquet((folder / name).path)
-        for name, schema in schemas.items()
-    }
+    return {name: (folder / name).read_rows(schema) for name, schema in schemas.items()}
 
 
 class _OnDemand(dict):

@@ -19,9 +19,20 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import join_lookup
 from tallyworks.sources.scratch import materialize
 
+# A system with more entries than this is solved in Spark rather than collected.
+MAX_COLLECTED_ENTRIES = 1_000_000
 
-def solve_in_memory(system: DataFrame, tolerance: float) -> DataFrame:
-    """Solve a system that the caller has checked to be small enough to collect."""
+
+def solve(system: DataFrame, tolerance: float, most_entries: int) -> DataFrame:
+    """Solve a system that is known to have no more than ``most_entries`` rows."""
+    if most_entries > MAX_COLLECTED_ENTRIES:
+        system = materialize(system)
+        if system.count() > MAX_COLLECTED_ENTRIES:
+            return _solve_distributed(system, tolerance)
+    return _solve_in_memory(system, tolerance)
+
+
+def _solve_in_memory(system: DataFrame, tolerance: float) -> DataFrame:
     entries = system.toArrow()
     right_side = entries.filter(pc.field("other").is_null())
     matrix = entries.filter(pc.field("other").is_valid())
@@ -53,9 +64,8 @@ def solve_in_memory(system: DataFrame, tolerance: float) -> DataFrame:
     return system.sparkSession.createDataFrame(pa.table({"term": terms, "coefficient": best}))
 
 
-def solve_distributed(system: DataFrame, tolerance: float) -> DataFrame:
-    """Solve a system of any size. Everything stays in Spark, and each step stores its vectors."""
-    system = materialize(system)
+def _solve_distributed(system: DataFrame, tolerance: float) -> DataFrame:
+    """Matrix and vectors stay in Spark. Each step stores its vectors and collects two numbers."""
     matrix = system.where(F.col("other").isNotNull())
     value, residual, direction = F.col("value"), F.col("residual"), F.col("direction")
     scaled_residual = residual / F.col("diagonal")

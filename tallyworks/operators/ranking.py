@@ -88,4 +88,5 @@ def highest_with_match(df: DataFrame, other: DataFrame, keys: Sequence[str], val
 
 
 def _highest(df: DataFrame, value: str) -> DataFrame:
-    return df.where(is_number(value)).agg(F.max(value))
+    # Without a filter, Spark finds the maxima of several columns of a table in one scan.
+    return df.agg(F.max(F.when(is_number(value), F.col(value))))

@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import or_zero
 from tallyworks.functions.predicates import is_finite
-from tallyworks.operators.equations import solve_distributed, solve_in_memory
+from tallyworks.operators.equations import solve
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.sizing import computed_once
 
-# Equations with more entries than this are solved in Spark rather than collected.
-MAX_COLLECTED_ENTRIES = 1_000_000
-
 # Differences below this fraction of a variable's magnitude are taken for floating-point noise.
 _PRECISION = 1e-11
 
@@ -99,8 +96,7 @@ def fit_additive(
     sloped = [number for number in numbers if variation[number]]
     system = _normal_equations(cells, target, factors, sloped, centres.asDict())
     most_entries = cell_count * (len(factors) + len(sloped) + 1) ** 2
-    solve = solve_in_memory if most_entries <= MAX_COLLECTED_ENTRIES else solve_distributed
-    solution = solve(system, _PRECISION**2 * target_squares)
+    solution = solve(system, _PRECISION**2 * target_squares, most_entries)
 
     slopes = dict(solution.where(F.col("term").isin(sloped)).collect())
     return AdditiveModel(centres[target], factors, solution, slopes, centres.asDict())

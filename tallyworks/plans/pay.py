@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.predicates import all_present
+from tallyworks.functions.predicates import all_present, matches_pattern
 from tallyworks.operators.groups import with_group_means
 from tallyworks.operators.hierarchy import with_descendant_totals
 from tallyworks.operators.regression import fit_additive
@@ -33,7 +33,7 @@ def pay_by_title_pattern(
 ) -> DataFrame:
     """Names and base pay of the workers whose job title matches a case-sensitive LIKE pattern."""
     workers = read_table(spark, tables, "workers", "first_name", "last_name", "basepay", "jobtitle")
-    return workers.where(F.col("jobtitle").like(pattern)).drop("jobtitle")
+    return workers.where(matches_pattern("jobtitle", pattern)).drop("jobtitle")
 
 
 PAY_BY_TITLE_PATTERN_SQL = """

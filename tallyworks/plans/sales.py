@@ -84,14 +84,14 @@ QUALIFY revenue_rank <= 5
 """
 
 
-def _companies(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The rows of ``customer``, with the market segment as sector and the balance as profit."""
+def _companies(spark: SparkSession, tables: Tables, condition: Column) -> DataFrame:
+    """Matching rows of ``customer``, whose market segment is the sector and balance the profit."""
     columns = ("c_name", "c_mktsegment", "c_acctbal", "c_nationkey")
     companies = read_table(spark, tables, "customer", *columns)
     nations = read_table(spark, tables, "nation", "n_nationkey", "n_regionkey")
     regions = read_table(spark, tables, "region", "r_regionkey", "r_name")
 
-    companies = companies.toDF("company", "sector", "profit", "nation")
+    companies = companies.toDF("company", "sector", "profit", "nation").where(condition)
     companies = join_lookup(companies, nations.toDF("nation", "region"), ["nation"], "left")
     return join_lookup(companies, regions.toDF("region", "continent"), ["region"], "left")
 
@@ -115,7 +115,7 @@ def most_profitable_company(
 
     A null profit ranks first, then NaN. Ties go to the lowest name, then the lowest continent.
     """
-    rivals = _companies(spark, tables).where(F.col("sector") == sector)
+    rivals = _companies(spark, tables, F.col("sector") == sector)
     return top_k(rivals, _by_profit(), 1).select("continent", "company")
 
 
@@ -127,7 +127,7 @@ WHERE sector = 'BUILDING' ORDER BY profit DESC NULLS FIRST, company, continent L
 
 def most_profitable_per_sector(spark: SparkSession, tables: Tables) -> DataFrame:
     """The most profitable company of every sector, among those whose profit is known."""
-    known = _companies(spark, tables).where(is_number("profit"))
+    known = _companies(spark, tables, is_number("profit"))
     leaders = top_row_per_key(known, ["sector"], _by_profit())
     return leaders.select("sector", "continent", "company", "profit")
 

@@ -70,6 +70,7 @@ def approx_monthly_unique_users(
         distinct_estimate("user_id", error=error).alias("user_estimate"),
         keys=["client_id"],
     )
+    # Large input is summarised now, while the setting holds.
     with default_settings(spark, MANY_SKETCHES):
         return computed_once(estimates)
 

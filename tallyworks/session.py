@@ -41,6 +41,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has not chosen itself."""

@@ -9,12 +9,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyworks.functions.columns import quoted
 
 _PARAMETERS_NOTE = "_parameters.json"
 
 
 class Folder:
-    """A path on HDFS, an object store or a shared disk. Only metadata is handled here."""
+    """A path on HDFS, an object store or a shared disk."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
         self.spark = spark
@@ -44,6 +48,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def read_rows(self, schema: StructType, parts: Sequence[str] = ("",)) -> DataFrame:
+        """The Parquet rows in the folder, or in some ``parts`` of it; none if it is absent."""
+        if not parts or not self.exists():
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        stored = reader.parquet(*(f"{self.path}/{part}" for part in parts))
+        return stored.select(*map(quoted, schema.names))
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file in the folder. It is an error if the file exists."""
         stream = self._files.create((self / name)._location, False)

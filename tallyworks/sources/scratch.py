@@ -10,6 +10,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import is_local
 from tallyworks.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,15 +34,15 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does, but the result also has its true size, which
     later joins are planned on, and can be read column by column.
     """
-    path = f"{scratch_folder(df.sparkSession).path}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    folder.write_rows(df)
+    return folder.read_rows(df.schema)
 
 
 def _shared_path(spark: SparkSession) -> str:
     path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")

@@ -9,7 +9,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.columns import quoted
 from tallyworks.sources.folders import Folder, OwnFolder, publishing
 
 Partition = dict[str, str | None]
@@ -87,15 +86,9 @@ class VersionedTable:
 
     def read(self, wanted: Callable[[Partition], bool] = lambda partition: True) -> DataFrame:
         """The current table, or the ``wanted`` partitions of it. Later versions don't alter it."""
-        paths = [
-            f"{self.folder.path}/{version}/{part}"
-            for version, part in self._contents(self._versions)
-            if wanted(_values(part))
-        ]
-        reader = self.folder.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*map(quoted, self.schema.names))
+        contents = self._contents(self._versions)
+        parts = [f"{version}/{part}" for version, part in contents if wanted(_values(part))]
+        return self.folder.read_rows(self.schema, parts)
 
     def partitions(self) -> list[Partition]:
         """The values of the partition columns for every partition of the current table."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import default_settings
+from tallyworks.session import default_settings, is_local
 from tallyworks.sources.folders import Folder, is_published, publishing
 from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.versions import VersionedTable
@@ -69,8 +69,12 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(store)
     )
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition is a state store, and Spark's default of 200 is too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the settings as it starts, so the caller's session is left as it was.
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()

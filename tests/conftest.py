@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,17 @@ from tallyworks.sources.schemas import SCHEMAS
 from tests.dirty_tables import dirty_table
 from tests.support import deliver, settings
 
+# Each example is a Spark job, so there are few, and they are the same in every run.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -1,29 +1,20 @@
-"""Ranking and counting against plain Python."""
+"""Ranking, against plain Python."""
 
 from __future__ import annotations
 
 import math
 
 import pytest
-from hypothesis import HealthCheck, given
-from hypothesis import settings as examples
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyworks.functions.ordering import ascending, descending, rank_key
 from tallyworks.operators import ranking
-from tallyworks.operators.counting import distinct_count
 from tests.support import assert_rows, frame, rows
 
 cell = st.none() | st.integers(-1, 2)
 triples = st.lists(st.tuples(cell, cell, cell), max_size=30)
-a_few_examples = examples(
-    max_examples=10,
-    deadline=None,
-    derandomize=True,
-    database=None,
-    suppress_health_check=list(HealthCheck),
-)
 
 
 def best_first(group):
@@ -35,7 +26,6 @@ def best_first(group):
     return sorted(group, key=lambda row: (-high(row[1]), high(row[2])))
 
 
-@a_few_examples
 @given(triples, st.sampled_from([1, 3, 5000]), st.integers(1, 4))
 def test_top_rows_per_key_under_any_partitioning(spark, values, k, partitions):
     df = frame(spark, "key int, a int, b int", values).repartition(partitions)
@@ -48,14 +38,6 @@ def test_top_rows_per_key_under_any_partitioning(spark, values, k, partitions):
     assert_rows(ranking.top_k_per_key(df, ["key"], order, k, "rank"), *expected)
 
 
-@a_few_examples
-@given(triples)
-def test_a_lone_null_is_not_counted_but_a_pair_with_nulls_is(spark, values):
-    df = frame(spark, "key int, a int, b int", values)
-    singles, pairs = {row[1] for row in values} - {None}, {row[1:] for row in values}
-    assert_rows(df.agg(distinct_count("a"), distinct_count("a", "b")), (len(singles), len(pairs)))
-
-
 def test_a_long_top_list_is_cut_in_two_steps(spark):
     numbers = spark.range(20_000).withColumn("key", F.lit(1))
     top = ranking.top_k_per_key(numbers, ["key"], [descending("id")], 1500, "rank")

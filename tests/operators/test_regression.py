@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tallyworks.operators import regression
+from tallyworks.operators import equations, regression
 from tests.support import assert_rows, frame, least_squares, rows
 
 COLUMNS = "id int, a string, b string, x double, y double"
@@ -55,8 +55,8 @@ def test_fit(spark, name):
 
 
 def test_equations_too_large_to_collect_are_solved_in_spark(spark, monkeypatch):
-    monkeypatch.setattr(regression, "MAX_COLLECTED_ENTRIES", 0)
-    monkeypatch.setattr(regression, "solve_in_memory", None)
+    monkeypatch.setattr(equations, "MAX_COLLECTED_ENTRIES", 0)
+    monkeypatch.setattr(equations, "_solve_in_memory", None)
     check(spark, SAMPLES["null and empty categories"])
 
 

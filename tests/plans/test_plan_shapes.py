@@ -41,6 +41,7 @@ def test_no_pairwise_join_python_step_or_unbounded_window(spark, sample_tables,
         ("top_position_counts", "EqualTo(position,1)", 3),
         ("review_score_histogram", "EqualTo(hotel_name,Hotel Arena)", 2),
         ("libraries_missing_email", "EqualTo(circulation_active_year,2016)", 4),
+        ("pay_by_title_pattern", "StringContains(jobtitle,CAPTAIN)", 4),
         ("salaries_outside_band", "Or(LessThanOrEqual(salary,30000)", 11),
     ],
 )
