@@ -87,8 +87,9 @@ def _store_load(orders: DataFrame, customers: DataFrame, folder: Folder, load: s
 def _stored_orders(folder: Folder, order_schema: StructType) -> DataFrame:
     """Both tables together, with ``year_month`` and ``outcome``."""
     schema = StructType([*order_schema]).add("year_month", "string").add("outcome", "string")
-    accepted = (folder / "accepted").read_rows(schema).withColumn("outcome", F.lit(ACCEPTED))
-    return accepted.unionByName((folder / "quarantine").read_rows(schema))
+    tables = (folder / "accepted", folder / "quarantine")
+    accepted, quarantined = (table.read_rows(schema, table.names()) for table in tables)
+    return accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(quarantined)
 
 
 ORDER_OUTCOMES_SQL = """

@@ -102,18 +102,32 @@ def publish_reports(
     missing = [name for name in arguments if not is_published(folder / name, arguments[name])]
 
     def publish(name: str) -> None:
-        spark.sparkContext.setJobDescription(name)
         with publishing(folder, name) as staging:
             staging.write_rows(REPORTS[name](spark, opened, **arguments[name]))
             staging.write_parameters(arguments[name])
         log.info("published %s", staging.path)
 
-    with ThreadPoolExecutor(concurrency) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in missing]
-    failures = {name: run.exception() for name, run in zip(missing, runs) if run.exception()}
+    _run_side_by_side(spark, publish, missing, concurrency)
+    return {name: (folder / name).read_rows(schema) for name, schema in schemas.items()}
+
+
+def _run_side_by_side(
+    spark: SparkSession, action: Callable[[str], None], names: Iterable[str], concurrency: int
+) -> None:
+    def described(name: str) -> None:
+        spark.sparkContext.setJobDescription(name)
+        action(name)
+
+    pool = ThreadPoolExecutor(concurrency)
+    try:
+        inheriting = inheritable_thread_target(spark)
+        runs = {name: pool.submit(inheriting(described), name) for name in names}
+        failures = {name: error for name, run in runs.items() if (error := run.exception())}
+    finally:
+        # After an interrupt, the reports that have not started are left for the next run.
+        pool.shutdown(cancel_futures=True)
     if failures:
         raise ReportsFailed(failures) from next(iter(failures.values()))
-    return {name: (folder / name).read_rows(schema) for name, schema in schemas.items()}
 
 
 class _OnDemand(dict):

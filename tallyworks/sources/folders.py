@@ -39,18 +39,20 @@ class Folder:
 
     def holds_data(self) -> bool:
         """Whether the path is a file, or a folder with an entry that Spark would read."""
-        return self.is_file() or bool(self.names())
+        return self.is_file() or any(self._visible_names())
 
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def read_rows(self, schema: StructType, parts: Sequence[str] = ("",)) -> DataFrame:
-        """The Parquet rows in the folder, or in some ``parts`` of it; none if it is absent."""
-        if not parts or not self.exists():
+        """The Parquet rows in the folder, or only in the given ``parts`` of it."""
+        if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)

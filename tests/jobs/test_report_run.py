@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tests.support import (
     assert_rows,
     files_in,
     rows,
+    settings,
     sql_database,
     sql_of,
 )
@@ -32,6 +34,16 @@ def test_a_full_run_stores_all_thirty_reports(spark, sample_tables, tmp_path):
         assert len(assert_matches_sql(stored, database, sql_of(report))) == counts[name]
 
 
+def test_a_sorted_report_is_stored_in_the_order_of_its_file_names(spark, sample_tables, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_all_reports(spark, sample_tables, reports=["current_salary_record"], work_dir=tmp_path)
+    files = sorted(tmp_path.glob("current_salary_record/*.parquet"))
+    *ids, last = [id_ for file in files for id_ in pq.read_table(file)["id"].to_pylist()]
+    assert len(files) > 1
+    assert ids == sorted(ids)
+    assert last is None
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "dirty_tables", "empty_tables"])
 def test_control_totals(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -25,7 +25,7 @@ def count_of(operator: str, plan: str) -> int:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_pairwise_join_python_step_or_unbounded_window(spark, sample_tables, name):
+def test_no_pairwise_join_python_step_or_unbounded_window(spark, sample_tables, any_size, name):
     plan = plan_of(REPORTS[name](spark, sample_tables))
     assert not [operator for operator in UNSCALABLE if operator in plan]
     if count_of("Window", plan) and name not in BOUNDED_WINDOWS:
