@@ -1,15 +1,18 @@
 """Solve the sparse normal equations of a least-squares fit by conjugate gradients.
 
-A system is a DataFrame of ``term``, ``other`` and ``value``: the entries of a symmetric positive
-semi-definite matrix and, where ``other`` is null, those of the right-hand side. It may be singular.
-A solution is a DataFrame of ``term`` and ``coefficient``.
+A system is a DataFrame of ``_term``, ``_other`` and ``_value``: the entries of a symmetric positive
+semi-definite matrix, which may be singular. Each further column is a right-hand side, read from the
+rows on the diagonal. The solution has a row per ``_term`` and a column for each right-hand side.
 
 Both solvers precondition by the diagonal, and succeed once the squared residuals, each divided by
-its diagonal entry, add up to at most ``tolerance``.
+its diagonal entry, add up to at most the side's tolerance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,35 +26,44 @@ from tallyworks.sources.scratch import materialize
 MAX_COLLECTED_ENTRIES = 1_000_000
 
 
-def solve(system: DataFrame, tolerance: float, most_entries: int) -> DataFrame:
-    """Solve a system that is known to have no more than ``most_entries`` rows."""
+def solve(system: DataFrame, tolerances: Mapping[str, float], most_entries: int) -> DataFrame:
+    """Solve for the sides named in ``tolerances``. The system has at most ``most_entries`` rows."""
     if most_entries > MAX_COLLECTED_ENTRIES:
         system = materialize(system)
         if system.count() > MAX_COLLECTED_ENTRIES:
-            return _solve_distributed(system, tolerance)
-    return _solve_in_memory(system, tolerance)
+            solved = (_solve_in_spark(system, side, limit) for side, limit in tolerances.items())
+            return materialize(reduce(lambda left, right: left.join(right, "_term"), solved))
+    return _solve_in_memory(system, tolerances)
 
 
-def _solve_in_memory(system: DataFrame, tolerance: float) -> DataFrame:
+def _solve_in_memory(system: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
     entries = system.toArrow()
-    right_side = entries.filter(pc.field("other").is_null())
-    matrix = entries.filter(pc.field("other").is_valid())
-    terms = right_side["term"].combine_chunks()
-    row, column = (pc.index_in(matrix[end], terms).to_numpy() for end in ("term", "other"))
-    value = matrix["value"].to_numpy()
-    diagonal = np.bincount(row, value * (row == column), len(terms))
-
-    solution = np.zeros(len(terms))
-    residual = right_side["value"].to_numpy()
+    sides = entries.filter(pc.equal(entries["_term"], entries["_other"]))
+    terms = sides["_term"].combine_chunks()
+    row, column = (pc.index_in(entries[end], terms).to_numpy() for end in ("_term", "_other"))
+    value = entries["_value"].to_numpy()
+    solved = {
+        side: _conjugate_gradients(row, column, value, sides[side].to_numpy(), tolerance)
+        for side, tolerance in tolerances.items()
+    }
+    return system.sparkSession.createDataFrame(pa.table({"_term": terms, **solved}))
+
+
+def _conjugate_gradients(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, side: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Steps cost little here, so they go on past the tolerance until they stop paying."""
+    size = len(side)
+    diagonal = np.bincount(row, value * (row == column), size)
+    solution, residual = np.zeros(size), side
     direction = residual / diagonal
     error = residual @ direction
     best, best_error = solution, error
-    for _ in range(_step_limit(len(terms))):
-        image = np.bincount(row, value * direction[column], len(terms))
+    for _ in range(_step_limit(size)):
+        image = np.bincount(row, value * direction[column], size)
         curvature = direction @ image
-        # Steps cost little here, so they go on past the tolerance until they stop paying.
-        spent = best_error <= tolerance and not tolerance * 1e-8 < error <= 100 * best_error
-        if spent or curvature <= 0:
+        drifting = best_error <= tolerance and error > 100 * best_error
+        if error <= tolerance * 1e-8 or drifting or curvature <= 0:
             break
         solution = solution + error / curvature * direction
         residual = residual - error / curvature * image
@@ -61,38 +73,35 @@ def _solve_in_memory(system: DataFrame, tolerance: float) -> DataFrame:
             best, best_error = solution, error
     if not best_error <= tolerance:
         raise ArithmeticError("the least-squares fit did not converge")
-    return system.sparkSession.createDataFrame(pa.table({"term": terms, "coefficient": best}))
+    return best
 
 
-def _solve_distributed(system: DataFrame, tolerance: float) -> DataFrame:
-    """Matrix and vectors stay in Spark. Each step stores its vectors and collects two numbers."""
-    matrix = system.where(F.col("other").isNotNull())
-    value, residual, direction = F.col("value"), F.col("residual"), F.col("direction")
+def _solve_in_spark(system: DataFrame, side: str, tolerance: float) -> DataFrame:
+    """The same steps on DataFrames. Each stores its vectors and collects only two numbers."""
+    matrix = system.select("_term", "_other", "_value")
+    residual, direction = F.col("residual"), F.col("direction")
     scaled_residual = residual / F.col("diagonal")
 
     vectors = materialize(
-        system.groupBy("term")
-        .agg(
-            F.sum(F.when(F.col("other") == F.col("term"), value)).alias("diagonal"),
-            F.sum(F.when(F.col("other").isNull(), value)).alias("residual"),
-        )
-        .withColumns({"coefficient": F.lit(0.0), "direction": scaled_residual})
+        system.where(F.col("_term") == F.col("_other"))
+        .select("_term", F.col("_value").alias("diagonal"), F.col(side).alias("residual"))
+        .withColumns({"solution": F.lit(0.0), "direction": scaled_residual})
     )
     size, error = vectors.agg(F.count("*"), F.sum(residual * scaled_residual)).first()
     for _ in range(_step_limit(size)):
         if error <= tolerance:
-            return vectors.select("term", "coefficient")
-        factors = vectors.select(F.col("term").alias("other"), "direction")
+            return vectors.select("_term", F.col("solution").alias(side))
+        directions = vectors.select(F.col("_term").alias("_other"), "direction")
         image = (
-            join_lookup(matrix, factors, ["other"])
-            .groupBy("term")
-            .agg(F.sum(value * direction).alias("image"))
+            join_lookup(matrix, directions, ["_other"])
+            .groupBy("_term")
+            .agg(F.sum(F.col("_value") * direction).alias("image"))
         )
-        vectors = materialize(vectors.join(image, "term"))
+        vectors = materialize(vectors.join(image, "_term"))
         step = error / vectors.agg(F.sum(direction * F.col("image"))).first()[0]
         vectors = vectors.withColumns(
             {
-                "coefficient": F.col("coefficient") + step * direction,
+                "solution": F.col("solution") + step * direction,
                 "residual": residual - step * F.col("image"),
             }
         ).drop("image")

@@ -1,6 +1,11 @@
 """Least-squares models with an amount per category and a slope per number.
 
 They generalise the group mean: with one factor and no numbers, the fit is each group's mean.
+
+One pass reduces the rows to means and covariances per cell, that is per combination of categories.
+What the categories explain is then taken out of the target and of each number, and the slopes are
+fitted to what is left (the Frisch-Waugh-Lovell theorem). Unlike one joint system, this stays
+accurate when the categories almost determine a number.
 """
 
 from __future__ import annotations
@@ -8,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +49,9 @@ class AdditiveModel:
             deviation = F.when(is_finite(number), F.col(number) - self.centres[number])
             prediction += slope * or_zero(deviation)
         df = df.withColumn(name, prediction)
-
-        for factor in self.factors:
-            with_term = df.withColumn("_term", _term(factor))
-            df = (
-                join_lookup(with_term, self.amounts.toDF("_term", "_amount"), ["_term"], "left")
-                .withColumn(name, F.col(name) + or_zero("_amount"))
-                .drop("_term", "_amount")
-            )
-        return df
+        if self.amounts is None:
+            return df
+        return _add_amounts(df, self.factors, self.amounts.toDF("_term", name))
 
 
 def fit_additive(
@@ -59,55 +59,50 @@ def fit_additive(
 ) -> AdditiveModel:
     """Fit ``target`` with no penalty, on the rows where it and all ``numbers`` are finite.
 
-    Null is a category like any other, and a factor may have any number of categories. One pass
-    reduces the rows to means and covariances per combination of categories, from which the normal
-    equations follow. The fit runs when this is called.
+    Null is a category like any other, and a factor may have any number of categories. The fit runs
+    when this is called.
     """
     if not factors:
         raise ValueError("at least one factor is needed")
     variables = [*numbers, target]
-    for variable in variables:
-        df = df.where(is_finite(variable))
-    cells = computed_once(
-        df.groupBy(*factors).agg(
-            F.count("*").alias("_size"),
-            *(F.avg(a).alias(f"_mean_{a}") for a in variables),
-            *(F.covar_pop(a, b).alias(f"_cov_{a}_{b}") for a in variables for b in variables),
-        )
-    )
-
-    def overall(per_cell: Column) -> Column:
-        return F.sum(F.col("_size") * per_cell) / F.sum("_size")
-
-    def varies(number: str) -> Column:
-        within_cells = F.max(_covariance(number, number)) > 0
-        low, high = F.min(_mean(number)), F.max(_mean(number))
-        return within_cells | (high - low > _PRECISION * F.abs(high))
-
-    cell_count, target_squares, centres, variation = cells.agg(
+    cells = computed_once(_cells(df, factors, variables))
+    cell_count, centres, squares = cells.agg(
         F.count("*"),
-        F.sum(F.col("_size") * (_mean(target) ** 2 + _covariance(target, target))),
-        F.struct(*(overall(_mean(a)).alias(a) for a in variables)),
-        F.struct(*(varies(a).alias(a) for a in variables)),
+        F.struct(*((_over_rows(F.col(a)) / F.sum("_size")).alias(a) for a in variables)),
+        F.struct(*(_sum_of_products(a, a).alias(a) for a in variables)),
     ).first()
     if not cell_count:
         return AdditiveModel(None, (), None, {}, {})
 
-    sloped = [number for number in numbers if variation[number]]
-    system = _normal_equations(cells, target, factors, sloped, centres.asDict())
-    most_entries = cell_count * (len(factors) + len(sloped) + 1) ** 2
-    solution = solve(system, _PRECISION**2 * target_squares, most_entries)
+    noise = {a: _PRECISION**2 * squares[a] for a in variables}
+    cells = cells.withColumns({a: F.col(a) - centres[a] for a in variables})
+    system = _normal_equations(cells, factors, variables)
+    explained = solve(system, noise, most_entries=cell_count * len(factors) ** 2)
 
-    slopes = dict(solution.where(F.col("term").isin(sloped)).collect())
-    return AdditiveModel(centres[target], factors, solution, slopes, centres.asDict())
+    taken_out = explained.withColumns({a: -F.col(a) for a in variables})
+    slopes = _slopes(_add_amounts(cells, factors, taken_out), numbers, target, noise)
+    amount = F.col(target) - sum(slope * F.col(number) for number, slope in slopes.items())
+    amounts = explained.select("_term", amount.alias("amount"))
+    return AdditiveModel(centres[target], factors, amounts, slopes, centres.asDict())
 
 
-def _mean(variable: str) -> Column:
-    return F.col(f"_mean_{variable}")
+def _cells(df: DataFrame, factors: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Per cell: its size, each variable's mean under the variable's name, and the covariances."""
+    for variable in variables:
+        df = df.where(is_finite(variable))
+    return df.groupBy(*factors).agg(
+        F.count("*").cast("double").alias("_size"),
+        *(F.avg(F.col(a).cast("double")).alias(a) for a in variables),
+        *(F.covar_pop(a, b).alias(f"_cov_{a}_{b}") for a in variables for b in variables),
+    )
+
+
+def _over_rows(cell_mean: Column) -> Column:
+    return F.sum(F.col("_size") * cell_mean)
 
 
-def _covariance(a: str, b: str) -> Column:
-    return F.col(f"_cov_{a}_{b}")
+def _sum_of_products(a: str, b: str) -> Column:
+    return _over_rows(F.col(a) * F.col(b) + F.col(f"_cov_{a}_{b}"))
 
 
 def _term(factor: str) -> Column:
@@ -116,33 +111,40 @@ def _term(factor: str) -> Column:
 
 
 def _normal_equations(
-    cells: DataFrame,
-    target: str,
-    factors: Sequence[str],
-    numbers: Sequence[str],
-    centres: Mapping[str, float],
+    cells: DataFrame, factors: Sequence[str], variables: Sequence[str]
 ) -> DataFrame:
-    """Sum, over all rows, the product of each input with each input and with the target."""
-    terms = {factor: _term(factor) for factor in factors}
-    terms |= {number: F.lit(number) for number in numbers}
-    terms[target] = F.lit(None).cast("string")
-
-    def mean_product(a: str, b: str) -> Column:
-        offsets = [_mean(x) - centres[x] if x in centres else F.lit(1.0) for x in (a, b)]
-        within = _covariance(a, b) if a in centres and b in centres else F.lit(0.0)
-        return offsets[0] * offsets[1] + within
-
-    entries = [
-        F.struct(
-            terms[a].alias("term"),
-            terms[b].alias("other"),
-            (F.col("_size") * mean_product(a, b)).alias("value"),
-        )
-        for a in [*factors, *numbers]
-        for b in terms
-    ]
+    """The equations whose solutions are the category amounts that best explain each variable."""
+    entries = [F.struct(_term(a), _term(b)) for a in factors for b in factors]
     return (
-        cells.select(F.inline(F.array(*entries)))
-        .groupBy("term", "other")
-        .agg(F.sum("value").alias("value"))
+        cells.select("*", F.inline(F.array(*entries)).alias("_term", "_other"))
+        .groupBy("_term", "_other")
+        .agg(F.sum("_size").alias("_value"), *(_over_rows(F.col(a)).alias(a) for a in variables))
     )
+
+
+def _add_amounts(df: DataFrame, factors: Sequence[str], amounts: DataFrame) -> DataFrame:
+    """To each column that ``amounts`` also has, add the amounts of the row's categories."""
+    names = amounts.drop("_term").columns
+    lookup = amounts.select("_term", F.struct(*names).alias("_amounts"))
+    for factor in factors:
+        df = (
+            join_lookup(df.withColumn("_term", _term(factor)), lookup, ["_term"], "left")
+            .withColumns({name: F.col(name) + or_zero(F.col("_amounts")[name]) for name in names})
+            .drop("_term", "_amounts")
+        )
+    return df
+
+
+def _slopes(
+    residuals: DataFrame, numbers: Sequence[str], target: str, noise: Mapping[str, float]
+) -> dict[str, float]:
+    """Fit what is left of the target to what is left of the numbers, where that exceeds noise."""
+    variables = [*numbers, target]
+    sums = residuals.agg(*(_sum_of_products(a, b) for a in variables for b in variables)).first()
+    products = np.reshape(sums, (len(variables), len(variables)))
+    usable = [at for at, number in enumerate(numbers) if products[at, at] > noise[number]]
+    # With equal spreads, a number counts as redundant whatever its unit.
+    spread = np.sqrt(products[usable, usable])
+    correlations = products[np.ix_(usable, usable)] / np.outer(spread, spread)
+    scaled = np.linalg.pinv(correlations, _PRECISION) @ (products[usable, -1] / spread)
+    return {numbers[at]: float(slope) for at, slope in zip(usable, scaled / spread)}

@@ -57,8 +57,10 @@ def read_stream(
     declared = T.StructType([SCHEMAS[name][column] for column in columns])
     location = Folder(spark, source)
     # A declared schema alone would read a missing column as nulls.
-    if location.holds_data() and read_table(spark, tables, name, *columns).schema != declared:
-        raise SchemaError(f"a stream of {name} needs the columns {declared.simpleString()}")
+    if location.holds_data():
+        found = read_table(spark, tables, name, *columns).schema.simpleString()
+        if found != declared.simpleString():
+            raise SchemaError(f"a stream of {name} needs {declared.simpleString()}, not {found}")
 
     # By default Spark ignores a new file whose date is a week behind that of the newest.
     reader = spark.readStream.schema(declared).option("maxFileAge", "36500d")

@@ -30,6 +30,10 @@ SAMPLES = {
     "inputs that repeat each other": [
         (a, a, float(ord(a)), y) for a, _, _, y in random_sample(30, "pqr", "s")
     ],
+    "a number that the categories almost determine": [
+        (a, b, -719_162.0 if a == "p" else 15_000.0 + round(x), y)
+        for a, b, x, y in random_sample(40, "pqrstuvwxyz", "abcdefghijklmno")
+    ],
     "more unknowns than rows": random_sample(12, "abcdefghijkl", "mnopqrstuvwx"),
     "a long chain of categories": [
         (str(at // 4), str((at + 2) // 4), x, y)
@@ -60,6 +64,21 @@ def test_equations_too_large_to_collect_are_solved_in_spark(spark, monkeypatch):
     check(spark, SAMPLES["null and empty categories"])
 
 
+def test_without_numbers_one_factor_gives_the_group_means(spark):
+    df = frame(spark, "a string, y int", [("p", 1), ("p", 2), (None, 7)])
+    predicted = regression.fit_additive(df, "y", ["a"]).predict(df, "fit")
+    assert_rows(predicted, ("p", 1, 1.5), ("p", 2, 1.5), (None, 7, 7.0))
+
+
+def test_two_numbers_that_repeat_each_other(spark):
+    sample = [(at, "pq"[at % 2], at % 7, at % 7 + 22, float(at * at)) for at in range(20)]
+    df = frame(spark, "id int, a string, u int, v int, y double", sample)
+    predicted = regression.fit_additive(df, "y", ["a"], ["u", "v"]).predict(df, "fit")
+    _, a, u, _, y = zip(*sample)
+    fitted = [row[-1] for row in sorted(rows(predicted))]
+    np.testing.assert_allclose(fitted, least_squares(y, [a], [u]))
+
+
 def test_new_categories_and_missing_numbers_count_as_average(spark):
     known = [("p", 0.0, 10.0), ("p", 2.0, 12.0), ("q", 0.0, 20.0), ("q", 2.0, 22.0)]
     training = frame(spark, "a string, x double, y double", [*known, ("p", None, 99.0)])

@@ -53,6 +53,19 @@ def test_quantiles_of_a_large_group_are_values_of_all_64_bits(spark):
         assert (mark - low) / 2 / size == pytest.approx(quantile, abs=0.01)
 
 
+def test_sketches_hold_when_a_task_has_too_many_groups_to_keep_in_memory(spark):
+    groups, size = 200, 3000
+    numbers = spark.range(0, groups * size, 1, 4).select(
+        (F.col("id") % groups).alias("key"), F.floor(F.col("id") / groups).alias("value")
+    )
+    with settings(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16"}):
+        marks = rows(sketches.quantile_marks(numbers, ["key"], "value", {"middle": 0.5}, "n"))
+        counts = rows(numbers.groupBy("key").agg(sketches.distinct_estimate("value", error=0.012)))
+    assert len(marks) == len(counts) == groups
+    assert all(n == size and abs(middle - size / 2) <= 0.01 * size for _, n, middle in marks)
+    assert all(count == pytest.approx(size, rel=0.05) for _, count in counts)
+
+
 def test_quantiles_of_fractions_skip_null_and_nan(spark):
     values = frame(spark, "v double", [(0.5,), (1.5,), (2.5,), (None,), (float("nan"),)])
     assert_rows(sketches.quantile_marks(values, [], "v", {"middle": 0.5}, "n"), (3, 1.5))

@@ -37,6 +37,12 @@ def test_a_stream_takes_only_its_declared_types(spark, tmp_path):
         read_stream(spark, tmp_path, "workers", ["salary"])
 
 
+def test_column_comments_do_not_bar_a_stream(spark, tmp_path):
+    workers = spark.range(1).toDF("salary").withMetadata("salary", {"comment": "yearly"})
+    workers.write.parquet(str(tmp_path / "workers.parquet"))
+    assert read_stream(spark, tmp_path, "workers", ["salary"]).isStreaming
+
+
 def test_a_table_that_was_not_given_is_an_error(spark):
     with pytest.raises(SchemaError, match="workers is needed"):
         read_table(spark, {}, "workers")
