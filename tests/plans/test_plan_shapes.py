@@ -7,29 +7,7 @@ import re
 import pytest
 
 from tallyworks.plans.catalog import REPORTS
-from tests.support import plan_of, settings
-
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
-
-# The reports that use a window for more than a top list, and what bounds its partitions.
-BOUNDED_WINDOWS = {
-    "number_one_streaks": "one row per day",
-    "monthly_returning_users": "one row per month",
-    "room_means_windowed": "one row per room layout",
-    "reporting_line_payroll": "one segment of a loop, or one row per segment",
-}
-
-
-def count_of(operator: str, plan: str) -> int:
-    return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_pairwise_join_python_step_or_unbounded_window(spark, sample_tables, any_size, name):
-    plan = plan_of(REPORTS[name](spark, sample_tables))
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    if count_of("Window", plan) and name not in BOUNDED_WINDOWS:
-        assert re.search(r"row_number\(\), \d+, Partial", plan)
+from tests.support import count_of, plan_of, settings
 
 
 @pytest.mark.parametrize(

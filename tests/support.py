@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -127,6 +128,11 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def count_of(operator: str, plan: str) -> int:
+    """How often an operator occurs in a plan."""
+    return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of the block."""
