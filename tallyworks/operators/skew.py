@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +51,7 @@ def salt_hot_keys(
 
     Returns both sides and the keys to join them on. The rows of a hot key are dealt over as many
     salts as their number calls for, and its ``lookup`` rows are repeated once per salt. Finding the
-    hot keys takes one pass over the key columns of ``rows``, which runs when this is called.
+    hot keys adds one pass over the key columns of ``rows`` to the plan, which stays lazy.
     """
     shares = min(shuffle_partitions(rows) * _SLICES_PER_PARTITION, _MOST_SLICES)
     # Equal numbers of different widths hash differently, so both sides hash a common type.
@@ -60,11 +59,8 @@ def salt_hot_keys(
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
     bucket = F.pmod(key_hash, F.lit(shares * _BUCKETS_PER_SLICE))
 
-    hot = _hot_buckets(rows, bucket, shares)
-    if not hot.num_rows:
-        return rows, lookup, list(keys)
     # Fewer than _MOST_SLICES rows, whatever the size of the data.
-    hot_buckets = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    hot_buckets = F.broadcast(_hot_buckets(rows, bucket, shares))
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column, columns: Sequence[str]) -> DataFrame:
@@ -78,9 +74,9 @@ def salt_hot_keys(
     )
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column, shares: int) -> pa.Table:
+def _hot_buckets(rows: DataFrame, bucket: Column, shares: int) -> DataFrame:
     """The buckets that hold over ``1 / shares`` of the rows, with the slices that each needs."""
     sizes = rows.groupBy(bucket.alias("_bucket")).count()
     share = sizes.agg(F.sum("count") / shares).scalar()
     sliced = sizes.select("_bucket", F.ceil(F.col("count") / share).alias("_slices"))
-    return sliced.where(F.col("_slices") > 1).toArrow()
+    return sliced.where(F.col("_slices") > 1)

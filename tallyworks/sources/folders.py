@@ -29,6 +29,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same place on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
@@ -59,11 +63,11 @@ class Folder:
         stored = reader.parquet(*(f"{self.path}/{part}" for part in parts))
         return stored.select(*map(quoted, schema.names))
 
-    def write_note(self, name: str, text: str) -> None:
-        """Create a small text file in the folder. It is an error if the file exists."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Create a small file in the folder. It is an error if the file exists."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 

@@ -10,11 +10,15 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import is_local
+from tallyworks.session import default_settings, is_local
 from tallyworks.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored, the shuffles that led to it are of no further use. By default their files
+# stay on the executors' disks until the next garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new shared folder that lasts until the Spark application ends."""
@@ -34,8 +38,42 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does, but the result also has its true size, which
     later joins are planned on, and can be read column by column.
     """
-    folder = scratch_folder(df.sparkSession)
-    folder.write_rows(df)
+    return _stored_in(scratch_folder(df.sparkSession), df)
+
+
+class Scratch:
+    """The intermediate tables of one computation. Leaving the ``with`` block removes them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a table that is only needed within the block."""
+        folder = scratch_folder(df.sparkSession)
+        stored = _stored_in(folder, df)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables now, such as those of a loop's previous step."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table last until the Spark application ends, and return it."""
+        del self._folders[table]
+        return table
+
+
+def _stored_in(folder: OwnFolder, df: DataFrame) -> DataFrame:
+    with default_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+        folder.write_rows(df)
     return folder.read_rows(df.schema)
 
 
