@@ -7,18 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_summary
+from tallyworks.operators.joins import join_own_groups
 
 
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Append named aggregates of each row's group. Null keys form a group like any other.
 
     The result is that of ``aggregate.over(Window.partitionBy(*keys))``. A window would move each
-    group whole into one task; this aggregates in parallel and joins the totals back, so that ``df``
-    is not shuffled at all when the groups are few. ``df`` is read twice: pass a costly one through
-    ``computed_once``.
+    group whole into one task; this aggregates in parallel and joins the totals back, so that the
+    rows of large groups are not shuffled at all. ``df`` is read three times: pass a costly one
+    through ``computed_once``.
     """
-    return join_summary(df, df.groupBy(*keys).agg(*aggregates), keys, "left", nulls_match=True)
+    groups = df.groupBy(*keys).agg(*aggregates, F.count("*").alias("_size"))
+    return join_own_groups(df, groups, keys, "_size")
 
 
 def with_group_means(df: DataFrame, keys: Sequence[str], means: Mapping[str, str]) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 
 from tallyworks.functions.numbers import or_zero, roomy_type
 from tallyworks.operators.joins import join_lookup
-from tallyworks.operators.sizing import computed_once
 from tallyworks.sources.scratch import materialize
 
 # The most members of one loop that a task handles together.
@@ -80,7 +79,7 @@ def _totals(links: DataFrame) -> DataFrame:
     if last.isEmpty():
         return totals
 
-    totals = computed_once(totals)
+    totals = materialize(totals)
     loops = _loop_totals(materialize(_loop_branches(links, totals, last)))
     return totals.where(~F.col("on_loop")).unionByName(loops)
 

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.predicates import all_present
-from tallyworks.operators.sizing import computed_once, is_small, shuffle_partitions
+from tallyworks.operators.sizing import computed_once, is_small
 from tallyworks.operators.skew import SALT, salt_hot_keys
+from tallyworks.sources.scratch import materialize
 
 # The joins that decide each row of the left side on its own, so that salting cannot change them.
 _ROW_WISE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+# A group is large if it has more than one in so many of the rows, which bounds their number.
+_MOST_LARGE_GROUPS = 65_536
+
 
 def join_lookup(
     rows: DataFrame,
@@ -30,7 +34,8 @@ def join_lookup(
     """Join ``rows`` to ``lookup``. A null key matches nothing unless ``nulls_match`` is set.
 
     If a side passes the size check, Spark broadcasts it, or its keys, and the other side is not
-    shuffled. Otherwise both are shuffled, with the hot keys of ``rows`` salted.
+    shuffled. Otherwise the hot keys of ``rows`` are salted, and Spark chooses the kind of join once
+    it has measured both sides.
     """
     if how not in _ROW_WISE_JOINS:
         raise ValueError(f"how must be one of {', '.join(_ROW_WISE_JOINS)}, not {how!r}")
@@ -38,46 +43,49 @@ def join_lookup(
         rows = rows.where(all_present(*keys))
     few_rows, small_lookup = is_small(rows), is_small(lookup)
     if not (few_rows or small_lookup):
-        fits_in_tasks = is_small(lookup, shuffle_partitions(lookup))
         rows, lookup, keys = salt_hot_keys(rows, lookup, keys)
-        if fits_in_tasks:
-            # Each task's part of the lookup fits in memory, so ``rows`` need not be sorted.
-            lookup = lookup.hint("shuffle_hash")
 
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    lookup = lookup.withColumnsRenamed(renamed)
+    lookup, condition, lookup_keys = _matching(lookup, keys, nulls_match)
     if few_rows and not small_lookup and how != "inner":
         # Spark cannot broadcast the left side of these joins, but its keys can thin out the lookup.
         lookup = lookup.join(rows.select(*keys), condition, "left_semi")
-    return rows.join(lookup, condition, how).drop(*renamed.values(), SALT)
+    return rows.join(lookup, condition, how).drop(*lookup_keys, SALT)
 
 
-def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    nulls_match: bool = False,
+def join_own_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
 ) -> DataFrame:
-    """``join_lookup`` for a lookup that was filtered or aggregated down from a large table.
+    """Join ``rows`` to a summary of their own groups, null keys too, that has each one's ``size``.
 
-    Spark would take such a summary to be about as large as its input, and shuffle all of ``rows``
-    before finding out otherwise. Measuring it first saves that shuffle whenever it proves small.
+    The large groups are few, so they are broadcast and their rows stay where they are. Only the
+    rows of small groups are shuffled. Where there are few groups, that is almost none.
     """
-    if not is_small(rows):
-        summary = computed_once(summary)
-    return join_lookup(rows, summary, keys, how, nulls_match=nulls_match)
+    groups = computed_once(groups)
+    large = groups.where(F.col(size) > groups.agg(F.sum(size) / _MOST_LARGE_GROUPS).scalar())
+    large, condition, group_keys = _matching(F.broadcast(large), keys, nulls_match=True)
+    groups, _, _ = _matching(groups, keys, nulls_match=True)
+    # An anti join would be pushed below an aggregate in ``rows``, which would then run twice.
+    tried = rows.join(large, condition, "left")
+    shuffled = tried.where(F.isnull(size)).drop(*large.columns).join(groups, condition)
+    return tried.where(all_present(size)).union(shuffled).drop(*group_keys, size)
+
+
+def _matching(
+    lookup: DataFrame, keys: Sequence[str], nulls_match: bool
+) -> tuple[DataFrame, list[Column], list[str]]:
+    """The lookup with its keys renamed, the condition to join it on, and those new names."""
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    condition = [
+        F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    ]
+    return lookup.withColumnsRenamed(renamed), condition, list(renamed.values())
 
 
 def rows_with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, however often. Keys may be hot on both sides."""
     matches = other.select(*keys).where(all_present(*keys)).distinct()
-    return join_summary(rows, matches, keys, "left_semi")
+    return join_lookup(rows, matches, keys, "left_semi")
 
 
 def with_match_flag(
@@ -85,28 +93,29 @@ def with_match_flag(
 ) -> DataFrame:
     """Append ``name``: whether the row's key is in ``lookup``, whose keys must be unique.
 
-    When both sides are large, the keys without a match are found first. They are usually few enough
-    to broadcast, and then only keys are shuffled, never the whole rows.
+    This is for jobs that store whole rows. When both sides are large, the keys without a match are
+    found and stored first. They are usually few enough to broadcast, and then no row is shuffled.
     """
     if is_small(rows) or is_small(lookup):
         known = lookup.select(*keys, F.lit(True).alias(name))
         return join_lookup(rows, known, keys, "left").fillna({name: False})
     unknown = rows.select(*keys).distinct().join(lookup, list(keys), "left_anti")
-    unknown = unknown.withColumn(name, F.lit(False))
-    return join_summary(rows, unknown, keys, "left", nulls_match=True).fillna({name: True})
+    unknown = materialize(unknown.withColumn(name, F.lit(False)))
+    return join_lookup(rows, unknown, keys, "left", nulls_match=True).fillna({name: True})
 
 
 def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``parents`` to their children, of which one parent may have very many.
 
-    Spark cannot split a skewed partition on the null-padded side of an outer join. So the matches
-    come from an inner join, which can be split, and the childless parents from an anti join against
-    the distinct keys.
+    Spark cannot split a skewed partition on the null-padded side of an outer join, so hot parents
+    are salted. ``children`` is read twice: its keys to find those parents, and then for the join.
     """
     if is_small(children):
         return parents.join(children, list(keys), "left")
-    matched = join_lookup(children, parents, keys)
-    # With few parents, matching needs no shuffle and leaves far fewer keys to make distinct.
-    used_keys = (matched if is_small(parents) else children).select(*keys).distinct()
-    childless = parents.join(used_keys, list(keys), "left_anti")
-    return childless.unionByName(matched, allowMissingColumns=True)
+    children = children.where(all_present(*keys)).withColumn("_child", F.lit(True))
+    if is_small(parents):
+        children = children.join(parents, list(keys), "left_semi")
+    children, parents, keys = salt_hot_keys(children, parents, keys, exact=True)
+    # A salted parent has children, so a salt that happened to get none must not give a row.
+    wanted = F.col("_child") | (F.col(SALT) == 0)
+    return parents.join(children, keys, "left").where(wanted).drop("_child", SALT)

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.sizing import shuffle_partitions
+MAX_ITEMS = 10_000
 
 
-def item_pairs(items: DataFrame, name: str) -> DataFrame:
+def item_pairs(items: DataFrame, name: str, max_items: int = MAX_ITEMS) -> DataFrame:
     """One row per pair of items, as structs ``a`` and ``b``, with the lower ``name`` in ``a``.
 
-    The result grows with the square of the items, so this is for a dimension such as departments,
-    after the facts have been aggregated onto it. The table of pairs is cut into tiles, about one
-    per shuffle partition, and each tile is one key of an equi-join. Nothing has to be broadcast.
+    This is a nested-loop join whose result grows with the square of the items. It is for a
+    dimension such as departments, after the facts have been aggregated onto it, and it fails before
+    it pairs anything if there are more than ``max_items``.
     """
-    side = math.isqrt(shuffle_partitions(items))
-    own = F.pmod(F.hash(name), F.lit(side))
-    each = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
-    item = F.struct(*items.columns)
-    across = items.select(item.alias("a"), own.alias("_row"), each.alias("_column"))
-    down = items.select(item.alias("b"), each.alias("_row"), own.alias("_column"))
-    tiles = across.join(down, ["_row", "_column"])
-    return tiles.where(F.col("a")[name] < F.col("b")[name]).select("a", "b")
+    few = items.agg(F.count("*") <= max_items).scalar()
+    checked = F.when(few, True).otherwise(F.raise_error(f"over {max_items} items to pair"))
+    first, second = (items.where(checked).select(F.struct("*").alias(side)) for side in "ab")
+    return first.join(second, F.col("a")[name] < F.col("b")[name])

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.ordering import ascending, descending
 from tallyworks.functions.predicates import is_number
 from tallyworks.operators.joins import rows_with_match
-from tallyworks.operators.sizing import is_small, shuffle_partitions
+from tallyworks.operators.sizing import shuffle_partitions
 from tallyworks.operators.skew import SPREAD, with_spread
 
-# How many of the highest rows ``highest_with_match`` tries before it joins whole tables.
-SHORTLIST_SIZE = 500
-
 
 def sorted_by(df: DataFrame, *columns: str) -> DataFrame:
     """Sort ascending by the columns, nulls last."""
@@ -72,18 +69,7 @@ def rows_at_max(df: DataFrame, value: str) -> DataFrame:
 
 
 def highest_with_match(df: DataFrame, other: DataFrame, keys: Sequence[str], value: str) -> Column:
-    """The highest ``value`` among the rows of ``df`` whose key occurs in ``other``.
-
-    One of the very highest rows nearly always has a match. So when ``other`` is large, a short
-    list of them is tried first, which shuffles neither table. Only if none of those has a match
-    are the tables joined in full.
-    """
-    if not is_small(other):
-        shortlist = top_k(df.where(is_number(value)), [descending(value)], SHORTLIST_SIZE)
-        matched = other.select(*keys).join(F.broadcast(shortlist), list(keys))
-        highest = _highest(matched, value).first()[0]
-        if highest is not None:
-            return F.lit(highest)
+    """The highest ``value`` among the rows of ``df`` whose key occurs in ``other``."""
     return _highest(rows_with_match(df, other, keys), value).scalar()
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyworks.sources.scratch import materialize
+from tallyworks.functions.columns import quoted
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -25,9 +26,14 @@ def is_small(df: DataFrame, parts: int = 1) -> bool:
 
 
 def computed_once(df: DataFrame) -> DataFrame:
-    """Prepare a result that is about to be used twice, or as the lookup side of a join.
+    """Prepare a summary, whose rows are distinct, for several uses in one lazy plan.
 
-    If it comes from large input it is stored now: that input is then read once, and the result
-    has a measured size by which it may qualify for broadcast. Otherwise it stays lazy.
+    Spark prunes the columns for each use, and would then scan and aggregate the input for each. A
+    shuffle on all columns cannot be pruned, so it is the same for all uses and runs once.
     """
-    return df if is_small(df) else materialize(df)
+    # A floating-point sum may differ when a lost task is run again, and must not move its row.
+    keys = (
+        F.isnull(quoted(name)) if kind in ("float", "double") else quoted(name)
+        for name, kind in df.dtypes
+    )
+    return df.repartition(*keys)

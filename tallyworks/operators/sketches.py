@@ -12,6 +12,9 @@ from tallyworks.functions.ordering import descending
 from tallyworks.functions.predicates import all_present, is_number
 from tallyworks.operators.ranking import top_k
 
+# The error of the largest HyperLogLog sketch, which has 2 ** 21 registers.
+LEAST_DISTINCT_ERROR = 0.00072
+
 # A KLL sketch of this size misses a rank by under 0.3% in 99 cases of 100.
 _QUANTILE_SKETCH_SIZE = 1024
 
@@ -25,7 +28,9 @@ def distinct_sketch(*identity: str, error: float) -> Column:
     Nulls are treated as in ``counting.distinct_count``. Small sets are held almost exactly and in
     little space; a full sketch takes about ``1 / error ** 2`` bytes.
     """
-    precision = min(max(math.ceil(2 * math.log2(1.04 / error)), 4), 21)
+    if not error >= LEAST_DISTINCT_ERROR:
+        raise ValueError(f"no sketch has an error below {LEAST_DISTINCT_ERROR}; count exactly")
+    precision = max(math.ceil(2 * math.log2(1.04 / error)), 4)
     if len(identity) == 1:
         return F.hll_sketch_agg(identity[0], precision)
     # The hash skips nulls, so without the flags (1, null) would equal (null, 1).

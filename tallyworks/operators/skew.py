@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.columns import quoted
+from tallyworks.functions.numbers import or_zero
 from tallyworks.operators.sizing import shuffle_partitions
 
 SALT = "_salt"
@@ -20,8 +21,8 @@ SPREAD = "_spread"
 _SLICES_PER_PARTITION = 16
 _MOST_SLICES = 32_768
 
-# Keys are counted, and salted, by hash bucket. With this many buckets for each slice, the side that
-# is repeated per slice grows by about an eighth at most.
+# With at least this many hash buckets for each slice, the side that is repeated per slice grows by
+# about an eighth at most.
 _BUCKETS_PER_SLICE = 8
 
 _HASHABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -45,31 +46,38 @@ def with_spread(df: DataFrame) -> DataFrame:
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, exact: bool = False
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Ready two sides for a shuffle join in which no key of ``rows`` overloads a task.
 
     Returns both sides and the keys to join them on. The rows of a hot key are dealt over as many
-    salts as their number calls for, and its ``lookup`` rows are repeated once per salt. Finding the
-    hot keys adds one pass over the key columns of ``rows`` to the plan, which stays lazy.
+    salts, from 1 up, as their number calls for, and its ``lookup`` rows are repeated once per salt.
+    Other keys have salt 0. Finding the hot keys adds one pass over the key columns of ``rows`` to
+    the plan, which stays lazy.
+
+    Keys are counted by hash bucket, which salts a few others along with a hot one. With ``exact``
+    they are counted one by one, so a salted key is sure to have rows.
     """
     shares = min(shuffle_partitions(rows) * _SLICES_PER_PARTITION, _MOST_SLICES)
-    # Equal numbers of different widths hash differently, so both sides hash a common type.
+    # Equal numbers of different widths hash differently, so both sides use a common type.
     common = rows.select(*keys).union(lookup.select(*keys)).schema
-    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
-    bucket = F.pmod(key_hash, F.lit(shares * _BUCKETS_PER_SLICE))
+    bucket = F.struct(*(F.col(key.name).cast(key.dataType).alias(key.name) for key in common))
+    if not exact:
+        bucket = F.xxhash64(bucket).bitwiseAND(2 ** (shares * _BUCKETS_PER_SLICE).bit_length() - 1)
 
     # Fewer than _MOST_SLICES rows, whatever the size of the data.
     hot_buckets = F.broadcast(_hot_buckets(rows, bucket, shares))
-    slices = F.coalesce("_slices", F.lit(1))
+    slices = F.col("_slices")
+    own_salt = or_zero(F.pmod(SPREAD, slices) + 1)
+    all_salts = F.coalesce(F.sequence(F.lit(1), slices), F.array(F.lit(0)))
 
     def salted(side: DataFrame, salt: Column, columns: Sequence[str]) -> DataFrame:
         with_slices = side.join(hot_buckets, bucket == F.col("_bucket"), "left")
         return with_slices.select(*map(quoted, columns), salt.alias(SALT))
 
     return (
-        salted(with_spread(rows), F.pmod(SPREAD, slices), rows.columns),
-        salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)), lookup.columns),
+        salted(with_spread(rows), own_salt, rows.columns),
+        salted(lookup, F.explode(all_salts), lookup.columns),
         [*keys, SALT],
     )
 

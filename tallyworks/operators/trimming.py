@@ -13,8 +13,7 @@ from tallyworks.functions.numbers import roomy_type
 from tallyworks.functions.ordering import descending
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.ranking import top_k_per_key
-from tallyworks.operators.sizing import computed_once
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import Scratch, materialize
 
 # How many of a group's highest distinct values one pass walks through.
 VALUES_PER_PASS = 1000
@@ -35,24 +34,27 @@ def trimmed_means(df: DataFrame, keys: Sequence[str], value: str, factor: float)
         raise ValueError("a factor below 1 would drop every value")
     ratio = Fraction(str(factor))
     histogram = df.where(F.col(value) > 0).groupBy(*keys, F.col(value).alias("_value"))
-    remaining = computed_once(histogram.agg(F.count("*").alias("_copies"))).withColumns(
-        {"_cuts": F.lit(0).cast("long"), "_original": F.lit(None).cast("long")}
-    )
-
     walk = F.col("_walk")
     settled = []
-    while True:
-        groups = materialize(_walk_highest_values(remaining, keys, ratio))
-        settled.append(groups.where(walk.settled))
-        unsettled = groups.where(~walk.settled)
-        if unsettled.isEmpty():
-            break
-        values = remaining.select(*keys, "_value", "_copies")
-        remaining = materialize(
-            join_lookup(values, unsettled, keys, nulls_match=True)
-            .where(~_too_high(F.col("_value"), walk.cut, ratio))
-            .select(*values.columns, walk.cuts.alias("_cuts"), "_original")
+    with Scratch() as scratch:
+        stored = scratch.store(histogram.agg(F.count("*").alias("_copies")))
+        remaining = stored.withColumns(
+            {"_cuts": F.lit(0).cast("long"), "_original": F.lit(None).cast("long")}
         )
+        while True:
+            groups = materialize(_walk_highest_values(remaining, keys, ratio))
+            settled.append(groups.where(walk.settled))
+            unsettled = groups.where(~walk.settled)
+            if unsettled.isEmpty():
+                break
+            values = remaining.select(*keys, "_value", "_copies")
+            remaining = scratch.store(
+                join_lookup(values, unsettled, keys, nulls_match=True)
+                .where(~_too_high(F.col("_value"), walk.cut, ratio))
+                .select(*values.columns, walk.cuts.alias("_cuts"), "_original")
+            )
+            scratch.release(stored)
+            stored = remaining
 
     return reduce(DataFrame.unionByName, settled).select(
         *keys,

@@ -11,9 +11,8 @@ from tallyworks.functions.numbers import or_zero
 from tallyworks.functions.ordering import ascending, descending
 from tallyworks.functions.predicates import all_present
 from tallyworks.operators.counting import distinct_count
-from tallyworks.operators.joins import join_children, join_summary
+from tallyworks.operators.joins import join_children, join_lookup
 from tallyworks.operators.ranking import sorted_by, top_k_per_key
-from tallyworks.operators.sizing import computed_once
 from tallyworks.operators.skew import SPREAD, with_spread
 from tallyworks.sources.tables import Tables, read_table
 
@@ -60,7 +59,7 @@ def orders_of_named_customers(
 ) -> DataFrame:
     """The orders of customers with one of the given first names, sorted by customer id."""
     orders = _orders_to_list(spark, tables, *_ORDER_LINE)
-    lines = join_summary(orders, _named_customers(spark, tables, names), ["cust_id"])
+    lines = join_lookup(orders, _named_customers(spark, tables, names), ["cust_id"])
     return sorted_by(lines, "cust_id", SPREAD).select("first_name", *_ORDER_LINE)
 
 
@@ -74,7 +73,7 @@ def named_customers_with_any_orders(
     spark: SparkSession, tables: Tables, *, names: Sequence[str] = DEFAULT_NAMES
 ) -> DataFrame:
     """Customers with one of the given first names and their orders, if any; sorted by their id."""
-    customers = computed_once(_named_customers(spark, tables, names))
+    customers = _named_customers(spark, tables, names)
     lines = join_children(customers, _orders_to_list(spark, tables, *_ORDER_LINE), ["cust_id"])
     return sorted_by(lines, "cust_id", SPREAD).select("first_name", *_ORDER_LINE)
 

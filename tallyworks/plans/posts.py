@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.predicates import all_present
 from tallyworks.operators.counting import distinct_count, distinct_rows
-from tallyworks.operators.joins import join_summary, rows_with_match
+from tallyworks.operators.joins import join_lookup, rows_with_match
 from tallyworks.sources.tables import Tables, read_table, read_whole_table
 
 HEART = "heart"
@@ -32,7 +32,7 @@ def posts_with_reaction_joined(
     posts = read_whole_table(spark, tables, "posts", "post_id")
     events = read_table(spark, tables, "app_events", "post_id", "reaction")
     reacted = reacted_post_ids(events, reaction).distinct()
-    return distinct_rows(join_summary(posts, reacted, ["post_id"]).select(posts["*"]))
+    return distinct_rows(join_lookup(posts, reacted, ["post_id"]).select(posts["*"]))
 
 
 POSTS_WITH_REACTION_SQL = """

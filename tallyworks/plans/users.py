@@ -11,9 +11,7 @@ from tallyworks.functions.predicates import all_present
 from tallyworks.operators.counting import distinct_per_period, per_period
 from tallyworks.operators.ranking import sorted_by, top_row_per_key
 from tallyworks.operators.sequences import monthly_retention
-from tallyworks.operators.sizing import computed_once
 from tallyworks.operators.sketches import distinct_estimate
-from tallyworks.session import MANY_SKETCHES, default_settings
 from tallyworks.sources.tables import Tables, read_table
 
 VISIT_COLUMNS = ("client_id", "user_id", "time_id")
@@ -62,7 +60,7 @@ def approx_monthly_unique_users(
 
     ``error`` is the estimate's relative standard error.
     """
-    estimates = per_period(
+    return per_period(
         read_table(spark, tables, "app_events", *VISIT_COLUMNS),
         "time_id",
         MONTH_OF_YEAR,
@@ -70,9 +68,6 @@ def approx_monthly_unique_users(
         distinct_estimate("user_id", error=error).alias("user_estimate"),
         keys=["client_id"],
     )
-    # Large input is summarised now, while the setting holds.
-    with default_settings(spark, MANY_SKETCHES):
-        return computed_once(estimates)
 
 
 def monthly_returning_users(spark: SparkSession, tables: Tables) -> DataFrame:

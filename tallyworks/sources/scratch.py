@@ -65,11 +65,6 @@ class Scratch:
         for table in tables:
             self._folders.pop(table).remove()
 
-    def keep(self, table: DataFrame) -> DataFrame:
-        """Let a stored table last until the Spark application ends, and return it."""
-        del self._folders[table]
-        return table
-
 
 def _stored_in(folder: OwnFolder, df: DataFrame) -> DataFrame:
     with default_settings(df.sparkSession, _DROP_SHUFFLE_FILES):

@@ -58,14 +58,20 @@ def any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("no_broadcast")
 
 
+def _sample_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.groups import with_group_means
 from tallyworks.operators.joins import join_children, join_lookup, rows_with_match, with_match_flag
 from tallyworks.operators.pairs import item_pairs
-from tallyworks.operators.skew import SPREAD, salt_hot_keys, with_spread
+from tallyworks.operators.skew import SALT, SPREAD, salt_hot_keys, with_spread
 from tallyworks.plans import customers
 from tests.support import assert_rows, assert_same_rows, frame, plan_of, rows, settings, table
 
@@ -94,7 +94,12 @@ def test_a_hot_group_is_split_when_it_gets_its_mean(skewed, no_broadcast):
 
 
 @pytest.mark.parametrize(
-    "report", [customers.customers_with_orders, customers.orders_of_named_customers]
+    "report",
+    [
+        customers.customers_with_orders,
+        customers.orders_of_named_customers,
+        customers.named_customers_with_any_orders,
+    ],
 )
 def test_a_hot_customer_is_split_in_a_sorted_listing(spark, skewed, no_broadcast, report):
     blank = table(spark, "online_orders", "order_id")["online_orders"].drop("cust_id").schema
@@ -113,7 +118,8 @@ def test_salting_barely_grows_the_lookup(spark, skewed):
 
 def test_even_keys_are_not_salted(spark):
     keys = spark.range(ROWS).toDF("key")
-    assert salt_hot_keys(keys, keys, ["key"])[2] == ["key"]
+    for side in salt_hot_keys(keys, keys, ["key"])[:2]:
+        assert_rows(side.groupBy(SALT).count(), (0, ROWS))
 
 
 def test_the_spread_tells_copies_apart_however_the_files_are_split(spark, skewed):
@@ -130,3 +136,5 @@ def test_every_two_items_are_paired_once(spark):
     items = frame(spark, "name string", [(name,) for name in [*"abcdefg", None]])
     expected = [(a, b) for a in "abcdefg" for b in "abcdefg" if a < b]
     assert_rows(item_pairs(items, "name").select("a.name", "b.name"), *expected)
+    with pytest.raises(Exception, match="over 7 items to pair"):
+        item_pairs(items, "name", max_items=7).collect()

@@ -56,7 +56,7 @@ def test_sorting_by_position(spark):
 
 
 @pytest.mark.parametrize(("matched", "highest"), [([999, 5], 999), ([5, 7], 7), ([-1], None)])
-def test_the_highest_match_is_found_on_or_off_the_shortlist(spark, any_size, matched, highest):
+def test_the_highest_match_is_found_however_low_it_ranks(spark, any_size, matched, highest):
     df = spark.range(1000).withColumn("value", F.col("id"))
     other = frame(spark, "id bigint", [(key,) for key in matched])
     found = ranking.highest_with_match(df, other, ["id"], "value")

@@ -69,3 +69,14 @@ def test_sketches_hold_when_a_task_has_too_many_groups_to_keep_in_memory(spark):
 def test_quantiles_of_fractions_skip_null_and_nan(spark):
     values = frame(spark, "v double", [(0.5,), (1.5,), (2.5,), (None,), (float("nan"),)])
     assert_rows(sketches.quantile_marks(values, [], "v", {"middle": 0.5}, "n"), (3, 1.5))
+
+
+@pytest.mark.parametrize("error", [0.0007, 0, float("nan")])
+def test_an_error_that_no_sketch_reaches_is_refused(error):
+    with pytest.raises(ValueError, match="count exactly"):
+        sketches.distinct_sketch("id", error=error)
+
+
+def test_the_least_error_is_delivered(spark):
+    estimate = sketches.distinct_estimate("id", error=sketches.LEAST_DISTINCT_ERROR)
+    assert spark.range(10**6).agg(estimate).first()[0] == pytest.approx(10**6, rel=0.003)

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from tallyworks.plans.catalog import REPORTS
-from tests.support import count_of, plan_of, settings
+from tallyworks.sources.tables import open_table
+from tests.support import count_of, final_plan_of, plan_of, settings
 
 
 @pytest.mark.parametrize(
@@ -45,18 +46,53 @@ def test_reactions_filter_posts_by_a_semi_join(spark, sample_tables):
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "table"),
     [
-        "salary_vs_department_mean",
-        "above_department_mean",
-        "top_earner_titles",
-        "overall_top_earner_titles",
-        "department_top_earner_titles",
-        "expected_salary_model",
+        ("salary_vs_department_mean", "workers"),
+        ("above_department_mean", "workers"),
+        ("stays_vs_room_means", "hotel_stays"),
     ],
 )
-def test_a_large_table_is_not_shuffled_to_meet_a_small_summary(spark, larger_tables, name):
+def test_a_large_table_is_not_shuffled_to_meet_its_means(
+    spark, larger_tables, no_broadcast, name, table
+):
+    report = REPORTS[name](spark, larger_tables)
+    report.collect()
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(report))
+    assert max(map(float, shuffled)) < open_table(spark, larger_tables, table).count() / 10
+
+
+@pytest.mark.parametrize(
+    "name", ["top_earner_titles", "overall_top_earner_titles", "department_top_earner_titles"]
+)
+def test_a_summary_that_proves_small_is_broadcast(spark, larger_tables, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = final_plan_of(REPORTS[name](spark, larger_tables))
+    assert re.search(r"\w+Join", plan)[0] == "BroadcastHashJoin"
+
+
+def test_a_large_table_is_not_shuffled_to_meet_a_small_model(spark, larger_tables):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        plan = plan_of(REPORTS[name](spark, larger_tables))
+        plan = plan_of(REPORTS["expected_salary_model"](spark, larger_tables))
     assert count_of("Exchange", plan) == 0
     assert count_of("BroadcastHashJoin", plan) > 0
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "scans"),
+    [
+        ("customers_with_orders", "cust_id", 2),
+        ("named_customers_with_any_orders", "cust_id", 2),
+        ("orders_of_named_customers", "cust_id", 2),
+        ("client_device_mix", "client_id", 1),
+        ("hotel_scores_vs_city_mean", "city", 1),
+        ("top_track_per_artist", "artist", 1),
+        ("spelling_variant_audit", "client_id", 1),
+    ],
+)
+def test_how_often_the_largest_table_is_scanned(
+    spark, sample_tables, no_broadcast, name, column, scans
+):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(REPORTS[name](spark, sample_tables))
+    assert len(re.findall(rf"ReadSchema: .*\b{column}:", plan)) == scans

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources.scratch import CHECKPOINT_SETTING
 
 
 def arrow_table(name: str, columns: str, values: Iterable[Sequence]) -> pa.Table:
@@ -55,6 +57,12 @@ def files_in(folder: Path) -> set[tuple[Path, int]]:
     return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The entries of the folder for intermediate tables."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return set(Folder(spark, shared).names())
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """The rows of a DataFrame, in the order delivered."""
     return [tuple(row) for row in df.collect()]
@@ -128,6 +136,12 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def final_plan_of(df: DataFrame) -> str:
+    """Run a DataFrame, and return the plan that adaptive execution settled on, as a tree."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def count_of(operator: str, plan: str) -> int:
     """How often an operator occurs in a plan."""
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
