@@ -4,112 +4,160 @@ A system is a DataFrame of ``_term``, ``_other`` and ``_value``: the entries of
 semi-definite matrix, which may be singular. Each further column is a right-hand side, read from the
 rows on the diagonal. The solution has a row per ``_term`` and a column for each right-hand side.
 
-Both solvers precondition by the diagonal, and succeed once the squared residuals, each divided by
-its diagonal entry, add up to at most the side's tolerance.
+There is one loop, which solves all sides together and preconditions by the diagonal. It succeeds if
+the squared residuals, each divided by its diagonal entry, add up to at most the side's tolerance.
+The size of a system decides only where its vectors are held.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_lookup
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import Scratch, materialize
 
-# A system with more entries than this is solved in Spark rather than collected.
+# A system with more entries than this stays in Spark rather than being collected.
 MAX_COLLECTED_ENTRIES = 1_000_000
 
 
 def solve(system: DataFrame, tolerances: Mapping[str, float], most_entries: int) -> DataFrame:
     """Solve for the sides named in ``tolerances``. The system has at most ``most_entries`` rows."""
-    if most_entries > MAX_COLLECTED_ENTRIES:
-        system = materialize(system)
-        if system.count() > MAX_COLLECTED_ENTRIES:
-            solved = (_solve_in_spark(system, side, limit) for side, limit in tolerances.items())
-            return materialize(reduce(lambda left, right: left.join(right, "_term"), solved))
-    return _solve_in_memory(system, tolerances)
-
-
-def _solve_in_memory(system: DataFrame, tolerances: Mapping[str, float]) -> DataFrame:
-    entries = system.toArrow()
-    sides = entries.filter(pc.equal(entries["_term"], entries["_other"]))
-    terms = sides["_term"].combine_chunks()
-    row, column = (pc.index_in(entries[end], terms).to_numpy() for end in ("_term", "_other"))
-    value = entries["_value"].to_numpy()
-    solved = {
-        side: _conjugate_gradients(row, column, value, sides[side].to_numpy(), tolerance)
-        for side, tolerance in tolerances.items()
-    }
-    return system.sparkSession.createDataFrame(pa.table({"_term": terms, **solved}))
-
-
-def _conjugate_gradients(
-    row: np.ndarray, column: np.ndarray, value: np.ndarray, side: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Steps cost little here, so they go on past the tolerance until they stop paying."""
-    size = len(side)
-    diagonal = np.bincount(row, value * (row == column), size)
-    solution, residual = np.zeros(size), side
-    direction = residual / diagonal
-    error = residual @ direction
-    best, best_error = solution, error
-    for _ in range(_step_limit(size)):
-        image = np.bincount(row, value * direction[column], size)
-        curvature = direction @ image
-        drifting = best_error <= tolerance and error > 100 * best_error
-        if error <= tolerance * 1e-8 or drifting or curvature <= 0:
+    with Scratch() as scratch:
+        if most_entries > MAX_COLLECTED_ENTRIES:
+            system = scratch.store(system)
+            most_entries = system.count()
+        if most_entries > MAX_COLLECTED_ENTRIES:
+            vectors = _InSpark(system, list(tolerances), scratch)
+        else:
+            vectors = _InMemory(system, list(tolerances))
+        _conjugate_gradients(vectors, np.array(list(tolerances.values())))
+        return vectors.best_solution()
+
+
+def _conjugate_gradients(vectors: _InMemory | _InSpark, tolerances: np.ndarray) -> None:
+    """Step on past the tolerances, until further steps stop paying for every side."""
+    errors = least_errors = vectors.errors()
+    active = np.ones(len(tolerances), bool)
+
+    def ratios(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+        return np.divide(above, below, out=np.zeros(len(active)), where=active)
+
+    # Exact arithmetic needs at most one step per unknown; floating point needs some more.
+    for _ in range(10 * vectors.size + 100):
+        drifting = (least_errors <= tolerances) & (errors > 100 * least_errors)
+        active &= (errors > tolerances * 1e-8) & ~drifting
+        if not active.any():
             break
-        solution = solution + error / curvature * direction
-        residual = residual - error / curvature * image
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-        if error < best_error:
-            best, best_error = solution, error
-    if not best_error <= tolerance:
+        curvatures = vectors.curvatures()
+        active &= curvatures > 0
+        vectors.advance(ratios(errors, curvatures))
+        previous, errors = errors, vectors.errors()
+        vectors.turn(ratios(errors, previous), improved=errors < least_errors)
+        least_errors = np.fmin(least_errors, errors)
+    if not (least_errors <= tolerances).all():
         raise ArithmeticError("the least-squares fit did not converge")
-    return best
-
-
-def _solve_in_spark(system: DataFrame, side: str, tolerance: float) -> DataFrame:
-    """The same steps on DataFrames. Each stores its vectors and collects only two numbers."""
-    matrix = system.select("_term", "_other", "_value")
-    residual, direction = F.col("residual"), F.col("direction")
-    scaled_residual = residual / F.col("diagonal")
-
-    vectors = materialize(
-        system.where(F.col("_term") == F.col("_other"))
-        .select("_term", F.col("_value").alias("diagonal"), F.col(side).alias("residual"))
-        .withColumns({"solution": F.lit(0.0), "direction": scaled_residual})
-    )
-    size, error = vectors.agg(F.count("*"), F.sum(residual * scaled_residual)).first()
-    for _ in range(_step_limit(size)):
-        if error <= tolerance:
-            return vectors.select("_term", F.col("solution").alias(side))
-        directions = vectors.select(F.col("_term").alias("_other"), "direction")
-        image = (
-            join_lookup(matrix, directions, ["_other"])
-            .groupBy("_term")
-            .agg(F.sum(F.col("_value") * direction).alias("image"))
+
+
+class _InMemory:
+    """The vectors of a collected system, as arrays with a row per term and a column per side."""
+
+    def __init__(self, system: DataFrame, sides: Sequence[str]) -> None:
+        self._spark, self._sides = system.sparkSession, sides
+        entries = system.toArrow()
+        on_diagonal = entries.filter(pc.equal(entries["_term"], entries["_other"]))
+        self._terms = on_diagonal["_term"].combine_chunks()
+        self._row = pc.index_in(entries["_term"], self._terms).to_numpy()
+        self._column = pc.index_in(entries["_other"], self._terms).to_numpy()
+        self._values = entries["_value"].to_numpy()
+
+        self.size = len(self._terms)
+        self._diagonal = on_diagonal["_value"].to_numpy()[:, np.newaxis]
+        self._residual = np.column_stack([on_diagonal[side].to_numpy() for side in sides])
+        self._solution = self._best = self._image = np.zeros_like(self._residual)
+        self._direction = self._residual / self._diagonal
+
+    def errors(self) -> np.ndarray:
+        return (self._residual**2 / self._diagonal).sum(axis=0)
+
+    def curvatures(self) -> np.ndarray:
+        products = self._values * self._direction[self._column].T
+        self._image = np.column_stack([np.bincount(self._row, side) for side in products])
+        return (self._direction * self._image).sum(axis=0)
+
+    def advance(self, steps: np.ndarray) -> None:
+        self._solution = self._solution + steps * self._direction
+        self._residual = self._residual - steps * self._image
+
+    def turn(self, shares: np.ndarray, improved: np.ndarray) -> None:
+        self._direction = self._residual / self._diagonal + shares * self._direction
+        self._best = np.where(improved, self._solution, self._best)
+
+    def best_solution(self) -> DataFrame:
+        solved = dict(zip(self._sides, self._best.T.copy()))
+        return self._spark.createDataFrame(pa.table({"_term": self._terms, **solved}))
+
+
+class _InSpark:
+    """The same vectors as a table with a row per term, each an array with an entry per side.
+
+    A step stores the table once, releases the one before, and collects two numbers per side.
+    """
+
+    def __init__(self, system: DataFrame, sides: Sequence[str], scratch: Scratch) -> None:
+        self._matrix = system.select("_term", "_other", "_value")
+        self._sides, self._scratch = sides, scratch
+        zeros = F.lit([0.0] * len(sides))
+        self._stored = self._vectors = scratch.store(
+            system.where(F.col("_term") == F.col("_other"))
+            .select("_term", F.col("_value").alias("diagonal"), F.array(*sides).alias("residual"))
+            .withColumns({"solution": zeros, "best": zeros, "direction": _scaled_residual()})
         )
-        vectors = materialize(vectors.join(image, "_term"))
-        step = error / vectors.agg(F.sum(direction * F.col("image"))).first()[0]
-        vectors = vectors.withColumns(
-            {
-                "solution": F.col("solution") + step * direction,
-                "residual": residual - step * F.col("image"),
-            }
-        ).drop("image")
-        previous, error = error, vectors.agg(F.sum(residual * scaled_residual)).first()[0]
-        vectors = vectors.withColumn("direction", scaled_residual + error / previous * direction)
-    raise ArithmeticError("the least-squares fit did not converge")
-
-
-def _step_limit(unknowns: int) -> int:
-    """Exact arithmetic needs at most one step per unknown; floating point needs some more."""
-    return 10 * unknowns + 100
+        self.size = self._stored.count()
+
+    def errors(self) -> np.ndarray:
+        return self._dot(F.col("residual"), _scaled_residual())
+
+    def curvatures(self) -> np.ndarray:
+        directions = self._vectors.select(F.col("_term").alias("_other"), "direction")
+        sums = (F.sum(F.col("_value") * entry) for entry in self._entries(F.col("direction")))
+        products = join_lookup(self._matrix, directions, ["_other"])
+        image = products.groupBy("_term").agg(F.array(*sums).alias("image"))
+        self._vectors = self._scratch.store(self._vectors.drop("image").join(image, "_term"))
+        self._scratch.release(self._stored)
+        self._stored = self._vectors
+        return self._dot(F.col("direction"), F.col("image"))
+
+    def advance(self, steps: np.ndarray) -> None:
+        solution = self._plus(F.col("solution"), steps, F.col("direction"))
+        residual = self._plus(F.col("residual"), -steps, F.col("image"))
+        self._vectors = self._vectors.withColumns({"solution": solution, "residual": residual})
+
+    def turn(self, shares: np.ndarray, improved: np.ndarray) -> None:
+        direction = self._plus(_scaled_residual(), shares, F.col("direction"))
+        best = (F.col("solution" if better else "best")[at] for at, better in enumerate(improved))
+        self._vectors = self._vectors.withColumns({"direction": direction, "best": F.array(*best)})
+
+    def best_solution(self) -> DataFrame:
+        solved = self._vectors.select("_term", *self._entries(F.col("best")))
+        return materialize(solved.toDF("_term", *self._sides))
+
+    def _entries(self, vector: Column) -> list[Column]:
+        return [vector[at] for at in range(len(self._sides))]
+
+    def _dot(self, first: Column, second: Column) -> np.ndarray:
+        pairs = zip(self._entries(first), self._entries(second))
+        return np.array(self._vectors.agg(*(F.sum(a * b) for a, b in pairs)).first())
+
+    def _plus(self, first: Column, factors: np.ndarray, second: Column) -> Column:
+        parts = zip(self._entries(first), factors.tolist(), self._entries(second))
+        return F.array(*(a + factor * b for a, factor, b in parts))
+
+
+def _scaled_residual() -> Column:
+    return F.transform("residual", lambda entry: entry / F.col("diagonal"))

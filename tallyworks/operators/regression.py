@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import or_zero
-from tallyworks.functions.predicates import is_finite
+from tallyworks.functions.predicates import all_present, is_finite
 from tallyworks.operators.equations import solve
 from tallyworks.operators.joins import join_lookup
-from tallyworks.operators.sizing import computed_once
+from tallyworks.sources.scratch import Scratch
 
 # Differences below this fraction of a variable's magnitude are taken for floating-point noise.
 _PRECISION = 1e-11
@@ -65,7 +65,56 @@ def fit_additive(
     if not factors:
         raise ValueError("at least one factor is needed")
     variables = [*numbers, target]
-    cells = computed_once(_cells(df, factors, variables))
+    for variable in variables:
+        df = df.where(is_finite(variable))
+    with Scratch() as scratch:
+        return _fit_cells(scratch.store(_cells(df, factors, variables)), target, factors, numbers)
+
+
+def with_predictions(
+    df: DataFrame, target: str, factors: Sequence[str], numbers: Sequence[str], name: str
+) -> DataFrame:
+    """Append ``name``: each row's ``target`` as predicted from those of the inputs that it has.
+
+    Every combination of known inputs that occurs gets a model of its own, fitted on all the rows
+    that have a target and at least those inputs. So no row with a target goes unused. If there is
+    no such row, the largest part of the combination that can be learnt stands in. The rows are read
+    once for all the fits, which run when this is called.
+    """
+    variables = [*numbers, target]
+    has = {a: all_present(a) for a in factors} | {a: is_finite(a) for a in variables}
+    known = F.array_compact(F.array(*(F.when(present, F.lit(a)) for a, present in has.items())))
+    df = df.withColumn("_known", known)
+
+    def knows(names: Sequence[str]) -> Column:
+        return F.size(F.array_except(F.lit(list(names)), "_known")) == 0
+
+    with Scratch() as scratch:
+        cells = scratch.store(_cells(df, [*factors, "_known"], variables))
+        patterns = sorted(row[0] for row in cells.select("_known").distinct().collect())
+        predictions = {}
+        for inputs in _learnable_inputs(patterns, target):
+            own = ([a for a in kind if a in inputs] for kind in (factors, numbers))
+            column = f"_prediction_{len(predictions)}"
+            df = _fit_cells(cells.where(knows([*inputs, target])), target, *own).predict(df, column)
+            predictions[column] = F.when(knows(inputs), F.col(column))
+    best = F.coalesce(*predictions.values(), F.lit(None).cast("double"))
+    return df.withColumn(name, best).drop("_known", *predictions)
+
+
+def _learnable_inputs(patterns: Sequence[Sequence[str]], target: str) -> list[tuple[str, ...]]:
+    """The most inputs that each pattern shares with one that has the target; the largest first."""
+    teaching = [[a for a in pattern if a != target] for pattern in patterns if target in pattern]
+    shared = ([tuple(a for a in own if a in pattern) for own in teaching] for pattern in patterns)
+    chosen = {max(options, key=len) for options in shared if options}
+    return sorted(chosen, key=lambda inputs: (-len(inputs), inputs))
+
+
+def _fit_cells(
+    cells: DataFrame, target: str, factors: Sequence[str], numbers: Sequence[str]
+) -> AdditiveModel:
+    """Fit on cells that are divided at least by the factors, and may be divided further."""
+    variables = [*numbers, target]
     cell_count, centres, squares = cells.agg(
         F.count("*"),
         F.struct(*((_over_rows(F.col(a)) / F.sum("_size")).alias(a) for a in variables)),
@@ -76,6 +125,9 @@ def fit_additive(
 
     noise = {a: _PRECISION**2 * squares[a] for a in variables}
     cells = cells.withColumns({a: F.col(a) - centres[a] for a in variables})
+    if not factors:
+        slopes = _slopes(cells, numbers, target, noise)
+        return AdditiveModel(centres[target], (), None, slopes, centres.asDict())
     system = _normal_equations(cells, factors, variables)
     explained = solve(system, noise, most_entries=cell_count * len(factors) ** 2)
 
@@ -88,8 +140,6 @@ def fit_additive(
 
 def _cells(df: DataFrame, factors: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """Per cell: its size, each variable's mean under the variable's name, and the covariances."""
-    for variable in variables:
-        df = df.where(is_finite(variable))
     return df.groupBy(*factors).agg(
         F.count("*").cast("double").alias("_size"),
         *(F.avg(F.col(a).cast("double")).alias(a) for a in variables),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.predicates import all_present
 from tallyworks.operators.ranking import largest_first
-from tallyworks.operators.regression import fit_additive
+from tallyworks.operators.regression import with_predictions
 from tallyworks.plans.top_earners import read_titles
 from tallyworks.sources.tables import Tables, read_table
 
@@ -83,15 +83,11 @@ def popularity_prediction(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every response, scored or not, with the score predicted from the respondent's profile.
 
     The model is the least-squares fit of an amount per familiarity and a slope each for age and
-    experience, learnt from the complete responses. A missing or new input counts as average. If no
-    response is complete, the prediction is the mean score.
+    experience. A response that lacks an input is predicted by a fit on the others, learnt from all
+    the scored responses that have those. A new familiarity counts as average.
     """
     numbers = ["age", "years_experience"]
     columns = ("employee_id", *numbers, "familiarity", "popularity")
     responses = read_table(spark, tables, "survey_responses", *columns)
-    complete = responses.where(all_present("familiarity"))
-    model = fit_additive(complete, "popularity", ["familiarity"], numbers)
-    if model.baseline is None:
-        mean_score = responses.agg(F.avg("popularity").cast("double")).scalar()
-        return responses.withColumn("predicted_popularity", mean_score)
-    return model.predict(responses, "predicted_popularity")
+    name = "predicted_popularity"
+    return with_predictions(responses, "popularity", ["familiarity"], numbers, name)

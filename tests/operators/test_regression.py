@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyworks.operators import equations, regression
-from tests.support import assert_rows, frame, least_squares, rows
+from tests.support import assert_rows, frame, least_squares, rows, scratch_tables
 
 COLUMNS = "id int, a string, b string, x double, y double"
 
@@ -58,10 +58,13 @@ def test_fit(spark, name):
     check(spark, SAMPLES[name])
 
 
-def test_equations_too_large_to_collect_are_solved_in_spark(spark, monkeypatch):
+@pytest.mark.parametrize("name", ["null and empty categories", "inputs that repeat each other"])
+def test_equations_too_large_to_collect_are_solved_in_spark(spark, monkeypatch, name):
     monkeypatch.setattr(equations, "MAX_COLLECTED_ENTRIES", 0)
-    monkeypatch.setattr(equations, "_solve_in_memory", None)
-    check(spark, SAMPLES["null and empty categories"])
+    monkeypatch.setattr(equations, "_InMemory", None)
+    before = scratch_tables(spark)
+    check(spark, SAMPLES[name])
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def test_without_numbers_one_factor_gives_the_group_means(spark):

@@ -107,8 +107,28 @@ def test_predicted_scores_hold_on_responses_that_were_not_learnt_from(spark, lar
     assert error < 0.6 * variance
 
 
-@pytest.mark.parametrize(("scores", "prediction"), [([10, 30], 20.0), ([None, None], None)])
-def test_without_a_complete_response_the_mean_score_is_predicted(spark, scores, prediction):
+@pytest.mark.parametrize(
+    ("scores", "predictions"),
+    [([10, 30], [10.0, 20.0]), ([None, 30], [30.0, 30.0]), ([None, None], [None, None])],
+)
+def test_a_response_is_predicted_from_the_inputs_that_can_be_learnt(spark, scores, predictions):
     tables = table(spark, "survey_responses", "age popularity", *zip([20, None], scores))
+    predicted = popularity.popularity_prediction(spark, tables)
+    assert_rows(predicted.select("age", "predicted_popularity"), *zip([20, None], predictions))
+
+
+def test_without_familiarity_predictions_still_follow_age_and_experience(spark):
+    known = [(age, years, 2 * age - years) for age in (20, 30, 50) for years in (1, 7)]
+    unscored = (40, 2, None)
+    tables = table(spark, "survey_responses", "age years_experience popularity", *known, unscored)
     predicted = popularity.popularity_prediction(spark, tables).select("predicted_popularity")
-    assert_rows(predicted, (prediction,), (prediction,))
+    assert_rows(predicted, *[(float(row[2]),) for row in known], (78.0,))
+
+
+def test_responses_that_lack_an_input_are_learnt_from(spark, folder):
+    result = rows(popularity.popularity_prediction(spark, folder))
+    teaching = [row for row in result if None not in row[2:]]
+    _, ages, years, familiarity, scores, predicted = map(np.array, zip(*teaching))
+    ageless, fitted = np.equal(ages, None), least_squares(scores, [familiarity], [years])
+    assert ageless.any()
+    np.testing.assert_allclose(predicted[ageless], fitted[ageless])
