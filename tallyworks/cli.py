@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -91,7 +92,7 @@ def _run(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     job = _named(JOBS, options.name)
     parameters, tables = _parameters(job, options.set), _tables(options)
-    pace = Pace(options.files_per_batch, options.poll_every)
+    pace = Pace(options.files_per_batch, options.poll_every, options.versions_kept)
     if "pace" in inspect.signature(job).parameters:
         parameters["pace"] = pace
     elif pace != CATCH_UP:
@@ -191,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[single, inputs, stored], help="run a job or stream")
     job.add_argument("--files-per-batch", type=_positive, help="cut a backlog into batches")
     job.add_argument("--poll-every", metavar="INTERVAL", help='keep running, e.g. "1 minute"')
-    job.set_defaults(command=_job)
+    job.add_argument("--versions-kept", type=_positive, help="batches that a reader may take")
+    job.set_defaults(command=_job, **asdict(CATCH_UP))
 
     read = commands.add_parser("read", parents=[printed], help="print a table that a job keeps")
     read.add_argument("folder")

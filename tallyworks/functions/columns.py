@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Tables that change by key are stored in buckets of keys, so that a change touches only its own.
+BUCKET = "bucket"
+BUCKETS = 16
+
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -16,3 +20,8 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A stored column's name in a form that Spark takes literally, even if it holds dots."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def bucket_of(key: ColumnOrName, buckets: int) -> Column:
+    """The column ``BUCKET``: which of so many folders a key is stored in."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string").alias(BUCKET)

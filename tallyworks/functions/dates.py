@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,8 +11,19 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
 
-# Exactly YYYY-MM-DD in ASCII digits. The calendar has no year 0000.
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# What each field of a date format stands for, in ASCII digits. The calendar has no year 0000.
+_FORMAT_FIELDS = {
+    "YYYY": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "DD": "(?<day>[0-9]{2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "MI": "[0-5][0-9]",
+    "SS": "[0-5][0-9]",
+    "M": "(?<month>[0-9]{1,2})",
+    "D": "(?<day>[0-9]{1,2})",
+}
+
+ISO_DATE = "YYYY-MM-DD"
 
 
 def date_part(part: str, time: ColumnOrName) -> Column:
@@ -33,13 +45,19 @@ def month_label(time: ColumnOrName) -> Column:
     return F.date_format(month_start(time), "yyyy-MM")
 
 
-def parse_iso_date(text: ColumnOrName) -> Column:
-    """The date that ``text`` spells exactly like ``2022-03-04``; null for anything else.
+def parse_date(text: ColumnOrName, date_format: str = ISO_DATE) -> Column:
+    """The real day that the whole ``text`` spells in the format; null for anything else.
 
-    A bare cast would also take ``2022-3-4``, surrounding white space or a time of day.
+    A format has ``YYYY``, ``MM`` and ``DD``, with a digit for each letter, or ``M`` and ``D`` for
+    one or two digits. It may have ``HH``, ``MI`` and ``SS``. Other characters stand for themselves.
     """
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    pieces = re.findall("|".join([*_FORMAT_FIELDS, "."]), date_format, re.DOTALL)
+    pattern = "".join(_FORMAT_FIELDS.get(piece) or re.escape(piece) for piece in pieces)
+    if any(pattern.count(f"(?<{part}>") != 1 for part in ("year", "month", "day")):
+        raise ValueError(f"the date format {date_format!r} needs one year, one month and one day")
+    text, whole = as_column(text), rf"\A{pattern}\z"
+    in_order = F.regexp_replace(text, whole, "${year}-${month}-${day}")
+    return F.when(text.rlike(whole), in_order.try_cast("date"))
 
 
 @dataclass(frozen=True)

@@ -1,22 +1,115 @@
-"""Find the batches of an append-only table that a stored result does not reflect yet."""
+"""Find the input that a stored result does not reflect yet.
+
+A job keeps a receipt for everything that it has taken in, in the same version as the result. Input
+that is a path is known by its files, which may be added and archived at will but not rewritten.
+Input that is a DataFrame has no identity of its own; the caller names it with a ``delivery_id``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources.tables import Tables, locate, read_whole_table
+from tallyworks.sources.versions import VersionedTable
+
+log = logging.getLogger(__name__)
+
+BATCH = "batch"
+
+# By file or delivery id: a file's size and time as its ``stamp``, and a digest of the ``rows``.
+Receipts = dict[str, dict[str, str | None]]
+
+
+class DeliveryError(ValueError):
+    """It cannot be told which rows of the input are new."""
 
-def pending_deliveries(
-    df: DataFrame, arrival: str, unit: str, taken_in: Mapping[str, int]
-) -> dict[str, int]:
-    """The periods of arrival that hold more rows than were ``taken_in``, oldest first.
 
-    Both mappings go from the first day of a period, written like ``2022-04-01``, to its number of
-    rows. A period that was still open at the last run is thus pending again once it has grown.
-    ``unit`` is ``year``, ``quarter`` or ``month``, so the calendar bounds what is collected.
+class Delivery(NamedTuple):
+    """New rows, and the receipts to store along with whatever is made of them."""
+
+    rows: DataFrame
+    receipts: Receipts
+
+
+def new_delivery(
+    spark: SparkSession,
+    tables: Tables,
+    name: str,
+    columns: Sequence[str],
+    taken_in: Receipts,
+    *,
+    delivery_id: str = "",
+    exactly_once: bool = False,
+) -> Delivery | None:
+    """The given columns of what is new in a table, or None if nothing is.
+
+    By default, whatever is not known to be old is new, which suits a merge that repeats cannot
+    harm. A job that counts rows asks for ``exactly_once``. Then a copy of earlier input is passed
+    over too, and it is an error if input has no name, or other rows than it had under its name.
     """
-    sizes = df.groupBy(F.trunc(arrival, unit).alias("start")).count()
-    arrived = sorted(sizes.select(F.col("start").cast("string"), "count").collect())
-    return {start: rows for start, rows in arrived if rows > taken_in.get(start, 0)}
+    source, table = locate(tables, name), read_whole_table(spark, tables, name, *columns)
+    if delivery_id:
+        origin, stamps = F.lit(delivery_id), {delivery_id: None}
+    elif not isinstance(source, DataFrame):
+        origin, stamps = table.metadataColumn("_metadata")["file_path"], _file_stamps(spark, source)
+    elif exactly_once:
+        raise DeliveryError(f"{name} is a DataFrame, so a replay can only be told by a delivery_id")
+    else:
+        return Delivery(table.select(*columns), {})
+
+    def rows_from(origins: Mapping[str, object]) -> DataFrame:
+        return table if len(origins) == len(stamps) else table.where(origin.isin(list(origins)))
+
+    receipts = {
+        key: {"stamp": stamp}
+        for key, stamp in stamps.items()
+        if stamp is None or stamp != taken_in.get(key, {}).get("stamp")
+    }
+    if receipts and exactly_once:
+        declared = [column for column in SCHEMAS[name].names if column in table.columns]
+        digests = _row_digests(rows_from(receipts), origin, declared)
+        receipts = {key: receipt | {"rows": digests.get(key)} for key, receipt in receipts.items()}
+        receipts = _without_replays(receipts, taken_in)
+    return Delivery(rows_from(receipts).select(*columns), receipts) if receipts else None
+
+
+def batch_label(delivery: int, period_start: str) -> Column:
+    """A name for one period of one delivery. Names sort in the order in which to apply them."""
+    return F.concat_ws("_", F.lit(f"{delivery:06d}"), F.col(period_start).cast("string"))
+
+
+def pending_batches(delivered: VersionedTable, result: VersionedTable) -> list[str]:
+    """The ``BATCH`` partitions of one table that come after the last which another records."""
+    batches = {partition[BATCH] for partition in delivered.partitions()}
+    return sorted(batch for batch in batches if batch > result.progress.get(BATCH, ""))
+
+
+def _file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """A row per file, as Spark itself holds to plan a scan. No file is read."""
+    files = spark.read.format("binaryFile").load(path)
+    stamp = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
+    return dict(files.select("_metadata.file_path", stamp).collect())
+
+
+def _row_digests(rows: DataFrame, origin: Column, columns: Sequence[str]) -> dict[str, str]:
+    """For each origin that has rows, a digest of them that does not depend on their order."""
+    row = F.xxhash64(*columns, *map(F.isnull, columns))
+    # Two equal rows cancel out in the XOR, but not in the sum.
+    digest = F.concat_ws(":", F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 40)))
+    return dict(rows.groupBy(origin.alias("origin")).agg(digest).collect())
+
+
+def _without_replays(receipts: Receipts, taken_in: Receipts) -> Receipts:
+    earlier = {receipt["rows"]: key for key, receipt in taken_in.items()}
+    for key, receipt in receipts.items():
+        if key in taken_in and receipt["rows"] != taken_in[key]["rows"]:
+            raise DeliveryError(f"{key} was taken in with other rows; deliver new ones apart")
+        if receipt["rows"] in earlier:
+            log.info("passing over %s, which repeats %s", key, earlier[receipt["rows"]])
+    return {key: receipt for key, receipt in receipts.items() if receipt["rows"] not in earlier}

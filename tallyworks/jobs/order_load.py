@@ -6,47 +6,35 @@ and order month, the quarantine also by outcome.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyworks.functions.dates import month_label
 from tallyworks.functions.numbers import or_zero
 from tallyworks.functions.predicates import all_present
+from tallyworks.jobs.loads import ACCEPTED, load_with_quarantine
 from tallyworks.operators.joins import with_match_flag
 from tallyworks.plans.customers import read_customers
-from tallyworks.sources.folders import Folder, publishing
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import Tables, read_stream
-from tallyworks.streaming.runner import CATCH_UP, Pace, run_stream, stream_folder
-
-log = logging.getLogger(__name__)
-
-ACCEPTED = "accepted"
+from tallyworks.streaming.runner import CATCH_UP, Pace, stream_folder
 
 
 def load_orders_validated(
     spark: SparkSession, tables: Tables, *, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load the order files that are new, and return what is stored per month and outcome.
-
-    The orders are read as a stream so that its checkpoint remembers the files already loaded: a
-    rerun adds no row twice, while rows that repeat in the input are all kept.
-    """
+    """Load the order files that are new, and return what is stored per month and outcome."""
     columns = SCHEMAS["online_orders"].names
     orders = read_stream(spark, tables, "online_orders", columns, pace.files_per_batch)
     customers = read_customers(spark, tables)
     folder = stream_folder(spark, work_dir, "load_orders_validated")
 
-    def store(batch: DataFrame, number: int) -> None:
+    def check(batch: DataFrame) -> DataFrame:
         # A query that keeps running must see the customers who signed up since it started.
         known = read_customers(spark, tables) if pace.poll_every else customers
-        _store_load(batch, known, folder, f"load={number}")
+        return with_outcome(batch, known).withColumn("year_month", month_label("order_date"))
 
-    run_stream(orders, "append", store, folder, pace)
-    stored = _stored_orders(folder, orders.schema)
+    stored = load_with_quarantine(orders, check, "year_month string", folder, pace, ["year_month"])
     return stored.groupBy("year_month", "outcome").agg(
         F.count("*").alias("row_count"), or_zero(F.sum("total_order_cost")).alias("total_cost")
     )
@@ -64,34 +52,6 @@ def with_outcome(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return checked.withColumn("outcome", outcome).drop("known")
 
 
-def _store_load(orders: DataFrame, customers: DataFrame, folder: Folder, load: str) -> None:
-    """Write one load in a single pass, then move its parts into the two tables.
-
-    Each step is skipped if it is done, so a load that was stopped is completed, not repeated.
-    """
-    if (folder / "quarantine" / load).exists():
-        return
-    pending = folder / "_pending" / load
-    if not pending.exists():
-        log.info("writing orders of %s", load)
-        sorted_out = with_outcome(orders, customers)
-        sorted_out = sorted_out.withColumn("year_month", month_label("order_date"))
-        with publishing(folder / "_pending", load) as staging:
-            staging.write_rows(sorted_out, partition_by=["outcome", "year_month"])
-    accepted = pending / f"outcome={ACCEPTED}"
-    if accepted.exists():
-        accepted.move_to(folder / "accepted" / load)
-    pending.move_to(folder / "quarantine" / load)
-
-
-def _stored_orders(folder: Folder, order_schema: StructType) -> DataFrame:
-    """Both tables together, with ``year_month`` and ``outcome``."""
-    schema = StructType([*order_schema]).add("year_month", "string").add("outcome", "string")
-    tables = (folder / "accepted", folder / "quarantine")
-    accepted, quarantined = (table.read_rows(schema, table.names()) for table in tables)
-    return accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(quarantined)
-
-
 ORDER_OUTCOMES_SQL = """
 SELECT strftime(order_date, '%Y-%m') AS year_month,
        CASE WHEN order_date IS NULL THEN 'no_date'

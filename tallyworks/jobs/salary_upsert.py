@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.jobs.deliveries import pending_deliveries
+from tallyworks.functions.columns import BUCKETS
+from tallyworks.jobs.deliveries import BATCH, batch_label, new_delivery, pending_batches
+from tallyworks.jobs.keyed_tables import KeyedTable
 from tallyworks.plans.salary_history import RECORD_COLUMNS, current_records
 from tallyworks.sources.scratch import work_folder
 from tallyworks.sources.tables import Tables, read_table
@@ -17,24 +19,31 @@ log = logging.getLogger(__name__)
 
 
 def current_salary_upsert(
-    spark: SparkSession, tables: Tables, *, work_dir: str | None = None
+    spark: SparkSession, tables: Tables, *, buckets: int = BUCKETS, work_dir: str | None = None
 ) -> DataFrame:
     """Merge each year's salary records into the table of current ones, and return that table.
 
     A new id is inserted, and a stored row is replaced only by a record that outranks it. Late or
-    repeated records therefore change nothing, and neither does the order of the deliveries. The
-    table is stored after each year, in ``work_dir/current_salaries``.
+    repeated records therefore change nothing, however the input is split or ordered.
+
+    One pass reduces the new input to the best record per year and id. After each year,
+    ``work_dir/current_salaries`` gets new copies of those of its ``buckets`` that the year touched.
     """
-    records = read_table(spark, tables, "salary_records", *RECORD_COLUMNS, "loaded_on")
-    folder = work_folder(spark, work_dir) / "current_salaries"
-    table = VersionedTable(folder, records.select(*RECORD_COLUMNS).schema)
-
-    pending = pending_deliveries(records, "loaded_on", "year", table.progress)
-    for year, row_count in pending.items():
-        log.info("merging %d records of the year from %s", row_count, year)
-        start = F.lit(year).cast("date")
-        # A range, unlike a function of the column, lets the scan skip the other years' files.
-        in_year = F.col("loaded_on").between(start, F.add_months(start, 12) - 1)
-        batch = records.where(in_year).select(*RECORD_COLUMNS)
-        table.publish(current_records(table.read().unionByName(batch)), {year: row_count})
-    return table.read()
+    columns = (*RECORD_COLUMNS, "loaded_on")
+    shape = _yearly_best(read_table(spark, tables, "salary_records", *columns), 0)
+    folder = work_folder(spark, work_dir)
+    delivered = VersionedTable(folder / "delivered_salaries", shape.schema, [BATCH])
+    current = KeyedTable(folder / "current_salaries", shape.drop(BATCH).schema, "id", buckets)
+
+    if new := new_delivery(spark, tables, "salary_records", columns, delivered.progress):
+        delivered.publish(_yearly_best(new.rows, delivered.next_number), new.receipts)
+    for batch in pending_batches(delivered, current.versions):
+        log.info("merging the records of batch %s", batch)
+        records = delivered.read(lambda part: part[BATCH] == batch).drop(BATCH)
+        current.merge(records, current_records, {BATCH: batch})
+    return current.read()
+
+
+def _yearly_best(records: DataFrame, delivery: int) -> DataFrame:
+    by_year = records.select(*RECORD_COLUMNS, F.trunc("loaded_on", "year").alias(BATCH))
+    return current_records(by_year, per=[BATCH]).withColumn(BATCH, batch_label(delivery, BATCH))

@@ -6,16 +6,17 @@ they answer for any set of clients and months even after the events have been ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import CALENDAR_MONTH, date_part
 from tallyworks.functions.predicates import all_present
+from tallyworks.jobs.deliveries import new_delivery
 from tallyworks.operators.counting import per_period
 from tallyworks.operators.sketches import distinct_sketch
 from tallyworks.plans.users import USER_ESTIMATE_ERROR, VISIT_COLUMNS
 from tallyworks.session import MANY_SKETCHES, default_settings
-from tallyworks.sources.scratch import work_folder
+from tallyworks.sources.scratch import Scratch, work_folder
 from tallyworks.sources.tables import Tables, read_table
 from tallyworks.sources.versions import VersionedTable
 
@@ -25,16 +26,31 @@ def approx_user_reach_rollup(
     tables: Tables,
     *,
     error: float = USER_ESTIMATE_ERROR,
+    delivery_id: str = "",
     work_dir: str | None = None,
 ) -> DataFrame:
     """Store a user sketch per client and month, and estimate reach from the stored sketches.
 
-    Only events with a client, a user and a time count. The months in the input replace their
-    sketches in ``work_dir/user_sketches``, and other stored months stay. ``error`` is the relative
-    standard error.
+    Only events with a client, a user and a time count. New ones (see ``deliveries``) are merged
+    into their months' sketches in ``work_dir/user_sketches``, however late they come. ``error`` is
+    the relative standard error.
     """
-    events = read_table(spark, tables, "app_events", *VISIT_COLUMNS)
-    sketches = per_period(
+    shape = _sketches(read_table(spark, tables, "app_events", *VISIT_COLUMNS), error)
+    folder = work_folder(spark, work_dir) / "user_sketches"
+    table = VersionedTable(folder, shape.schema, ["year_month"])
+
+    identified = {"delivery_id": delivery_id, "exactly_once": work_dir is not None}
+    new = new_delivery(spark, tables, "app_events", VISIT_COLUMNS, table.progress, **identified)
+    if new:
+        with default_settings(spark, MANY_SKETCHES), Scratch() as scratch:
+            arrived = scratch.store(_sketches(new.rows, error))
+            months = table.read_touched(arrived).unionByName(arrived)
+            table.publish(months.groupBy("client_id", "year_month").agg(*_merged()), new.receipts)
+    return reach_rollup(table.read())
+
+
+def _sketches(events: DataFrame, error: float) -> DataFrame:
+    return per_period(
         events.where(all_present(*VISIT_COLUMNS)),
         "time_id",
         CALENDAR_MONTH,
@@ -42,22 +58,18 @@ def approx_user_reach_rollup(
         distinct_sketch("user_id", error=error).alias("users"),
         keys=["client_id"],
     )
-    folder = work_folder(spark, work_dir) / "user_sketches"
-    table = VersionedTable(folder, sketches.schema, ["year_month"])
-    with default_settings(spark, MANY_SKETCHES):
-        table.publish(sketches)
-    return reach_rollup(table.read())
+
+
+def _merged() -> list[Column]:
+    users = F.hll_union_agg("users", allowDifferentLgConfigK=True)
+    return [F.sum("row_count").alias("row_count"), users.alias("users")]
 
 
 def reach_rollup(sketches: DataFrame) -> DataFrame:
     """Rows and estimated users per client and year, per client, per year and over all."""
-    merged = (
-        F.sum("row_count").alias("row_count"),
-        F.hll_union_agg("users", allowDifferentLgConfigK=True).alias("users"),
-    )
     year = date_part("year", F.col("year_month").cast("date")).alias("year")
     # The cube makes four copies of each sketch, so the months are merged into years before it.
-    yearly = sketches.groupBy("client_id", year).agg(*merged)
+    yearly = sketches.groupBy("client_id", year).agg(*_merged())
     level = (
         F.when(all_present("client_id", "year"), "client_year")
         .when(all_present("client_id"), "client")
@@ -66,7 +78,7 @@ def reach_rollup(sketches: DataFrame) -> DataFrame:
     )
     return (
         yearly.cube("client_id", "year")
-        .agg(*merged)
+        .agg(*_merged())
         .select(
             level.alias("level"),
             "client_id",

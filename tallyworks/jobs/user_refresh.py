@@ -8,13 +8,12 @@ of earlier deliveries are not needed again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_label, month_start
-from tallyworks.jobs.deliveries import pending_deliveries
+from tallyworks.jobs.deliveries import BATCH, batch_label, new_delivery, pending_batches
 from tallyworks.operators.members import member_count, member_sets, united_sets
 from tallyworks.plans.users import VISIT_COLUMNS
 from tallyworks.sources.scratch import work_folder
@@ -25,51 +24,44 @@ log = logging.getLogger(__name__)
 
 
 def monthly_users_late_refresh(
-    spark: SparkSession, tables: Tables, *, work_dir: str | None = None
+    spark: SparkSession, tables: Tables, *, delivery_id: str = "", work_dir: str | None = None
 ) -> DataFrame:
     """Bring the distinct users and rows per client and calendar month up to date, and return them.
 
-    Events are taken in by quarter of arrival. After each quarter, ``work_dir/monthly_users`` gets
-    new copies of just the months that it touched. The input may leave out finished quarters, but a
-    quarter that it has must be there with all its rows so far.
+    New events (see ``deliveries``) are summarised in one pass, and then taken in by quarter of
+    arrival. After each quarter, ``work_dir/monthly_users`` gets new copies of just the months that
+    it touched. The events may come in any parts and in any order.
     """
-    events = read_table(spark, tables, "app_events", *VISIT_COLUMNS, "received_at")
+    columns = (*VISIT_COLUMNS, "received_at")
+    shape = _activity(read_table(spark, tables, "app_events", *columns), 0)
     folder = work_folder(spark, work_dir)
-    shape = _activity(events)
-    activity = VersionedTable(folder / "user_activity", shape.schema, ["quarter", "year_month"])
+    activity = VersionedTable(folder / "user_activity", shape.schema, [BATCH, "year_month"])
     monthly = VersionedTable(folder / "monthly_users", _monthly(shape).schema, ["year_month"])
 
-    pending = pending_deliveries(events, "received_at", "quarter", monthly.progress)
-    if pending:
-        # One pass summarises all pending quarters, in place of one scan of the log for each.
-        starts = [F.lit(quarter).cast("date") for quarter in pending]
-        new_events = events.where(F.trunc("received_at", "quarter").isin(*starts))
-        activity.publish(_activity(new_events))
-    for quarter, row_count in pending.items():
-        log.info("taking in %d events of the quarter from %s", row_count, quarter)
-        touched = _touched_activity(activity, quarter, {*monthly.progress, quarter})
-        monthly.publish(_monthly(touched), {quarter: row_count})
+    identified = {"delivery_id": delivery_id, "exactly_once": work_dir is not None}
+    if new := new_delivery(spark, tables, "app_events", columns, activity.progress, **identified):
+        activity.publish(_activity(new.rows, activity.next_number), new.receipts)
+    for batch in pending_batches(activity, monthly):
+        log.info("taking in the events of batch %s", batch)
+        monthly.publish(_monthly(_touched_activity(activity, batch)), {BATCH: batch})
     return monthly.read()
 
 
-def _activity(events: DataFrame) -> DataFrame:
+def _activity(events: DataFrame, delivery: int) -> DataFrame:
     keys = [
         "client_id",
-        F.trunc("received_at", "quarter").alias("quarter"),
+        F.trunc("received_at", "quarter").alias(BATCH),
         month_start("time_id").alias("year_month"),
     ]
     users = member_sets(events, keys, "user_id", F.count("*").alias("row_count"))
-    return users.withColumns(
-        {"quarter": F.col("quarter").cast("string"), "year_month": month_label("year_month")}
-    )
+    labels = {BATCH: batch_label(delivery, BATCH), "year_month": month_label("year_month")}
+    return users.withColumns(labels)
 
 
-def _touched_activity(
-    activity: VersionedTable, quarter: str, delivered: Collection[str]
-) -> DataFrame:
-    """All delivered activity in the months that one quarter's events belong to."""
-    months = {part["year_month"] for part in activity.partitions() if part["quarter"] == quarter}
-    return activity.read(lambda part: part["year_month"] in months and part["quarter"] in delivered)
+def _touched_activity(activity: VersionedTable, batch: str) -> DataFrame:
+    """All activity up to and including a batch, in the months that its events belong to."""
+    months = {part["year_month"] for part in activity.partitions() if part[BATCH] == batch}
+    return activity.read(lambda part: part["year_month"] in months and part[BATCH] <= batch)
 
 
 def _monthly(activity: DataFrame) -> DataFrame:

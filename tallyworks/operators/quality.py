@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import or_zero
 from tallyworks.functions.predicates import all_present
+from tallyworks.functions.text import spelling_key
 from tallyworks.operators.counting import frequency
 from tallyworks.operators.groups import with_group_aggregates
 from tallyworks.operators.sizing import computed_once
@@ -55,14 +56,18 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
-def unusual_spellings(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """The values of ``text`` that differ from a more frequent one only in case or outer spaces.
+def usual_spellings(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """Each value of ``text``, with its ``row_count`` and the ``usual_spelling`` of those alike.
 
-    Each comes with its ``row_count`` and that ``usual_spelling``; of equally frequent spellings,
-    the lowest is the usual one. Values are compared within the same ``keys``.
+    Values are alike if they have the same ``keys`` and the same ``spelling_key``. The usual one is
+    the most frequent, and of equally frequent ones the lowest.
     """
     spellings = computed_once(frequency(df.where(all_present(text)), [*keys, text], "row_count"))
     usual = F.min(F.struct(-F.col("row_count"), text))[text].alias("usual_spelling")
-    folded = spellings.withColumn("_folded", F.lower(F.trim(text)))
-    compared = with_group_aggregates(folded, [*keys, "_folded"], usual)
-    return compared.where(F.col(text) != F.col("usual_spelling")).drop("_folded")
+    folded = spellings.withColumn("_folded", spelling_key(text))
+    return with_group_aggregates(folded, [*keys, "_folded"], usual).drop("_folded")
+
+
+def unusual_spellings(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The rows of ``usual_spellings`` whose value is not the usual one."""
+    return usual_spellings(df, keys, text).where(F.col(text) != F.col("usual_spelling"))

@@ -34,20 +34,20 @@ LINKS = (
     Link("app_events", "post_id", "posts", "post_id"),
 )
 
-# The free-text columns that reports group or filter by, as table and column.
-GROUPING_TEXTS = (
-    ("workers", "department"),
-    ("workers", "location"),
-    ("worker_titles", "worker_title"),
-    ("app_events", "device"),
-    ("app_events", "event_name"),
-    ("app_events", "reaction"),
-    ("shop_customers", "city"),
-    ("song_rankings", "artist"),
-    ("bike_trips", "bike_number"),
-    ("hotel_stays", "hotel_name"),
-    ("hotel_stays", "city"),
-)
+# The free-text columns that reports group or filter by, for each table.
+GROUPING_TEXTS = {
+    "departments": ("department",),
+    "workers": ("department", "location", "jobtitle"),
+    "worker_titles": ("worker_title",),
+    "salary_records": ("first_name", "last_name"),
+    "app_events": ("client_id", "event_name", "device", "reaction"),
+    "shop_customers": ("first_name", "city", "home_library_code", "notice_preference_definition"),
+    "song_rankings": ("trackname", "artist", "chart_region"),
+    "bike_trips": ("bike_number",),
+    "hotel_stays": ("hotel_name", "city", "property_type"),
+    "companies": ("sector",),
+    "customer": ("c_mktsegment",),
+}
 
 
 def unmatched_key_audit(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -96,33 +96,45 @@ MISSING_VALUE_AUDIT_SQL = "UNION ALL".join(
 )
 
 
+def grouping_texts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every value of the ``GROUPING_TEXTS`` as a ``column_name`` and a ``spelling``."""
+
+    def values_of(table: str) -> DataFrame:
+        columns = GROUPING_TEXTS[table]
+        named = (F.struct(F.lit(f"{table}.{column}"), F.col(column)) for column in columns)
+        typed = (each.cast("struct<column_name string, spelling string>") for each in named)
+        return read_table(spark, tables, table, *columns).select(F.inline(F.array(*typed)))
+
+    return reduce(DataFrame.unionByName, map(values_of, GROUPING_TEXTS))
+
+
 def spelling_variant_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stray spellings that split a group in the reports, each beside its usual spelling.
 
-    Reports compare text exactly, so a change of case or an extra space makes a separate group.
+    Reports compare text exactly, so another case, Unicode form or spacing makes a separate group.
+    The job ``standardize_spellings`` replaces just the spellings that are listed here.
     """
-    texts = (
-        read_table(spark, tables, table, column).select(
-            F.lit(f"{table}.{column}").alias("column_name"), F.col(column).alias("spelling")
-        )
-        for table, column in GROUPING_TEXTS
-    )
-    return unusual_spellings(reduce(DataFrame.unionByName, texts), ["column_name"], "spelling")
+    return unusual_spellings(grouping_texts(spark, tables), ["column_name"], "spelling")
 
 
-_GROUPING_TEXTS_SQL = " UNION ALL ".join(
+GROUPING_TEXTS_SQL = " UNION ALL ".join(
     f"SELECT '{table}.{column}' AS column_name, {column} AS spelling FROM {table}"
-    for table, column in GROUPING_TEXTS
+    for table, columns in GROUPING_TEXTS.items()
+    for column in columns
 )
 
-SPELLING_VARIANT_AUDIT_SQL = f"""
+USUAL_SPELLINGS_SQL = rf"""
 SELECT *, first_value(spelling) OVER alike AS usual_spelling
-FROM (SELECT column_name, spelling, count(*) AS row_count FROM ({_GROUPING_TEXTS_SQL}) GROUP BY ALL)
-WINDOW alike AS (PARTITION BY column_name, lower(trim(spelling, ' '))
-                 ORDER BY row_count DESC, spelling)
-QUALIFY spelling <> usual_spelling
+FROM (SELECT column_name, spelling, count(*) AS row_count FROM ({GROUPING_TEXTS_SQL}) GROUP BY ALL)
+WINDOW alike AS (
+    PARTITION BY column_name,
+        trim(regexp_replace(nfc_normalize(lower(spelling)), '[\pZ\x09-\x0D\x85]+', ' ', 'g'), ' ')
+    ORDER BY row_count DESC, spelling
+)
 """
 
+SPELLING_VARIANT_AUDIT_SQL = f"FROM ({USUAL_SPELLINGS_SQL}) WHERE spelling <> usual_spelling"
+
 
 def department_mismatch_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many workers have a typed department that differs from the one their id points at.

@@ -5,7 +5,9 @@ Records arrive late and carry no date of effect. Salaries only rise, so the high
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.ordering import ascending, descending
@@ -20,10 +22,14 @@ RECORD_COLUMNS = ("id", "first_name", "last_name", "department_id", "salary")
 RECENCY_COLUMNS = ("salary", "department_id")
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """The current record of each ``id``. Names break any tie, so input order never matters."""
-    order = [*map(descending, RECENCY_COLUMNS), ascending("first_name"), ascending("last_name")]
-    return top_row_per_key(records, ["id"], order)
+def newest_first() -> list[Column]:
+    """The order of an employee's records. Names break any tie, so input order never matters."""
+    return [*map(descending, RECENCY_COLUMNS), ascending("first_name"), ascending("last_name")]
+
+
+def current_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The current record of each ``id``, or of each id within the groups of ``per``."""
+    return top_row_per_key(records, ["id", *per], newest_first())
 
 
 def current_salary_record(spark: SparkSession, tables: Tables) -> DataFrame:

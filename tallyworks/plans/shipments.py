@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName
-from tallyworks.functions.dates import CALENDAR_MONTH, month_label, parse_iso_date
+from tallyworks.functions.dates import CALENDAR_MONTH, ISO_DATE, month_label, parse_date
 from tallyworks.operators.counting import distinct_count, distinct_per_period, per_period
 from tallyworks.operators.ranking import sorted_by
 from tallyworks.operators.sketches import distinct_estimate
@@ -45,13 +45,15 @@ GROUP BY ALL
 """
 
 
-def monthly_deliveries_from_text(spark: SparkSession, tables: Tables) -> DataFrame:
+def monthly_deliveries_from_text(
+    spark: SparkSession, tables: Tables, *, date_format: str = ISO_DATE
+) -> DataFrame:
     """Distinct parcels per month of delivery, read from a typed date, in calendar order.
 
-    Text that is not exactly a real date like ``2022-03-04`` counts as no date.
+    Text that is not exactly a real date in the format (see ``parse_date``) counts as no date.
     """
     orders = read_table(spark, tables, "online_orders", "delivered_text", *PARCEL)
-    return _parcels_per_month(orders, parse_iso_date("delivered_text"))
+    return _parcels_per_month(orders, parse_date("delivered_text", date_format))
 
 
 MONTHLY_DELIVERIES_FROM_TEXT_SQL = """

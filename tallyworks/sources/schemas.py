@@ -115,6 +115,14 @@ SCHEMAS = {
         reviewer_score=DOUBLE,
         review_text=STRING,
     ),
+    "companies": _table(
+        company_id=BIGINT,
+        company=STRING,
+        sector=STRING,
+        continent=STRING,
+        fiscal_year=BIGINT,
+        profits=DOUBLE,
+    ),
     "customer": _table(
         c_custkey=BIGINT,
         c_name=STRING,

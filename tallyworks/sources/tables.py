@@ -35,7 +35,7 @@ def read_whole_table(spark: SparkSession, tables: Tables, name: str, *needed: st
 
 def open_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """A table as it is stored, unchecked."""
-    source = _locate(tables, name)
+    source = locate(tables, name)
     return source if isinstance(source, DataFrame) else spark.read.parquet(source)
 
 
@@ -50,7 +50,7 @@ def read_stream(
 
     Any other source, such as Kafka, is given as a streaming DataFrame in the ``tables`` mapping.
     """
-    source = _locate(tables, name)
+    source = locate(tables, name)
     if isinstance(source, DataFrame):
         return _conform(source, name, columns).select(*columns)
 
@@ -76,7 +76,8 @@ def table_path(folder: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
-def _locate(tables: Tables, name: str) -> DataFrame | str:
+def locate(tables: Tables, name: str) -> DataFrame | str:
+    """The DataFrame or the path that a table was given as."""
     if not isinstance(tables, Mapping):
         return table_path(tables, name)
     try:

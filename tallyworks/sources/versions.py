@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,14 @@ from tallyworks.sources.folders import Folder, OwnFolder, publishing
 
 Partition = dict[str, str | None]
 
-# A reader may take as long as this many versions before the one that it reads is superseded.
 VERSIONS_KEPT = 10
 
+# In an appending table every 8th version also takes over the rows of the 7 before it, every 64th
+# those of the 63 before it, and so on. A million appends thus leave under 50 folders to read.
+_MERGE_FACTOR = 8
+
 _VERSION = "table_version"
+_SINCE = "-since-"
 _NOTE = "_table.json"
 
 # What Spark calls the folder of a null partition value.
@@ -28,10 +33,12 @@ class VersionedTable:
 
     By default the newest version is the table. With ``partition_by``, a version holds only the
     partitions that changed, and the table is the newest copy of each. With ``appending``, a version
-    holds only new rows, and the table is all versions together.
+    adds its rows to the table.
 
     Every version also records the writer's ``progress`` through its input. The two appear
     together, so a job that goes on from there applies each batch once, however it was stopped.
+
+    A reader is safe until the writer has published ``versions_kept`` further versions.
     """
 
     def __init__(
@@ -40,13 +47,15 @@ class VersionedTable:
         schema: StructType,
         partition_by: Sequence[str] = (),
         appending: bool = False,
+        versions_kept: int = VERSIONS_KEPT,
     ) -> None:
         self.folder = folder
         self.schema = schema
         self.partition_by = list(partition_by)
         self.appending = appending
+        self.versions_kept = versions_kept
         self._versions = _stored_versions(folder)
-        self.progress: dict[str, int] = _newest_note(folder, self._versions).get("progress", {})
+        self.progress: dict[str, Any] = _newest_note(folder, self._versions).get("progress", {})
         self._published_here: dict[str, OwnFolder] = {}
         self._listings: dict[str, list[str]] = {}
 
@@ -59,13 +68,25 @@ class VersionedTable:
         schema = StructType.fromJson(note["schema"])
         return cls(folder, schema, note["partition_by"], note["appending"])
 
-    def publish(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+    @property
+    def next_number(self) -> int:
+        """The number that the next version will have."""
+        return _number(self._versions[-1]) + 1 if self._versions else 1
+
+    def publish(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Store ``rows`` as the next version, and update the recorded progress.
 
         Superseded versions are removed if this object published them, and otherwise left alone.
         """
-        number = int(self._versions[-1].partition("=")[2]) + 1 if self._versions else 1
-        version = f"{_VERSION}={number:09d}"
+        version = f"{_VERSION}={self.next_number:09d}"
+        span = 1
+        while self.appending and self.next_number % (span * _MERGE_FACTOR) == 0:
+            span *= _MERGE_FACTOR
+        if span > 1:
+            first = self.next_number - span + 1
+            absorbed = [old for old in self._versions if _number(old) >= first]
+            rows = rows.unionByName(self._read(absorbed, lambda partition: True))
+            version += f"{_SINCE}{first:09d}"
         note = {
             "schema": self.schema.jsonValue(),
             "partition_by": self.partition_by,
@@ -82,13 +103,18 @@ class VersionedTable:
         for old in self._published_here.keys() & self.superseded():
             self._published_here.pop(old).remove()
             self._versions.remove(old)
-            del self._listings[old]
+            self._listings.pop(old, None)
 
     def read(self, wanted: Callable[[Partition], bool] = lambda partition: True) -> DataFrame:
         """The current table, or the ``wanted`` partitions of it. Later versions don't alter it."""
-        contents = self._contents(self._versions)
-        parts = [f"{version}/{part}" for version, part in contents if wanted(_values(part))]
-        return self.folder.read_rows(self.schema, parts)
+        return self._read(self._versions, wanted)
+
+    def read_touched(self, rows: DataFrame) -> DataFrame:
+        """The stored partitions that ``rows`` belong in. Finding them takes a pass over those."""
+        if not (self.partition_by and self._versions):
+            return self.read()
+        touched = set(rows.select(*self.partition_by).distinct().collect())
+        return self.read(lambda partition: tuple(partition.values()) in touched)
 
     def partitions(self) -> list[Partition]:
         """The values of the partition columns for every partition of the current table."""
@@ -96,15 +122,21 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The version folders that neither the current table nor a recent reader needs."""
-        old = self._versions[:-VERSIONS_KEPT]
+        old = self._versions[: -self.versions_kept]
         if not old:
             return []
         needed = {version for version, _ in self._contents(self._versions[: len(old) + 1])}
         return [version for version in old if version not in needed]
 
+    def _read(self, versions: Sequence[str], wanted: Callable[[Partition], bool]) -> DataFrame:
+        contents = self._contents(versions)
+        parts = [f"{version}/{part}" for version, part in contents if wanted(_values(part))]
+        return self.folder.read_rows(self.schema, parts)
+
     def _contents(self, versions: Sequence[str]) -> list[tuple[str, str]]:
         """The versions and partition paths of the table as of the last of ``versions``."""
-        copies = [(version, part) for version in versions for part in self._parts_of(version)]
+        standing = _not_absorbed(versions)
+        copies = [(version, part) for version in standing for part in self._parts_of(version)]
         return copies if self.appending else list({copy[1]: copy for copy in copies}.values())
 
     def _parts_of(self, version: str) -> list[str]:
@@ -124,6 +156,20 @@ def _stored_versions(folder: Folder) -> list[str]:
     return [name for name in folder.names() if name.startswith(f"{_VERSION}=")]
 
 
+def _number(version: str) -> int:
+    return int(version.partition("=")[2].partition(_SINCE)[0])
+
+
+def _not_absorbed(versions: Sequence[str]) -> list[str]:
+    standing = []
+    for version in versions:
+        first = int(version.partition(_SINCE)[2] or _number(version))
+        while standing and _number(standing[-1]) >= first:
+            standing.pop()
+        standing.append(version)
+    return standing
+
+
 def _newest_note(folder: Folder, versions: Sequence[str]) -> dict:
     return json.loads((folder / versions[-1]).read_note(_NOTE)) if versions else {}
 

@@ -9,17 +9,12 @@ from tallyworks.functions.dates import date_part, month_label
 from tallyworks.functions.predicates import all_present, equals_ignoring_case
 from tallyworks.operators.counting import distinct_rows
 from tallyworks.operators.joins import join_lookup
-from tallyworks.operators.members import member_count, member_sets
 from tallyworks.plans.events import DEFAULT_DEVICE, events_per_name
 from tallyworks.plans.posts import HEART, reacted_post_ids
 from tallyworks.plans.users import VISIT_COLUMNS
 from tallyworks.sources.tables import Tables, read_stream, read_whole_table
-from tallyworks.streaming.results import (
-    first_sightings,
-    keep_appending,
-    keep_distinct_counts,
-    keep_snapshot,
-)
+from tallyworks.streaming.memory import keep_distinct_counts, within_range_of
+from tallyworks.streaming.results import first_sightings, keep_appending, keep_snapshot
 from tallyworks.streaming.runner import CATCH_UP, Pace, stream_folder
 
 
@@ -28,17 +23,17 @@ def stream_monthly_unique_users(
 ) -> DataFrame:
     """Keep the distinct signed-in users per client and month number.
 
-    State is a packed set of users per client and month. With only twelve month numbers it grows
-    with the users and not with time, so it is simply recounted after each batch.
+    A batch adds the users whom the stored sets of its months do not hold yet.
     """
     events = read_stream(spark, tables, "app_events", VISIT_COLUMNS, pace.files_per_batch)
-    keys = ["client_id", date_part("month", "time_id").alias("month")]
-    user_num = member_count().alias("user_num")
-    return keep_snapshot(
-        member_sets(events, keys, "user_id"),
+    return keep_distinct_counts(
+        events.withColumn("month", date_part("month", "time_id")),
+        ["client_id", "month"],
+        ["user_id"],
+        "user_num",
         stream_folder(spark, work_dir, "stream_monthly_unique_users"),
         pace,
-        finish=lambda users: users.groupBy("client_id", "month").agg(user_num),
+        periods={"month_number": F.col("month").cast("string")},
     )
 
 
@@ -53,8 +48,7 @@ def stream_daily_client_events(
 ) -> DataFrame:
     """Keep each client's events per day, counting an event id once, on the day it happened.
 
-    The result grows with every day, so it is stored by month and a batch rewrites only the months
-    that it adds to.
+    The counts and the ids seen are stored by month, and a batch uses only the months that it has.
     """
     columns = ("client_id", "time_id", "event_id")
     events = (
@@ -69,7 +63,7 @@ def stream_daily_client_events(
         "event_count",
         stream_folder(spark, work_dir, "stream_daily_client_events"),
         pace,
-        partitions={"year_month": month_label("event_date")},
+        periods={"year_month": month_label("event_date")},
     )
 
 
@@ -105,13 +99,19 @@ def stream_posts_with_reaction(
 ) -> DataFrame:
     """Append the distinct versions of a post once, when it first gets a reaction of one kind.
 
-    State holds only post ids. The posts table is taken not to change.
+    State holds only post ids, and a batch reads the posts only in the range of its new ids. The
+    posts table is taken not to change.
     """
     posts = read_whole_table(spark, tables, "posts", "post_id")
     events = read_stream(spark, tables, "app_events", ("post_id", "reaction"), pace.files_per_batch)
+
+    def versions_of(post_ids: DataFrame) -> DataFrame:
+        nearby = posts.where(within_range_of(post_ids, "post_id"))
+        return distinct_rows(join_lookup(nearby, post_ids, ["post_id"], "left_semi"))
+
     return keep_appending(
         first_sightings(reacted_post_ids(events, reaction)),
-        lambda post_ids: distinct_rows(join_lookup(posts, post_ids, ["post_id"], "left_semi")),
+        versions_of,
         posts.schema,
         stream_folder(spark, work_dir, "stream_posts_with_reaction", reaction=reaction),
         pace,

@@ -10,7 +10,8 @@ from tallyworks.functions.dates import month_label
 from tallyworks.plans.sales import PERIOD_END, PERIOD_START, SALE_COLUMNS, best_sellers
 from tallyworks.plans.shipments import PARCEL
 from tallyworks.sources.tables import Tables, read_stream
-from tallyworks.streaming.results import keep_distinct_counts, keep_snapshot
+from tallyworks.streaming.memory import keep_distinct_counts
+from tallyworks.streaming.results import keep_snapshot
 from tallyworks.streaming.runner import CATCH_UP, Pace, stream_folder
 
 
@@ -40,6 +41,12 @@ def stream_monthly_shipments(
     """Keep the number of distinct parcels per month of shipping."""
     columns = ("shipment_date", *PARCEL)
     orders = read_stream(spark, tables, "online_orders", columns, pace.files_per_batch)
-    parcels = orders.withColumn("year_month", month_label("shipment_date"))
-    folder = stream_folder(spark, work_dir, "stream_monthly_shipments")
-    return keep_distinct_counts(parcels, ["year_month"], PARCEL, "shipment_count", folder, pace)
+    return keep_distinct_counts(
+        orders,
+        ["year_month"],
+        PARCEL,
+        "shipment_count",
+        stream_folder(spark, work_dir, "stream_monthly_shipments"),
+        pace,
+        periods={"year_month": month_label("shipment_date")},
+    )

@@ -5,38 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import BUCKET, BUCKETS, bucket_of
 from tallyworks.functions.ordering import rank_key
 from tallyworks.functions.predicates import all_present
 from tallyworks.plans.salary_history import CURRENT_SALARY_RECORD_SQL, RECENCY_COLUMNS
 from tallyworks.sources.tables import Tables, read_stream
-from tallyworks.streaming.results import keep_snapshot
+from tallyworks.streaming.memory import Memory, keep_totals
 from tallyworks.streaming.runner import CATCH_UP, Pace, stream_folder
 
 
 def stream_department_payroll(
-    spark: SparkSession, tables: Tables, *, work_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    buckets: int = BUCKETS,
+    work_dir: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep head count and payroll per department id, from each employee's current record.
 
-    State holds that one record per employee. The departments are added up from it after each
-    batch, where it lies, so an employee who moves leaves nothing behind.
+    The records are stored in so many ``buckets`` of ids. Where a batch brings a newer one, the old
+    one is taken out of its department's totals, so an employee who moves leaves nothing behind.
     """
     columns = ("id", *RECENCY_COLUMNS)
     records = read_stream(spark, tables, "salary_records", columns, pace.files_per_batch)
-    employees = (
-        records.where(all_present("id"))
-        .groupBy("id")
-        .agg(F.max(rank_key(*RECENCY_COLUMNS)).alias("current"))
-        .select("current.*")
-    )
-    folder = stream_folder(spark, work_dir, "stream_department_payroll")
-    return keep_snapshot(employees, folder, pace, finish=_per_department)
+
+    def newest(batch: DataFrame) -> DataFrame:
+        employees = batch.where(all_present("id")).groupBy(bucket_of("id", buckets), "id")
+        return employees.agg(F.max(rank_key(*RECENCY_COLUMNS)).alias("value"))
+
+    memory = Memory(newest, F.max, partition_by=[BUCKET], serial="id")
+    folder = stream_folder(spark, work_dir, "stream_department_payroll", buckets=buckets)
+    return keep_totals(records, memory, _transfers, _added_up, folder, pace).drop("paid_count")
+
+
+def _transfers(changed: DataFrame) -> DataFrame:
+    """What each changed record adds to its new department, and takes from the one before."""
+
+    def entries(record: str, sign: int) -> DataFrame:
+        salary = F.col(record)["salary"]
+        return changed.where(all_present(record)).select(
+            f"{record}.department_id",
+            F.lit(sign).alias("employee_count"),
+            (sign * salary).alias("total_salary"),
+            (sign * salary.isNotNull().cast("int")).alias("paid_count"),
+        )
+
+    return entries("value", 1).union(entries("before", -1))
 
 
-def _per_department(employees: DataFrame) -> DataFrame:
-    return employees.groupBy("department_id").agg(
-        F.count("*").alias("employee_count"), F.sum("salary").alias("total_salary")
+def _added_up(entries: DataFrame) -> DataFrame:
+    departments = entries.groupBy("department_id").agg(
+        F.sum("employee_count").alias("employee_count"),
+        F.when(F.sum("paid_count") > 0, F.sum("total_salary")).alias("total_salary"),
+        F.sum("paid_count").alias("paid_count"),
     )
+    return departments.where(F.col("employee_count") > 0)
 
 
 DEPARTMENT_PAYROLL_SQL = f"""

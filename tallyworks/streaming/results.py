@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.counting import frequency
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.versions import VersionedTable
 from tallyworks.streaming.runner import Pace, cached, run_into_table
@@ -33,85 +32,43 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
-def keep_snapshot(
-    aggregate: DataFrame, folder: Folder, pace: Pace, finish: Transformation = lambda rows: rows
-) -> DataFrame:
-    """After each batch, store ``finish`` of a whole streaming aggregate.
-
-    All state is read each time, so this suits state that does not grow with the stream's age.
-    """
-    table = VersionedTable(folder / "result", finish(aggregate).schema)
-    return run_into_table(
-        aggregate, "complete", lambda batch: nullcontext(finish(batch)), table, folder, pace
-    )
-
-
-def keep_merged(
-    changes: DataFrame,
-    keys: Sequence[str],
-    merge: Column,
+def result_table(
     folder: Folder,
+    schema: StructType,
     pace: Pace,
-    summarise: Transformation = lambda rows: rows,
     partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Fold the summarised changes of each batch into the stored rows, by the aggregate ``merge``.
-
-    If some of the keys are named in ``partition_by``, a batch reads and rewrites only the
-    partitions that it touches.
-    """
-    table = VersionedTable(folder / "result", summarise(changes).schema, partition_by)
+    appending: bool = False,
+) -> VersionedTable:
+    """The stored result of the stream that works in a folder."""
+    return VersionedTable(folder / "result", schema, partition_by, appending, pace.versions_kept)
 
-    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*keys).agg(merge)
 
-    @contextmanager
-    def next_version(batch: DataFrame) -> Iterator[DataFrame]:
-        if not table.progress:
-            yield summarise(batch)
-        elif not partition_by:
-            yield merged(table.read(), summarise(batch))
-        else:
-            with cached(summarise(batch)) as new:
-                touched = [row.asDict() for row in new.select(*partition_by).distinct().collect()]
-                yield merged(table.read(lambda partition: partition in touched), new)
+def keep_snapshot(aggregate: DataFrame, folder: Folder, pace: Pace) -> DataFrame:
+    """After each batch, store a whole streaming aggregate.
 
-    return run_into_table(changes, "update", next_version, table, folder, pace)
+    All state is read each time, so this suits state that does not grow with the stream's age.
+    """
+    table = result_table(folder, aggregate.schema, pace)
+    return run_into_table(aggregate, "complete", nullcontext, table, folder, pace)
 
 
-def keep_distinct_counts(
-    stream: DataFrame,
-    keys: Sequence[str],
-    identity: Sequence[str],
-    name: str,
-    folder: Folder,
-    pace: Pace,
-    partitions: Mapping[str, Column] | None = None,
+def keep_merged(
+    changes: DataFrame, keys: Sequence[str], merge: Column, folder: Folder, pace: Pace
 ) -> DataFrame:
-    """Keep the exact number of distinct identities per key, as ``counting.distinct_count`` would.
+    """Fold the changes of each batch into the stored rows, by the aggregate ``merge``."""
+    table = result_table(folder, changes.schema, pace)
 
-    State has one entry per key and identity, so a large group is spread over all tasks, and a batch
-    touches only its own entries. ``partitions`` are text columns, derived from the keys, by which
-    the stored counts are divided.
-    """
-    partitions = partitions or {}
-    counted = identity[0] if len(identity) == 1 else None
-    return keep_merged(
-        first_sightings(stream.select(*keys, *identity)),
-        [*keys, *partitions],
-        F.sum(name).alias(name),
-        folder,
-        pace,
-        summarise=lambda new: frequency(new, keys, name, counted).withColumns(dict(partitions)),
-        partition_by=list(partitions),
-    ).drop(*partitions)
+    def next_version(batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(table.read().unionByName(batch).groupBy(*keys).agg(merge))
+
+    return run_into_table(changes, "update", next_version, table, folder, pace)
 
 
 def keep_appending(
     changes: DataFrame, new_rows: Transformation, schema: StructType, folder: Folder, pace: Pace
 ) -> DataFrame:
     """Append ``new_rows`` of each batch's changes to a stored table with the given schema."""
-    table = VersionedTable(folder / "result", schema, appending=True)
+    table = result_table(folder, schema, pace, appending=True)
 
     @contextmanager
     def next_version(batch: DataFrame) -> Iterator[DataFrame]:

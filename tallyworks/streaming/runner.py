@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.session import default_settings, is_local
 from tallyworks.sources.folders import Folder, is_published, publishing
 from tallyworks.sources.scratch import work_folder
-from tallyworks.sources.versions import VersionedTable
+from tallyworks.sources.versions import VERSIONS_KEPT, VersionedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,11 +30,13 @@ class Pace:
 
     ``files_per_batch`` cuts a backlog into batches, which bounds the work that a stop can undo.
     With ``poll_every``, such as ``"1 minute"``, the query looks for new input until it is stopped.
-    Without, it ends once it has caught up.
+    Without, it ends once it has caught up. A reader of the stored result may take as long as
+    ``versions_kept`` batches; after that, the files that it reads may be removed.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 4096
     poll_every: str | None = None
+    versions_kept: int = VERSIONS_KEPT
 
 
 CATCH_UP = Pace()
@@ -62,12 +65,17 @@ def run_stream(
     pace: Pace,
 ) -> None:
     """Pass each batch and its number to ``store``. After a stop, the last one may come again."""
+
+    def store_if_ours(batch: DataFrame, number: int) -> None:
+        _claim_for_checkpoint(folder)
+        store(batch, number)
+
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (folder / "checkpoint").path)
         .trigger(**trigger)
-        .foreachBatch(store)
+        .foreachBatch(store_if_ours)
     )
     spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
     if is_local(spark):
@@ -82,6 +90,29 @@ def run_stream(
         query.stop()
 
 
+def _claim_for_checkpoint(folder: Folder) -> None:
+    """Tie what a folder stores to its checkpoint, as a new one would number the batches anew."""
+    stream = {"id": json.loads((folder / "checkpoint").read_note("metadata"))["id"]}
+    try:
+        if is_published(folder / "_stream", stream):
+            return
+    except FileExistsError as error:
+        raise RuntimeError(f"{error}: checkpoint and result do not belong together") from None
+    with publishing(folder, "_stream") as staging:
+        staging.write_parameters(stream)
+
+
+def is_due(table: VersionedTable, number: int) -> bool:
+    """Whether a table lacks this batch. It is an error unless that is its next or its last one."""
+    stored = table.progress.get("batch", -1)
+    if number not in (stored, stored + 1):
+        raise RuntimeError(
+            f"the stream is at batch {number} but {table.folder.path} expects {stored + 1}: "
+            "checkpoint and result do not belong together"
+        )
+    return number > stored
+
+
 def run_into_table(
     stream: DataFrame,
     output_mode: str,
@@ -99,18 +130,12 @@ def run_into_table(
     no_rows = table.read(lambda partition: False)
 
     def store(batch: DataFrame, number: int) -> None:
-        stored = table.progress.get("batch", -1)
-        if number == stored + 1:
+        if is_due(table, number):
             with next_version(batch) as rows:
                 table.publish(no_rows.unionByName(rows), {"batch": number})
-        elif number == stored:
+        else:
             # Spark saves a batch's state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(
-                f"the stream is at batch {number} but {table.folder.path} expects {stored + 1}: "
-                "checkpoint and result do not belong together"
-            )
 
     run_stream(stream, output_mode, store, folder, pace)
     return table.read()

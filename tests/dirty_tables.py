@@ -175,6 +175,17 @@ VALUES = {
             "review_text": NAMES,
         },
     ),
+    "companies": (
+        60,
+        {
+            "company_id": IDS,
+            "company": NAMES,
+            "sector": ["Café bar", "cafe\u0301  bar", "Café\tbar\u00a0", "Cafébar", "Cafe bar"],
+            "continent": PLACES,
+            "fiscal_year": [2010, 2014],
+            "profits": SCORES,
+        },
+    ),
     "customer": (
         len(IDS),
         {
@@ -195,7 +206,7 @@ UNIQUE = {
     "nation": "n_nationkey",
     "region": "r_regionkey",
 }
-NEVER_NULL = {"loaded_on", "event_id", "received_at", "order_id"}
+NEVER_NULL = {"loaded_on", "event_id", "received_at", "order_id", "company_id"}
 
 
 def dirty_table(name: str, seed: int = 0) -> pa.Table:

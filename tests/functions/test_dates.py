@@ -25,7 +25,7 @@ def test_only_exact_real_dates_are_parsed(spark):
     # Malformed dates, made up for the test.
     malformed = ["2022-3-4", " 2022-03-04", "2022-03-04\n", "2022-03-04T00", "٢٠٢٢-03-04", "", None]
     typed = frame(spark, "text string", [(text,) for text in [*texts, *malformed]])
-    parsed = dict(rows(typed.select("text", dates.parse_iso_date("text").cast("string"))))
+    parsed = dict(rows(typed.select("text", dates.parse_date("text").cast("string"))))
     assert parsed == {text: expected(text) for text in texts} | dict.fromkeys(malformed)
 
 
@@ -49,3 +49,24 @@ def test_text_in_another_format_can_be_bucketed(spark):
     day = F.to_date("day", "dd/MM/yyyy")
     monthly = distinct_per_period(visits, day, dates.CALENDAR_MONTH, ["who"], "n")
     assert_rows(monthly, ("2022-01", 1), ("2022-02", 1))
+
+
+@pytest.mark.parametrize(
+    ("date_format", "fitting", "others"),
+    [
+        ("DD/MM/YYYY", ["04/03/2022"], ["4/3/2022", "30/02/2022", "04/03/0000"]),
+        ("D.M.YYYY", ["4.3.2022", "04.03.2022"], ["4x3x2022", "004.3.2022", "0.3.2022"]),
+        ("YYYYMMDD", ["20220304"], ["2022034"]),
+        ("YYYY-MM-DD HH:MI", ["2022-03-04 23:59"], ["2022-03-04 24:00", "2022-03-04 10:60"]),
+    ],
+)
+def test_other_formats(spark, date_format, fitting, others):
+    typed = frame(spark, "text string", [(text,) for text in fitting + others])
+    parsed = dict(rows(typed.select("text", dates.parse_date("text", date_format))))
+    assert parsed == dict.fromkeys(fitting, date(2022, 3, 4)) | dict.fromkeys(others)
+
+
+@pytest.mark.parametrize("date_format", ["yyyy-MM-dd", "YYYY-MM", "YYYY-MM-DD-D"])
+def test_a_format_must_name_one_day(date_format):
+    with pytest.raises(ValueError, match="one year, one month and one day"):
+        dates.parse_date("text", date_format)

@@ -50,7 +50,7 @@ def test_a_rerun_loads_only_new_files(spark, tmp_path):
     assert files_in(work / "accepted") > first_load
 
 
-@pytest.mark.parametrize("rename", [1, 2, 3])
+@pytest.mark.parametrize("rename", [1, 2, 3, 4, 5])
 def test_a_load_stopped_at_any_rename_is_completed(spark, dirty_tables, tmp_path, rename):
     with stopping_at(Folder, "move_to", call=rename):
         load_orders_validated(spark, dirty_tables, work_dir=tmp_path)
@@ -58,7 +58,7 @@ def test_a_load_stopped_at_any_rename_is_completed(spark, dirty_tables, tmp_path
 
 
 def test_a_load_stored_just_before_a_stop_is_not_repeated(spark, dirty_tables, tmp_path):
-    with stopping_at(Folder, "move_to", call=3, after=True):
+    with stopping_at(Folder, "move_to", call=5, after=True):
         load_orders_validated(spark, dirty_tables, work_dir=tmp_path)
     check(spark, dirty_tables, work_dir=tmp_path)
 

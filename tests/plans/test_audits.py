@@ -6,6 +6,7 @@ from datetime import datetime
 
 from tallyworks.operators import quality
 from tallyworks.plans import audits
+from tallyworks.sources.schemas import SCHEMAS
 from tests.support import assert_rows, frame, table
 
 
@@ -30,6 +31,24 @@ def test_stray_spellings_point_at_the_most_frequent_one(spark, any_size):
     )
 
 
+def test_the_spelling_audit_covers_the_columns_that_reports_group_or_filter_by(spark):
+    # Misspellings, made up for the test.
+    strays = {
+        "departments.department": ("Marketing", "marketing"),
+        "workers.jobtitle": ("POLICE CAPTAIN", "Police\n Captain"),
+        "salary_records.first_name": ("\u00c9va", "E\u0301va"),
+        "shop_customers.first_name": ("Jill", "Jill\u00a0"),
+        "shop_customers.notice_preference_definition": ("email", " EMAIL"),
+    }
+    tables = {}
+    for name in SCHEMAS:
+        own = {key.split(".")[1]: two for key, two in strays.items() if key.split(".")[0] == name}
+        values = zip(*([usual, usual, stray] for usual, stray in own.values()))
+        tables |= table(spark, name, " ".join(own), *values)
+    expected = [(column, stray, 1, usual) for column, (usual, stray) in strays.items()]
+    assert_rows(audits.spelling_variant_audit(spark, tables), *expected)
+
+
 def test_a_department_that_only_one_side_names_is_a_mismatch(spark):
     staff = [(1, "a"), (1, "A"), (1, "A"), (1, None), (9, "a"), (None, None)]
     tables = table(spark, "workers", "department_id department", *staff)

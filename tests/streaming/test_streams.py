@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
 
+from tallyworks.jobs.order_load import load_orders_validated
 from tallyworks.operators.sizing import is_small
 from tallyworks.plans.bikes import LAST_USE_PER_BIKE_SQL
 from tallyworks.plans.events import DEVICE_EVENTS_ANY_CASE_SQL
 from tallyworks.plans.posts import POSTS_WITH_REACTION_SQL
 from tallyworks.plans.sales import TOP_PRODUCTS_BY_REVENUE_SQL
 from tallyworks.plans.shipments import MONTHLY_SHIPMENTS_SQL
-from tallyworks.sources import versions
 from tallyworks.sources.folders import Folder
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import table_path
 from tallyworks.sources.versions import VersionedTable
 from tallyworks.streaming import bikes, events, orders, payroll
+from tallyworks.streaming.memory import within_range_of
 from tallyworks.streaming.runner import Pace, cached
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_rows,
     deliver,
+    plan_of,
     sql_database,
     stopping_at,
 )
@@ -77,6 +80,46 @@ def test_stops_before_and_after_a_batch_is_stored(spark, dirty_tables, tmp_path,
     assert len(list(tmp_path.glob("result/table_version=*"))) == 3
 
 
+def test_a_stop_between_the_totals_and_the_memory_of_a_later_batch(spark, dirty_tables, tmp_path):
+    stream = payroll.stream_department_payroll
+    options = {"work_dir": tmp_path, "pace": FILE_BY_FILE}
+    with stopping_at(VersionedTable, "publish", call=4):
+        stream(spark, dirty_tables, **options)
+    result = stream(spark, dirty_tables, **options)
+    assert_matches_sql(result, sql_database(dirty_tables), STREAMS[stream])
+
+
+@pytest.mark.parametrize(
+    ("stream", "name", "columns"),
+    [
+        (events.stream_monthly_unique_users, "app_events", "user_id time_id"),
+        (events.stream_daily_client_events, "app_events", "event_id time_id"),
+        (orders.stream_monthly_shipments, "online_orders", "shipment_id shipment_date"),
+        (payroll.stream_department_payroll, "salary_records", "id loaded_on"),
+    ],
+)
+def test_a_one_row_batch_uses_one_partition_of_the_memory(
+    after_delivery, tmp_path, monkeypatch, stream, name, columns
+):
+    after_delivery(stream, name, columns, *[(n, datetime(2022, n % 12 + 1, 1)) for n in range(99)])
+    read_rows, opened = Folder.read_rows, []
+
+    def recording(folder, schema, parts):
+        opened.extend(parts if folder.path.endswith("memory") else [])
+        return read_rows(folder, schema, parts)
+
+    monkeypatch.setattr(Folder, "read_rows", recording)
+    after_delivery(stream, name, columns, (500, datetime(2022, 3, 1)))
+    assert len(opened) == len(list(tmp_path.glob("work/memory/table_version=*2/*=*"))) == 1
+    assert not (tmp_path / "work" / "checkpoint" / "state").exists()
+
+
+def test_the_range_of_a_batch_reaches_the_scan(spark, sample_tables):
+    posts = spark.read.parquet(table_path(sample_tables, "posts"))
+    nearby = posts.where(within_range_of(spark.range(5, 9).toDF("post_id"), "post_id"))
+    assert "GreaterThanOrEqual(post_id,5), LessThanOrEqual(post_id,8)" in plan_of(nearby)
+
+
 def test_a_product_can_leave_the_list_and_come_back(after_delivery):
     def leader(*sales):
         columns = "product_id units_sold cost_in_dollars order_date"
@@ -95,6 +138,7 @@ def test_an_employee_who_moves_leaves_no_trace(after_delivery):
 
     assert_rows(departments((1, 10, 50), (2, 20, 70)), (10, 1, 50), (20, 1, 70))
     assert_rows(departments((1, 20, 60), (2, 10, 30)), (20, 2, 130))
+    assert_rows(departments((1, 20, None), (2, None, 80)), (20, 1, None), (None, 1, 80))
 
 
 def test_a_very_late_event_counts_once_and_rewrites_only_its_month(after_delivery):
@@ -140,9 +184,8 @@ def test_any_streaming_dataframe_can_be_the_source(spark, dirty_tables):
     assert_matches_sql(result, sql_database(dirty_tables), LAST_USE_PER_BIKE_SQL)
 
 
-def test_old_versions_of_a_run_expire(spark, dirty_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "VERSIONS_KEPT", 1)
-    options = {"work_dir": tmp_path, "pace": FILE_BY_FILE}
+def test_old_versions_of_a_run_expire(spark, dirty_tables, tmp_path):
+    options = {"work_dir": tmp_path, "pace": Pace(files_per_batch=1, versions_kept=1)}
     result = bikes.stream_last_use_per_bike(spark, dirty_tables, **options)
     assert_matches_sql(result, sql_database(dirty_tables), LAST_USE_PER_BIKE_SQL)
     assert len(list(tmp_path.glob("result/table_version=*"))) == 1
@@ -163,6 +206,16 @@ def test_a_result_without_its_checkpoint_is_not_added_to(spark, dirty_tables, tm
         orders.stream_monthly_shipments(spark, dirty_tables, work_dir=tmp_path)
 
 
+@pytest.mark.parametrize("query", [events.stream_device_events, load_orders_validated])
+def test_a_new_checkpoint_is_refused_even_at_the_same_batch(spark, dirty_tables, tmp_path, query):
+    query(spark, dirty_tables, work_dir=tmp_path / "whole")
+    without_checkpoint = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "whole", tmp_path / "restored", ignore=without_checkpoint)
+    for _ in range(2):
+        with pytest.raises(Exception, match="do not belong together"):
+            query(spark, dirty_tables, work_dir=tmp_path / "restored")
+
+
 def test_a_polling_query_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
     def deliver_and_wait(bike, batch):
         deliver(tmp_path, "bike_trips", arrow_table("bike_trips", "bike_number", [(bike,)]))
