@@ -7,6 +7,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -126,6 +127,20 @@ class _Reader:
         return [entry._replace(offset=offset, length=end - offset) for entry in found]
 
     def _record(self, offset: int) -> Record:
+        record = self._framed(offset)
+        if _digest_holds(record.fields.get("warc-block-digest", ""), record.block):
+            return record
+        # What looks like a record inside a damaged one is only its content. But if bytes were lost,
+        # its length may by chance reach to the end of a real record, which must not be skipped.
+        end = offset + record.length
+        while (offset := self._search(_POSSIBLE_START, offset + 1)) < end:
+            with suppress(_Damage):
+                if offset + self._framed(offset).length >= end:
+                    break
+        raise _Damage("wrong block digest", 1 if offset < end else record.length)
+
+    def _framed(self, offset: int) -> Record:
+        """The record at an offset, if its header and both its ends are sound."""
         if self._read(offset, _VERSION_BYTES) not in _VERSION_LINES:
             raise _Damage("no version line")
         header_end = self._search(_END_OF_HEADER, offset)
@@ -142,9 +157,6 @@ class _Reader:
         block = self._read(block_start, block_bytes)
         if self._read(block_start + block_bytes, len(_BLANK_LINE)) != _BLANK_LINE:
             raise _Damage("wrong content length")
-        if not _digest_holds(fields.get("warc-block-digest", ""), block):
-            # Its ends are sound, so whatever looks like a record inside it is only its content.
-            raise _Damage("wrong block digest", length)
         return Record(offset, length, fields, block)
 
     def _search(self, pattern: re.Pattern, offset: int) -> int:

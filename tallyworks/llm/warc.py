@@ -36,7 +36,8 @@ _NOT_IN_A_FIELD = re.compile(r"[\x00-\x20\x7f]")
 
 _RECORD_COLUMNS = ("record_type", "record_id", "refers_to_id", "page_id", "url", "date", "payload")
 _ENTRIES = """file string, offset long, length long, problem string, record_type string,
-    record_id string, refers_to_id string, page_id string, url string, date string, payload binary"""
+    record_id string, refers_to_id string, page_id string, url string, date string,
+    payload binary"""
 
 
 def write_archives(
@@ -103,7 +104,7 @@ def read_archives(
                 for entry in salvage(file, max_record_bytes):
                     yield uri, entry.offset, entry.length, *_described(entry)
 
-    files = spark.read.format("binaryFile").load(os.fspath(path)).select("path")
+    files = spark.read.format("binaryFile").load(os.fspath(path)).select("_metadata.file_path")
     entries = map_rows(files, salvage_archives, _ENTRIES)
     return entries.withColumn("page_id", F.col("page_id").try_cast("long"))
 
