@@ -8,7 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyworks.llm.common.arrays import from_binary, offsets_of, ranges, segment_sums, to_binary
+from tallyworks.llm.common.arrays import (
+    consecutive_runs,
+    from_binary,
+    offsets_of,
+    owners,
+    ranges,
+    segment_sums,
+    to_binary,
+)
 from tallyworks.llm.common.hashing import STEP, mix
 
 _SPACE = ord(" ")
@@ -77,6 +85,13 @@ class Words:
         at_every_byte = np.ndarray(len(self.data) - _PIECE + 1, "<u8", self.data, strides=(1,))
         return at_every_byte[starts] & _PIECE_MASKS[np.minimum(lengths, _PIECE)]
 
+    def runs_of(self, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the first word and the length of each run of flagged words within a text."""
+        flagged = np.flatnonzero(flags)
+        texts = owners(self.counts)[flagged]
+        firsts, lengths = consecutive_runs(flagged, texts)
+        return texts[firsts], flagged[firsts], lengths
+
     def joined(self, keep: np.ndarray) -> pa.Array:
         """For each text, its words that are flagged in ``keep``, joined by one space."""
         kept = offsets_of(segment_sums(keep, self.offsets))

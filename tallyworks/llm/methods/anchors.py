@@ -10,15 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tallyworks.llm.common.arrays import (
-    consecutive_runs,
-    covered,
-    offsets_of,
-    owners,
-    ranges,
-    runs,
-    to_binary,
-)
+from tallyworks.llm.common.arrays import covered, offsets_of, owners, ranges, runs, to_binary
 from tallyworks.llm.common.exchange import pack
 from tallyworks.llm.common.hashing import RollingHash, mix
 from tallyworks.llm.common.words import Words, windows
@@ -78,13 +70,10 @@ def cut_stretches(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words, shared = Words.exact(texts["text"]), texts["shared"]
     positions, lengths = (field.to_numpy() for field in shared.flatten().flatten())
     firsts = positions + np.repeat(words.offsets[:-1], shared.value_lengths().to_numpy())
-    starts = np.flatnonzero(covered(len(words.starts), firsts, firsts + lengths))
-
-    rows = np.searchsorted(words.offsets, starts, "right") - 1
-    firsts, counts = consecutive_runs(starts, rows)
+    rows, starts, counts = words.runs_of(covered(len(words.starts), firsts, firsts + lengths))
     sizes = counts + window - 1
-    content = to_binary(words.hashes()[ranges(starts[firsts], sizes)], offsets_of(sizes))
-    return pa.record_batch(_places(texts, words, rows[firsts], starts[firsts]) | {"words": content})
+    content = to_binary(words.hashes()[ranges(starts, sizes)], offsets_of(sizes))
+    return pa.record_batch(_places(texts, words, rows, starts) | {"words": content})
 
 
 def _anchor_words(window: int) -> int:

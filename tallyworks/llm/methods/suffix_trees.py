@@ -51,18 +51,24 @@ class Stretches:
         places["position"] += self._starts[chosen] - self._offsets[rows]
         return places
 
-    def suffixes(self, chosen: np.ndarray) -> np.ndarray:
-        """The chosen suffixes as records of ``suffix_type``."""
+    def suffixes(self, chosen: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        """The chosen suffixes as records of ``suffix_type``.
+
+        Where a suffix has no neighbour in the tree, because the stretch ends or the neighbour is
+        ``left_out``, it gets a word that no other document has. So every repeat has both its ends.
+        """
         records = np.empty(len(chosen), suffix_type(self._depth))
         for name, values in self.places(chosen).items():
             records[name] = values
-        starts, rows = self._starts[chosen], self._row_numbers[chosen]
-        # Beyond both ends of a stretch stands a word that no other document has.
-        terminator, padded = mix(~records["doc_id"]), np.pad(self._words, 1)
-        records["before"] = np.where(starts == self._offsets[rows], terminator, padded[starts])
-        paths = np.lib.stride_tricks.sliding_window_view(padded[1:], self._depth + 1)[starts]
-        at_end = starts + self._depth == self._offsets[rows + 1]
-        paths[at_end, -1] = terminator[at_end]
+        kept = np.ones(len(self), bool)
+        kept[left_out] = False
+        follows = np.pad(kept[1:] & kept[:-1] & (np.diff(self._row_numbers) == 0), 1)
+
+        starts, words = self._starts[chosen], np.pad(self._words, (0, 1))
+        paths = np.lib.stride_tricks.sliding_window_view(words, self._depth + 1)[starts]
+        terminator = mix(~records["doc_id"])
+        paths[:, -1] = np.where(follows[chosen + 1], paths[:, -1], terminator)
+        records["before"] = np.where(follows[chosen], words[starts - 1], terminator)
         records["path"] = paths
         return records
 

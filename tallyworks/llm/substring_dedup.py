@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.functions.numbers import or_zero
 from tallyworks.llm.common.arrays import covered, runs, segment_sums
@@ -55,6 +56,8 @@ _MOST_FREQUENT_PREFIXES = 1 << 24
 _BYTES_PER_WORD = 6
 _BYTES_PER_PACK = 8 * PIECE_BYTES
 _TEXT_KEY = ["doc_id", "version"]
+_SPANS = "array<struct<start int, end int>>"
+_CLEANED = f"text string, n_words long, n_removed long, removed {_SPANS}"
 
 
 def remove_repeats(
@@ -63,7 +66,7 @@ def remove_repeats(
     """Remove each word within ``min_words`` consecutive words that a smaller ``doc_id`` has too.
 
     Every row is returned. Its ``text`` becomes the kept words, joined by one space, and it gains
-    ``n_words``, ``n_removed`` and ``repeats``: the maximal repeats as ranges of word positions.
+    ``n_words``, ``n_removed`` and ``removed``: the passages cut out, as ranges of word positions.
     Words are compared exactly, and on the input, not on what is left of it.
 
     A null text counts as empty. A document does not repeat itself, so rows that share an id are
@@ -76,12 +79,11 @@ def remove_repeats(
     texts = rows.drop("row").where(F.col("doc_id").isNotNull())
     marked = rows.join(_find_repeats(texts, min_words, group_suffixes), _TEXT_KEY, "left")
 
-    repeats = F.coalesce("repeats", F.array())
-    kept = from_text(_cut_out, "text string, n_words long, n_removed long", "text", repeats)
+    cleaned = from_text(_cut_out, _CLEANED, "text", F.coalesce("repeats", F.array()))
     row = F.col("row")
-    for name in ("text", "n_words", "n_removed"):
-        row = row.withField(name, kept[name])
-    return marked.select(row.withField("repeats", repeats).alias("row")).select("row.*")
+    for name in StructType.fromDDL(_CLEANED).names:
+        row = row.withField(name, cleaned[name])
+    return marked.select(row.alias("row")).select("row.*")
 
 
 def _find_repeats(texts: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
@@ -97,8 +99,7 @@ def _find_repeats(texts: DataFrame, depth: int, group_suffixes: int) -> DataFram
 
         # No repeat lies within another, so the ends pair up in their order.
         spans = F.arrays_zip(ordered("opens", 0), ordered("closes", depth))
-        repeats = spans.cast("array<struct<start int, end int>>").alias("repeats")
-        return materialize(ends.groupBy(*_TEXT_KEY).agg(repeats))
+        return materialize(ends.groupBy(*_TEXT_KEY).agg(spans.cast(_SPANS).alias("repeats")))
 
 
 def _suspect_stretches(
@@ -149,7 +150,7 @@ def _repeat_ends(
                 turns, group = np.divmod(prefixes % (rounds * groups), groups)
                 turns[too_frequent] = -1
                 chosen = np.flatnonzero(turns == turn)
-                yield pack(piece.suffixes(chosen), group[chosen])
+                yield pack(piece.suffixes(chosen, too_frequent), group[chosen])
 
         dealt = map_batches(stretches, deal_suffixes, PACKED)
         return map_buckets(dealt, suffix_type(depth), build_subtree, REPEAT_ENDS)
@@ -210,9 +211,14 @@ def _cut_out(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
     first_words = np.repeat(words.offsets[:-1], repeats.value_lengths().to_numpy())
     starts, ends = (first_words + field.to_numpy() for field in repeats.flatten().flatten())
     removed = covered(len(words.starts), starts, ends)
+
+    rows, firsts, lengths = words.runs_of(removed)
+    limits = (np.stack([firsts, firsts + lengths]) - words.offsets[rows]).astype(np.int32)
+    spans = pa.StructArray.from_arrays(list(limits), ["start", "end"])
     fields = {
         "text": words.joined(~removed),
         "n_words": words.counts,
         "n_removed": segment_sums(removed, words.offsets),
+        "removed": pa.ListArray.from_arrays(np.searchsorted(rows, range(len(texts) + 1)), spans),
     }
     return pa.record_batch(fields).to_struct_array()
