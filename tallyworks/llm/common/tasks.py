@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import sys
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -41,7 +42,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = scratch_folder(spark), "tallyworks-tasks.zip"
+    folder, name = scratch_folder(spark), f"tallyworks-{uuid.uuid4().hex}.zip"
     folder.write_note(name, content.getvalue())
     spark.sparkContext.addPyFile((folder / name).uri())
     _supplied.add(spark.sparkContext)

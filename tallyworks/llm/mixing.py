@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.common.arrays import from_binary, segment_sums
 from tallyworks.llm.common.tasks import from_text
 from tallyworks.llm.common.words import Words
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import Scratch, materialize
 
 Source = str | None
 
@@ -94,7 +94,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row, unchanged, as many times as ``plan_mix`` says. The texts are never shuffled."""
-    cuts = _cuts(materialize(_measured(docs, mix)), mix)
+    with Scratch() as scratch:
+        cuts = _cuts(scratch.store(_measured(docs, mix)), mix)
     rows = _with_copies(_measured(docs, mix, F.struct("*").alias("row")), cuts)
     return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 

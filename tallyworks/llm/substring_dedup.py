@@ -117,7 +117,8 @@ def _suspect_stretches(
     def cut_stretches(batches: Batches) -> Batches:
         return (anchors.cut_stretches(piece, depth) for piece in pieces(batches, "text"))
 
-    dealt = map_batches(texts, deal_anchors, PACKED)
+    # Where a record goes depends on its batch, so a task that is run again needs the same batches.
+    dealt = map_batches(texts.sortWithinPartitions(*_TEXT_KEY), deal_anchors, PACKED)
     windows = map_buckets(dealt, anchors.ANCHOR, anchors.shared_windows, anchors.SHARED_WINDOWS)
     shared = F.collect_set(F.struct("position", "windows")).alias("shared")
     suspects = texts.join(scratch.store(windows.groupBy(*_TEXT_KEY).agg(shared)), _TEXT_KEY)
@@ -149,8 +150,9 @@ def _repeat_ends(
                 prefixes, too_frequent = plan.route(piece)
                 turns, group = np.divmod(prefixes % (rounds * groups), groups)
                 turns[too_frequent] = -1
-                chosen = np.flatnonzero(turns == turn)
-                yield pack(piece.suffixes(chosen, too_frequent), group[chosen])
+                due = np.flatnonzero(turns == turn)
+                for chosen in np.array_split(due, len(due) // group_suffixes + 1):
+                    yield pack(piece.suffixes(chosen, too_frequent), group[chosen])
 
         dealt = map_batches(stretches, deal_suffixes, PACKED)
         return map_buckets(dealt, suffix_type(depth), build_subtree, REPEAT_ENDS)
