@@ -34,10 +34,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             scratch.release(stars)
             return labels.drop("settled")
 
-        moved = stars
-        for end in ("other", "node"):
-            label = labels.select("node", "component").toDF(end, f"{end}_component")
-            moved = join_lookup(moved, label, [end])
+        # Many nodes may point at one, but a node points at no more than one for each batch.
+        targets = labels.select(F.col("node").alias("other"), F.col("component").alias("target"))
+        moved = join_lookup(stars, targets, ["other"]).join(labels.drop("settled"), "node")
         merged = scratch.store(map_batches(moved.drop("other"), _merge_into_stars, LINKS))
         scratch.release(stars, labels)
         stars = merged

@@ -23,14 +23,15 @@ from tallyworks.llm.common.components import LINKS
 from tallyworks.llm.common.tasks import map_groups, numpy_columns
 from tallyworks.llm.methods.minhash import MinHash
 from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.sizing import shuffle_partitions
 from tallyworks.sources.scratch import Scratch
 
-# The ``band`` of a group that is not the bucket of one band.
-NO_BAND = -1
-
 # A member counts as one, and as one more for every so many shingles, which bounds a block's bytes.
 _SHINGLES_PER_MEMBER = 2000
 
+# Smaller blocks than this would be copied to too many tiles for the little that they even out.
+_SMALLEST_BLOCK = 128
+
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -44,7 +45,8 @@ def links_within(
 ) -> DataFrame:
     """Confirmed ``LINKS`` that connect all the components which the groups' similar pairs connect.
 
-    ``groups`` has ``group``, ``band``, ``doc_id``, ``n_shingles``, ``component`` and ``probing``.
+    ``groups`` has ``group``, ``doc_id``, ``component``, ``probing`` and ``bands``. A pair may meet
+    in many groups. It is compared where ``bands`` has the bit of the first band that it shares.
     """
 
     def screen_tiles(tiles: pa.RecordBatch) -> pa.RecordBatch:
@@ -54,8 +56,11 @@ def links_within(
         ends = np.array(list(_confirm(tiles, minhash)), np.int64).reshape(-1, 2)
         return pa.record_batch({"node": ends[:, 0], "other": ends[:, 1]})
 
-    signatures = sketches.select("doc_id", "signature", "buckets")
-    tiles = _tiles(scratch.store(groups), block_size, scratch).join(signatures, "doc_id")
+    signatures = sketches.select("doc_id", "n_shingles", "signature", "buckets")
+    members = scratch.store(groups.join(signatures, "doc_id"))
+    # A tile has two blocks, and should not outweigh an average task.
+    even_block = max(members.count() // (2 * shuffle_partitions(members)), _SMALLEST_BLOCK)
+    tiles = _tiles(members, min(block_size, even_block), scratch)
     schema = "tile long, doc_id long, component long, partners array<long>"
     screened = map_groups(tiles, "tile", screen_tiles, schema)
     return scratch.store(map_groups(screened.join(sets, "doc_id"), "tile", confirm_tiles, LINKS))
@@ -80,10 +85,7 @@ def _tiles(groups: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
     cell = F.explode(F.when(F.col("probing"), as_both).otherwise(as_target))
     return sized.withColumn("cell", cell).select(
         F.xxhash64("group", "cell").alias("tile"),
-        "band",
-        "doc_id",
-        "component",
-        "probing",
+        *groups.columns,
         (F.col("probing") & (F.floor(F.col("cell") / width) == row)).alias("probe"),
         (F.col("cell") % width == column).alias("target"),
     )
@@ -102,7 +104,7 @@ def _screen(tiles: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
 
 def _promising_pairs(tiles: pa.RecordBatch, minhash: MinHash) -> Iterator[np.ndarray]:
     """Row numbers of probes above those of their targets, in the order of the probes."""
-    tile, band, component, probing = numpy_columns(tiles, "tile", "band", "component", "probing")
+    tile, bands, component, probing = numpy_columns(tiles, "tile", "bands", "component", "probing")
     probes, targets = map(np.flatnonzero, numpy_columns(tiles, "probe", "target"))
     signatures = from_binary(tiles["signature"], np.uint64)[0].reshape(len(tiles), -1)
     buckets = tiles["buckets"].flatten().to_numpy().reshape(len(tiles), -1)
@@ -111,21 +113,22 @@ def _promising_pairs(tiles: pa.RecordBatch, minhash: MinHash) -> Iterator[np.nda
     for part in slices(ends - firsts, _PAIRS_AT_ONCE):
         counts = ends[part] - firsts[part]
         pairs = np.stack([np.repeat(probes[part], counts), targets[ranges(firsts[part], counts)]])
-        # Two probing members meet twice, and two members of a bucket in every band that they share.
+        # Two probing members meet twice, once in each role.
         pairs = pairs[:, ~probing[pairs[1]] | np.greater(*component[pairs])]
         pairs = pairs[:, minhash.estimate(*signatures[pairs]) >= minhash.lowest_estimate]
-        first_shared = np.equal(*buckets[pairs]).argmax(axis=1)
-        yield pairs[:, (band[pairs[0]] == NO_BAND) | (band[pairs[0]] == first_shared)]
+        shared = np.equal(*buckets[pairs])
+        is_here = bands[pairs[0]] >> shared.argmax(axis=1) % 64 & 1 == 1
+        yield pairs[:, shared.any(axis=1) & is_here]
 
 
 def _confirm(tiles: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[int, int]]:
     """Compare partners on their full sets, unless their tile has connected them already."""
-    shingles, offsets = from_binary(tiles["shingles"], np.uint64)
-    doc_ids, components, partners = numpy_columns(tiles, "doc_id", "component", "partners")
+    doc_ids, components = numpy_columns(tiles, "doc_id", "component")
+    shingles, partners = numpy_columns(tiles, "shingles", "partners")
     for first, count in zip(*runs(tiles["tile"].to_numpy())):
         rows, sets, joined = range(first, first + count), defaultdict(list), _Unions()
         for row in rows:
-            sets[doc_ids[row]].append(shingles[offsets[row] : offsets[row + 1]])
+            sets[doc_ids[row]].append(shingles[row])
             joined.unite(doc_ids[row], components[row])
         for doc_id, partner in ((doc_ids[row], other) for row in rows for other in partners[row]):
             compared = (minhash.are_similar(*two) for two in product(sets[doc_id], sets[partner]))

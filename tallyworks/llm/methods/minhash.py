@@ -56,15 +56,16 @@ class MinHash:
         lengths = np.minimum(words.counts, self.shingle_words)
         counts = words.counts - lengths + (lengths > 0)
         starts = ranges(words.offsets[:-1], counts)
-        shingles = RollingHash(words.hashes()).of(starts, np.repeat(lengths, counts))
+        shingles = RollingHash(words.hashes()).of(starts, np.repeat(lengths, counts)).view(np.int64)
         for first, end in pairwise(offsets_of(counts).tolist()):
             shingles[first:end].sort()
         firsts, _ = runs(shingles, owners(counts))
         return shingles[firsts], np.searchsorted(firsts, offsets_of(counts))
 
-    def packed_sets(self, texts: pa.Array) -> pa.Array:
-        """``shingle_sets`` as a binary value per text."""
-        return to_binary(*self.shingle_sets(texts))
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """``shingle_sets`` as a list per text."""
+        shingles, offsets = self.shingle_sets(texts)
+        return pa.ListArray.from_arrays(offsets, shingles)
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         """A ``SKETCH`` of each text. Equal sets have the same 128-bit ``digest``."""

@@ -4,8 +4,10 @@
 2. Representatives that share the bucket of any band are candidates.
 3. Each candidate is compared with the *pivot* of its bucket, the member with the smallest id. This
    connects a group of copies of any size in linear time.
-4. Where the other members of a bucket are still in several components, those outside the largest
-   are compared with all the rest. So no bucket is capped, and no link that matters is passed over.
+4. Candidates that share too few shingles with all other components together are set aside. This
+   settles, again in linear time, the many documents that have only boilerplate in common.
+5. Where a pivot's remaining candidates are in several components, those outside the largest are
+   compared with the rest. So no bucket is capped, and no link that matters is passed over.
 
 A comparison first estimates the similarity from the packed signatures, and confirms what is left on
 the full sets.
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.common.components import connected_components
 from tallyworks.llm.common.documents import ids_and_texts, without_ids
 from tallyworks.llm.common.tasks import from_text
-from tallyworks.llm.methods.link_search import NO_BAND, links_within
+from tallyworks.llm.methods.link_search import links_within
 from tallyworks.llm.methods.minhash import SKETCH, MinHash
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.ranking import top_row_per_key
@@ -48,14 +50,17 @@ def find_near_copies(
         sketches = scratch.store(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         representatives = scratch.store(top_row_per_key(linkable, ["digest"], [F.col("doc_id")]))
-        members = _bucket_members(representatives, scratch)
+        members = _candidates(representatives, scratch)
         sets = scratch.store(_shingle_sets(texts, members, minhash))
 
         def search(groups: DataFrame) -> DataFrame:
             return links_within(groups, representatives, sets, minhash, block_size, scratch)
 
-        by_pivots = connected_components(search(_pivot_groups(members)), scratch)
-        further = search(_split_buckets(members, by_pivots, scratch))
+        by_pivots = connected_components(search(_probed_by_pivots(members)), scratch)
+        others = _with_component(members.where(F.col("doc_id") != F.col("group")), by_pivots)
+        unsettled = _probed_by_minorities(scratch.store(others), scratch)
+        hopeful = _within_reach(unsettled, sets, minhash.threshold, scratch)
+        further = search(_probed_by_minorities(scratch.store(hopeful), scratch))
         links = further.union(by_pivots).union(_equal_sets(linkable, representatives))
         grouped = _with_component(sketches, connected_components(links, scratch))
         return materialize(
@@ -73,44 +78,61 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     return without_ids(docs, find_near_copies(docs, minhash).where(~F.col("kept")))
 
 
-def _bucket_members(representatives: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of each bucket that has several, with its ``pivot``."""
-    bands = F.posexplode("buckets").alias("band", "bucket")
-    entries = representatives.select("doc_id", "n_shingles", bands)
-    ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    shared = scratch.store(ends.where(F.col("size") > 1).drop("size"))
-    return scratch.store(join_lookup(entries, shared, ["bucket"]))
+def _candidates(representatives: DataFrame, scratch: Scratch) -> DataFrame:
+    """A ``group`` for each pivot: the members of its buckets, with a mask of those ``bands``."""
+    entries = representatives.select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
+    pivot, size = F.min("doc_id").alias("group"), F.count("*").alias("size")
+    sizes = entries.groupBy("bucket").agg(pivot, size)
+    shared = scratch.store(sizes.where(F.col("size") > 1).drop("size"))
+    members = join_lookup(entries, shared, ["bucket"]).groupBy("group", "doc_id")
+    return scratch.store(members.agg(F.expr("bit_or(shiftleft(1L, band % 64))").alias("bands")))
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """The full sets of the candidates. Those of all documents would be larger than the corpus."""
     candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-    shingles = from_text(minhash.packed_sets, "binary", "text")
+    shingles = from_text(minhash.shingle_lists, "array<long>", "text")
     return candidates.select("doc_id", shingles.alias("shingles"))
 
 
-def _pivot_groups(members: DataFrame) -> DataFrame:
-    """A group for each pivot, which probes the members of all its buckets."""
-    return members.select(
-        F.col("pivot").alias("group"),
-        F.lit(NO_BAND).alias("band"),
-        "doc_id",
-        "n_shingles",
-        F.col("doc_id").alias("component"),
-        (F.col("doc_id") == F.col("pivot")).alias("probing"),
-    ).distinct()
+def _probed_by_pivots(members: DataFrame) -> DataFrame:
+    is_pivot, all_bands = F.col("doc_id") == F.col("group"), F.lit(-1).cast("long")
+    return members.withColumns(
+        {"component": F.col("doc_id"), "probing": is_pivot, "bands": all_bands}
+    )
 
 
-def _split_buckets(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """A group for each bucket that spans components. All but the largest of them are probing."""
-    others = members.where(F.col("doc_id") != F.col("pivot")).drop("pivot")
-    placed = scratch.store(_with_component(others, components).withColumnRenamed("bucket", "group"))
+def _within_reach(
+    members: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """The members whose component shares enough shingles with the others for them to be linked."""
+    placed = sets.join(members.select("doc_id", "component").distinct(), "doc_id")
+    entries = placed.select(
+        "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    held = scratch.store(entries.groupBy("shingle", "component").agg(F.min("size").alias("size")))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("component")
+    )
+    # What a component holds, less what it holds alone. No join is needed, so no shingle is hot.
+    private = holders.where(F.col("holders") == 1).withColumn("shared", F.lit(-1))
+    tally = held.withColumn("shared", F.lit(1)).unionByName(private, allowMissingColumns=True)
+    reach = tally.groupBy("component").agg(
+        (F.sum("shared") >= F.floor(F.min("size") * threshold)).alias("enough")
+    )
+    hopeful = scratch.store(reach.where("enough").drop("enough"))
+    scratch.release(held)
+    return join_lookup(members, hopeful, ["component"])
+
+
+def _probed_by_minorities(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The groups that span several components, of which all but the largest are probing."""
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    parts = placed.groupBy("group", "component").count()
-    buckets = parts.groupBy("group").agg(largest, F.count("*").alias("parts"))
-    split = scratch.store(buckets.where(F.col("parts") > 1).drop("parts"))
+    parts = members.groupBy("group", "component").count()
+    groups = parts.groupBy("group").agg(largest, F.count("*").alias("parts"))
+    split = scratch.store(groups.where(F.col("parts") > 1).drop("parts"))
     probing = F.col("component") != F.col("largest")
-    return join_lookup(placed, split, ["group"]).withColumn("probing", probing).drop("largest")
+    return join_lookup(members, split, ["group"]).withColumn("probing", probing).drop("largest")
 
 
 def _equal_sets(linkable: DataFrame, representatives: DataFrame) -> DataFrame:
