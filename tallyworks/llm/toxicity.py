@@ -10,6 +10,7 @@ let one form of a word speak for the others. Nothing but the text enters a score
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,15 +61,16 @@ def train_toxicity_model(
     labels: DataFrame,
     max_rows: int = 50_000,
     max_terms: int = 1024,
-    min_evidence: float = 15.0,
+    strictness: float = 2.0,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) marks.
 
     The model is fitted on a fixed random sample of at most ``max_rows`` labelled documents, with
     their whole texts. Spark counts all their terms and picks the ``max_terms`` that say most about
-    the label, among those with a G statistic of ``min_evidence`` or more. Only which of these terms
-    each document has is collected: at most ``max_rows * max_terms`` numbers.
+    the label. More documents bring more terms that do so by chance, so a term's G statistic must
+    reach ``strictness`` times the logarithm of their number. Only which of the picked terms each
+    document has is collected: at most ``max_rows * max_terms`` numbers.
 
     Labels with a null, or without a document, are not used. A document labelled twice is toxic if
     either label says so, and of rows that share an id the lowest text is used. With nothing to
@@ -80,7 +82,7 @@ def train_toxicity_model(
     labelled = ids_and_texts(docs).join(sample, "doc_id")
     with Scratch() as scratch:
         examples = scratch.store(top_row_per_key(labelled, ["doc_id"], [F.col("text")]))
-        terms = _telling_terms(examples, max_terms, min_evidence)
+        terms = _telling_terms(examples, max_terms, strictness)
         rows = examples.select("doc_id", "toxic", _features(terms)).toArrow().sort_by("doc_id")
 
     if not rows.num_rows:
@@ -145,7 +147,7 @@ def _distinct_per_text(text_numbers: np.ndarray, terms: np.ndarray) -> tuple[np.
     return np.divmod(distinct(text_numbers << _TERM_BITS | terms), 1 << _TERM_BITS)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> np.ndarray:
+def _telling_terms(examples: DataFrame, max_terms: int, strictness: float) -> np.ndarray:
     """The terms whose presence is furthest from independent of the label."""
     all_toxic, all_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     counts = (
@@ -156,7 +158,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = _entropy(toxic, clean) + _entropy(all_toxic - toxic, all_clean - clean)
     evidence = 2 * (_entropy(F.lit(all_toxic), F.lit(all_clean)) - apart)
-    telling = counts.where(evidence >= min_evidence)
+    telling = counts.where(evidence >= strictness * math.log1p(all_toxic + all_clean))
     best = top_k(telling, [evidence.desc(), F.col("term")], max_terms).collect()
     return np.array(sorted(row.term for row in best), np.int64)
 
