@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.predicates import all_present
 from tallyworks.operators.sizing import computed_once, is_small
-from tallyworks.operators.skew import SALT, salt_hot_keys
+from tallyworks.operators.skew import SALT, common_key, hash_bucket, salt_hot_keys
 from tallyworks.sources.scratch import materialize
 
 # The joins that decide each row of the left side on its own, so that salting cannot change them.
@@ -22,6 +22,9 @@ _ROW_WISE_JOINS = ("inner", "left", "left_semi", "left_anti")
 # A group is large if it has more than one in so many of the rows, which bounds their number.
 _MOST_LARGE_GROUPS = 65_536
 
+# A sieve is broadcast, and holds at most 2 ** 20 numbers however many keys it is made from.
+_SIEVE_BITS = 20
+
 
 def join_lookup(
     rows: DataFrame,
@@ -52,6 +55,25 @@ def join_lookup(
     return rows.join(lookup, condition, how).drop(*lookup_keys, SALT)
 
 
+def sieved(rows: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key is in ``selection``, and few others if that has few keys.
+
+    Spark takes a selection from a large table to be large too, and would shuffle all of ``rows``
+    for a join before finding out otherwise. The hash buckets of its keys need no such knowledge.
+    """
+    if is_small(rows):
+        return rows
+    bucket = hash_bucket(common_key(rows, selection, keys), _SIEVE_BITS)
+    sieve = F.broadcast(selection.select(bucket.alias("_sieve")).distinct())
+    return rows.join(sieve, bucket == F.col("_sieve"), "left_semi")
+
+
+def join_selection(rows: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_lookup`` for a lookup that is likely to be a tiny part of a large table."""
+    likely = rows if is_small(selection) else sieved(rows, selection, keys)
+    return join_lookup(likely, selection, keys)
+
+
 def join_own_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
 ) -> DataFrame:
@@ -113,8 +135,6 @@ def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     if is_small(children):
         return parents.join(children, list(keys), "left")
     children = children.where(all_present(*keys)).withColumn("_child", F.lit(True))
-    if is_small(parents):
-        children = children.join(parents, list(keys), "left_semi")
     children, parents, keys = salt_hot_keys(children, parents, keys, exact=True)
     # A salted parent has children, so a salt that happened to get none must not give a row.
     wanted = F.col("_child") | (F.col(SALT) == 0)

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.ordering import ascending, descending
-from tallyworks.functions.predicates import is_number
-from tallyworks.operators.joins import rows_with_match
+from tallyworks.functions.predicates import all_present, is_number
 from tallyworks.operators.sizing import shuffle_partitions
 from tallyworks.operators.skew import SPREAD, with_spread
 
@@ -69,8 +68,14 @@ def rows_at_max(df: DataFrame, value: str) -> DataFrame:
 
 
 def highest_with_match(df: DataFrame, other: DataFrame, keys: Sequence[str], value: str) -> Column:
-    """The highest ``value`` among the rows of ``df`` whose key occurs in ``other``."""
-    return _highest(rows_with_match(df, other, keys), value).scalar()
+    """The highest ``value`` among the rows of ``df`` whose key occurs in ``other``.
+
+    One aggregation folds both sides into a row per key, so keys may be hot on either.
+    """
+    matches = other.select(*keys, F.lit(True).alias("_matched"))
+    both = df.where(is_number(value)).unionByName(matches, allowMissingColumns=True)
+    per_key = both.groupBy(*keys).agg(F.max(value).alias(value), F.max("_matched").alias("_found"))
+    return _highest(per_key.where(all_present(*keys, "_found")), value).scalar()
 
 
 def _highest(df: DataFrame, value: str) -> DataFrame:

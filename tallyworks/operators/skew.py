@@ -45,6 +45,17 @@ def with_spread(df: DataFrame) -> DataFrame:
         return df.withColumn(SPREAD, F.xxhash64(*parts, F.lit(0)))
 
 
+def common_key(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> Column:
+    """The keys as one value of one type for both sides, as a number's hash depends on its width."""
+    common = first.select(*keys).union(second.select(*keys)).schema
+    return F.struct(*(F.col(key.name).cast(key.dataType).alias(key.name) for key in common))
+
+
+def hash_bucket(key: Column, bits: int) -> Column:
+    """One of ``2 ** bits`` buckets."""
+    return F.xxhash64(key).bitwiseAND(2**bits - 1)
+
+
 def salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, exact: bool = False
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -59,11 +70,8 @@ def salt_hot_keys(
     they are counted one by one, so a salted key is sure to have rows.
     """
     shares = min(shuffle_partitions(rows) * _SLICES_PER_PARTITION, _MOST_SLICES)
-    # Equal numbers of different widths hash differently, so both sides use a common type.
-    common = rows.select(*keys).union(lookup.select(*keys)).schema
-    bucket = F.struct(*(F.col(key.name).cast(key.dataType).alias(key.name) for key in common))
-    if not exact:
-        bucket = F.xxhash64(bucket).bitwiseAND(2 ** (shares * _BUCKETS_PER_SLICE).bit_length() - 1)
+    key = common_key(rows, lookup, keys)
+    bucket = key if exact else hash_bucket(key, (shares * _BUCKETS_PER_SLICE).bit_length())
 
     # Fewer than _MOST_SLICES rows, whatever the size of the data.
     hot_buckets = F.broadcast(_hot_buckets(rows, bucket, shares))

@@ -11,7 +11,7 @@ from tallyworks.functions.numbers import or_zero
 from tallyworks.functions.ordering import ascending, descending
 from tallyworks.functions.predicates import all_present
 from tallyworks.operators.counting import distinct_count
-from tallyworks.operators.joins import join_children, join_lookup
+from tallyworks.operators.joins import join_children, join_selection, sieved
 from tallyworks.operators.ranking import sorted_by, top_k_per_key
 from tallyworks.operators.skew import SPREAD, with_spread
 from tallyworks.sources.tables import Tables, read_table
@@ -59,7 +59,7 @@ def orders_of_named_customers(
 ) -> DataFrame:
     """The orders of customers with one of the given first names, sorted by customer id."""
     orders = _orders_to_list(spark, tables, *_ORDER_LINE)
-    lines = join_lookup(orders, _named_customers(spark, tables, names), ["cust_id"])
+    lines = join_selection(orders, _named_customers(spark, tables, names), ["cust_id"])
     return sorted_by(lines, "cust_id", SPREAD).select("first_name", *_ORDER_LINE)
 
 
@@ -74,7 +74,8 @@ def named_customers_with_any_orders(
 ) -> DataFrame:
     """Customers with one of the given first names and their orders, if any; sorted by their id."""
     customers = _named_customers(spark, tables, names)
-    lines = join_children(customers, _orders_to_list(spark, tables, *_ORDER_LINE), ["cust_id"])
+    orders = sieved(_orders_to_list(spark, tables, *_ORDER_LINE), customers, ["cust_id"])
+    lines = join_children(customers, orders, ["cust_id"])
     return sorted_by(lines, "cust_id", SPREAD).select("first_name", *_ORDER_LINE)
 
 

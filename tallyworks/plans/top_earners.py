@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.groups import rows_at_group_max
-from tallyworks.operators.joins import join_children, join_lookup
+from tallyworks.operators.joins import join_children, join_selection, sieved
 from tallyworks.operators.ranking import highest_with_match, rows_at_max
 from tallyworks.sources.tables import Tables, read_table
 
@@ -30,7 +30,7 @@ def top_earner_titles(spark: SparkSession, tables: Tables) -> DataFrame:
     titles = read_titles(spark, tables)
     top_salary = highest_with_match(workers, titles, ["worker_id"], "salary")
     earners = workers.where(F.col("salary") == top_salary)
-    return join_lookup(titles, earners, ["worker_id"]).select("worker_title")
+    return join_selection(titles, earners, ["worker_id"]).select("worker_title")
 
 
 TOP_EARNER_TITLES_SQL = """
@@ -62,7 +62,7 @@ def overall_top_earner_titles(spark: SparkSession, tables: Tables) -> DataFrame:
     An untitled top earner gives no row, and no runner-up takes their place.
     """
     earners = _overall_top_earners(spark, tables)
-    titled = join_lookup(read_titles(spark, tables), earners, ["worker_id"])
+    titled = join_selection(read_titles(spark, tables), earners, ["worker_id"])
     return titled.select("measure", "worker_title")
 
 
@@ -75,7 +75,8 @@ FROM ({_OVERALL_TOP_EARNERS_SQL}) JOIN worker_titles ON worker_ref_id = worker_i
 def top_earners_with_untitled(spark: SparkSession, tables: Tables) -> DataFrame:
     """The best-paid of all workers, by salary and by base pay, with their titles or a null."""
     earners = _overall_top_earners(spark, tables)
-    titled = join_children(earners, read_titles(spark, tables), ["worker_id"])
+    titles = sieved(read_titles(spark, tables), earners, ["worker_id"])
+    titled = join_children(earners, titles, ["worker_id"])
     return titled.select("measure", "worker_id", "worker_title")
 
 
@@ -92,7 +93,7 @@ def department_top_earner_titles(spark: SparkSession, tables: Tables) -> DataFra
     """
     workers = read_table(spark, tables, "workers", "department", "worker_id", "salary")
     earners = rows_at_group_max(workers, ["department"], "salary")
-    titled = join_lookup(read_titles(spark, tables), earners, ["worker_id"])
+    titled = join_selection(read_titles(spark, tables), earners, ["worker_id"])
     return titled.select("department", "worker_id", "salary", "worker_title")
 
 

@@ -6,6 +6,6 @@ result. Called again with the same ``work_dir``, it goes on where it stopped; wi
 afresh in a scratch folder. A ``Pace`` sets the batch size, or keeps the query running.
 
 No row is dropped for being late, so there are no watermarks and state never expires. State per
-product, bike or post is held in RocksDB. What grows with the log itself, such as the ids seen so
-far, is kept in Parquet in ``work_dir/memory``, of which a batch reads only what it needs.
+product, event name or post is held in RocksDB. What grows with the log itself, such as the ids
+seen so far, is kept in Parquet in ``work_dir/memory``, of which a batch reads only what it needs.
 """

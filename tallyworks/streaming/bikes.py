@@ -18,4 +18,4 @@ def stream_last_use_per_bike(
     trips = read_stream(spark, tables, "bike_trips", RETURN_COLUMNS, pace.files_per_batch)
     latest = F.max("last_used").alias("last_used")
     folder = stream_folder(spark, work_dir, "stream_last_use_per_bike")
-    return keep_merged(last_returns(trips), ["bike_number"], latest, folder, pace)
+    return keep_merged(trips, last_returns, ["bike_number"], latest, folder, pace)

@@ -53,15 +53,20 @@ def keep_snapshot(aggregate: DataFrame, folder: Folder, pace: Pace) -> DataFrame
 
 
 def keep_merged(
-    changes: DataFrame, keys: Sequence[str], merge: Column, folder: Folder, pace: Pace
+    stream: DataFrame,
+    summarise: Transformation,
+    keys: Sequence[str],
+    merge: Column,
+    folder: Folder,
+    pace: Pace,
 ) -> DataFrame:
-    """Fold the changes of each batch into the stored rows, by the aggregate ``merge``."""
-    table = result_table(folder, changes.schema, pace)
+    """Fold each batch's summary into the stored rows by the aggregate ``merge``, without state."""
+    table = result_table(folder, summarise(stream).schema, pace)
 
     def next_version(batch: DataFrame) -> AbstractContextManager[DataFrame]:
-        return nullcontext(table.read().unionByName(batch).groupBy(*keys).agg(merge))
+        return nullcontext(table.read().unionByName(summarise(batch)).groupBy(*keys).agg(merge))
 
-    return run_into_table(changes, "update", next_version, table, folder, pace)
+    return run_into_table(stream, "append", next_version, table, folder, pace)
 
 
 def keep_appending(

@@ -27,8 +27,9 @@ def sides(spark):
 def skewed(spark, tmp_path):
     """A Parquet table in which a third of the rows are exact copies of one row."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    spark.range(0, ROWS, 1, 4).select(key.alias("key")).write.parquet(str(tmp_path / "skewed"))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    spark.range(0, ROWS, 1, 7).select(key.alias("key")).write.parquet(str(tmp_path / "skewed"))
+    as_planned = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "8"}
+    with settings(spark, as_planned):
         yield spark.read.parquet(str(tmp_path / "skewed"))
 
 

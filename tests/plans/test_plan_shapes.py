@@ -51,9 +51,14 @@ def test_reactions_filter_posts_by_a_semi_join(spark, sample_tables):
         ("salary_vs_department_mean", "workers"),
         ("above_department_mean", "workers"),
         ("stays_vs_room_means", "hotel_stays"),
+        ("overall_top_earner_titles", "worker_titles"),
+        ("department_top_earner_titles", "worker_titles"),
+        ("top_earners_with_untitled", "worker_titles"),
+        ("orders_of_named_customers", "online_orders"),
+        ("named_customers_with_any_orders", "online_orders"),
     ],
 )
-def test_a_large_table_is_not_shuffled_to_meet_its_means(
+def test_a_large_table_is_not_shuffled_to_meet_a_small_summary(
     spark, larger_tables, no_broadcast, name, table
 ):
     report = REPORTS[name](spark, larger_tables)
