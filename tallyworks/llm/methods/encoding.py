@@ -14,13 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyworks.llm.common.arrays import from_binary
+from tallyworks.llm.common.arrays import from_binary, offsets_of, to_binary
 
 # A worker remembers the ids of twice this many words at most, in about 100 MB.
 _WORDS_PER_GENERATION = 350_000
 _LONGEST_REMEMBERED_WORD = 40
 
-_TEXTS_PER_CALL = 4096
+# The library spends as long on setting a text up as on encoding a word, so words go in lines.
+_WORDS_PER_LINE = 32
 
 _PROBE = " One two's\tthree,\r\n\n4.5  \x0b(é) ́six\x0c"
 
@@ -58,11 +59,11 @@ class Encoder:
         if self.by_word:
             words = pc.ascii_split_whitespace(texts)
             coded = words.flatten().dictionary_encode()
-            spelled = pa.array(loaded.encode_words(_strings(coded.dictionary)), pa.large_binary())
+            spelled = pa.array(loaded.encode_words(_objects(coded.dictionary)), pa.large_binary())
             ids, word_offsets = from_binary(spelled.take(coded.indices), np.uint32)
             offsets = word_offsets[words.offsets.to_numpy()]
         else:
-            spelled = pa.array(loaded.encode(_strings(texts)), pa.large_binary())
+            spelled = pa.array(loaded.encode(_objects(texts)), pa.large_binary())
             ids, offsets = from_binary(spelled, np.uint32)
         return np.diff(offsets) + 1, np.insert(ids, offsets[1:], self.end_id)
 
@@ -80,12 +81,8 @@ class _Loaded:
         self._older: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        return [
-            array("I", encoding.ids).tobytes()
-            for call in calls
-            for encoding in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        ]
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def encode_words(self, words: Sequence[str]) -> list[bytes]:
         if len(self._recent) > _WORDS_PER_GENERATION:
@@ -93,7 +90,7 @@ class _Loaded:
         spelled = list(map(self._recent.get, words))
         missing = [place for place, ids in enumerate(spelled) if ids is None]
         unknown = [words[place] for place in missing if words[place] not in self._older]
-        fresh = dict(zip(unknown, self.encode(unknown)))
+        fresh = dict(zip(unknown, self._encode_in_lines(unknown)))
         for place in missing:
             word = words[place]
             spelled[place] = fresh[word] if word in fresh else self._older[word]
@@ -101,6 +98,16 @@ class _Loaded:
                 self._recent[word] = spelled[place]
         return spelled
 
+    def _encode_in_lines(self, words: Sequence[str]) -> list[bytes]:
+        ids, token_starts, word_starts = [], [], offsets_of([len(word) + 1 for word in words])
+        for first in range(0, len(words), _WORDS_PER_LINE):
+            line, skipped = words[first : first + _WORDS_PER_LINE], int(word_starts[first])
+            encoding = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
+            ids += encoding.ids
+            token_starts += [skipped + start for start, _ in encoding.offsets]
+        spelled = to_binary(np.array(ids, np.uint32), np.searchsorted(token_starts, word_starts))
+        return _objects(spelled)
+
 
 @lru_cache(maxsize=1)
 def _loaded(definition: str) -> _Loaded:
@@ -108,5 +115,5 @@ def _loaded(definition: str) -> _Loaded:
     return _Loaded(definition)
 
 
-def _strings(values: pa.Array) -> list[str]:
+def _objects(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
