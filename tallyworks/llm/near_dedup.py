@@ -23,7 +23,7 @@ from tallyworks.llm.common.documents import ids_and_texts, without_ids
 from tallyworks.llm.common.tasks import from_text
 from tallyworks.llm.methods.link_search import links_within
 from tallyworks.llm.methods.minhash import SKETCH, MinHash
-from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.joins import join_lookup, sieved
 from tallyworks.operators.ranking import top_row_per_key
 from tallyworks.sources.scratch import Scratch, materialize
 
@@ -54,7 +54,8 @@ def find_near_copies(
         sets = scratch.store(_shingle_sets(texts, members, minhash))
 
         def search(groups: DataFrame) -> DataFrame:
-            return links_within(groups, representatives, sets, minhash, block_size, scratch)
+            likely = sieved(representatives, members, ["doc_id"])
+            return links_within(groups, likely, sets, minhash, block_size, scratch)
 
         by_pivots = connected_components(search(_probed_by_pivots(members)), scratch)
         others = _with_component(members.where(F.col("doc_id") != F.col("group")), by_pivots)
@@ -90,7 +91,8 @@ def _candidates(representatives: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """The full sets of the candidates. Those of all documents would be larger than the corpus."""
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    ids = members.select("doc_id")
+    candidates = sieved(texts, ids, ["doc_id"]).join(ids.distinct(), "doc_id").distinct()
     shingles = from_text(minhash.shingle_lists, "array<long>", "text")
     return candidates.select("doc_id", shingles.alias("shingles"))
 
