@@ -70,8 +70,10 @@ def sieved(rows: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFr
 
 def join_selection(rows: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``join_lookup`` for a lookup that is likely to be a tiny part of a large table."""
-    likely = rows if is_small(selection) else sieved(rows, selection, keys)
-    return join_lookup(likely, selection, keys)
+    if not (is_small(rows) or is_small(selection)):
+        selection = computed_once(selection.where(all_present(*keys)))
+        rows = sieved(rows, selection, keys)
+    return join_lookup(rows, selection, keys)
 
 
 def join_own_groups(
