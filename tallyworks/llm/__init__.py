@@ -6,7 +6,8 @@ their tasks run, ``common`` what they share, and ``queries`` applies each to a f
 A table of documents has an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a
 word is a run of characters other than ASCII white space, and a null text counts as empty. Other
 columns never affect a result, whatever their names. Operators that return whole rows pass them
-through, except for those that a result column of the same name replaces.
+through, except for those that a result column of the same name replaces. Words and shingles are
+compared by their 64-bit hashes.
 
 Executors need ``numpy``, ``pandas``, ``pyarrow`` and ``xxhash``, and ``tokenizers`` to write token
 files. Nothing else in the library depends on this package.
