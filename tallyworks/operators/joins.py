@@ -84,6 +84,8 @@ def join_own_groups(
     The large groups are few, so they are broadcast and their rows stay where they are. Only the
     rows of small groups are shuffled. Where there are few groups, that is almost none.
     """
+    if is_small(rows):
+        return join_lookup(rows, groups.drop(size), keys, "left", nulls_match=True)
     groups = computed_once(groups)
     large = groups.where(F.col(size) > groups.agg(F.sum(size) / _MOST_LARGE_GROUPS).scalar())
     large, condition, group_keys = _matching(F.broadcast(large), keys, nulls_match=True)

@@ -55,7 +55,10 @@ class VersionedTable:
         self.appending = appending
         self.versions_kept = versions_kept
         self._versions = _stored_versions(folder)
-        self.progress: dict[str, Any] = _newest_note(folder, self._versions).get("progress", {})
+        note = _newest_note(folder, self._versions)
+        if note and (note["partition_by"], note["appending"]) != (self.partition_by, appending):
+            raise FileExistsError(f"{folder.path} holds a table of another layout")
+        self.progress: dict[str, Any] = note.get("progress", {})
         self._published_here: dict[str, OwnFolder] = {}
         self._listings: dict[str, list[str]] = {}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators import joins
 from tallyworks.operators.groups import with_group_means
 from tallyworks.operators.joins import join_children, join_lookup, rows_with_match, with_match_flag
 from tallyworks.operators.pairs import item_pairs
@@ -80,6 +81,18 @@ def test_a_few_rows_thin_out_a_large_lookup_before_it_is_shuffled(spark, sides,
     assert "BroadcastHashJoin LeftSemi" in plan_of(join_lookup(few, large, ["key"], how))
 
 
+def test_large_and_small_groups_get_the_means_of_a_window(sides, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_LARGE_GROUPS", 3)
+    many = sides[0]
+    windowed = many.withColumn("mean", F.expr("avg(serial) OVER (PARTITION BY key)"))
+    assert_same_rows(rows(with_group_means(many, ["key"], {"mean": "serial"})), rows(windowed))
+
+
+def test_a_sieved_join_equals_a_plain_one(sides, no_broadcast):
+    many, one = sides
+    assert_same_rows(rows(joins.join_selection(many, one, ["key"])), rows(many.join(one, "key")))
+
+
 def test_a_hot_key_is_split_in_a_lookup(spark, skewed, no_broadcast):
     assert_balanced(join_lookup(skewed, spark.range(ROWS).toDF("key"), ["key"]))
 
