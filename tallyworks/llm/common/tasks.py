@@ -29,10 +29,21 @@ Batches = Iterable[pa.RecordBatch]
 # The arrays made from a text take about twenty times its size. For this much they stay in cache.
 PIECE_BYTES = 1 << 20
 
+# A task holds several copies of a batch, all outside the heap. By default one may have 64 MB.
+BATCH_BYTES = 8 * PIECE_BYTES
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for the tasks here, and limit its Arrow batches unless it has done so."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable in tasks, wherever the application was started from."""
     package = Path(tallyworks.__file__).parent
     # A package that is not a folder came as an archive, which Spark has handed out already.
@@ -50,7 +61,8 @@ def ship_package(spark: SparkSession) -> None:
 
 def byte_slices(values: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut strings or binary values into slices of about ``limit`` bytes. No value is cut."""
-    return slices(pc.binary_length(values).fill_null(0).to_numpy(), limit)
+    # The allowance keeps a batch that is just over a multiple of the limit from leaving a scrap.
+    return slices(pc.binary_length(values).fill_null(0).to_numpy(), limit + limit // 16)
 
 
 def pieces(batches: Batches, column: str, limit: int = PIECE_BYTES) -> Batches:
@@ -62,7 +74,7 @@ def from_text(
     compute: Callable[..., pa.Array], result_type: str, text: ColumnOrName, *others: ColumnOrName
 ) -> Column:
     """The column that ``compute`` makes from arrays of the text and of the other columns."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def in_pieces(*columns: pa.Array) -> pa.Array:
         parts = byte_slices(columns[0])
@@ -74,8 +86,15 @@ def from_text(
 
 def map_batches(df: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the rows of each partition through ``task``."""
-    ship_package(df.sparkSession)
-    return df.mapInArrow(task, schema)
+    prepare_session(df.sparkSession)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from task(batches)
+        # The worker lives on, and the next task may need its memory for other things than Arrow.
+        pa.default_memory_pool().release_unused()
+
+    tidily.__name__ = task.__name__
+    return df.mapInArrow(tidily, schema)
 
 
 def map_rows(

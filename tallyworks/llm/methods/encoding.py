@@ -16,9 +16,11 @@ from tokenizers import Tokenizer
 
 from tallyworks.llm.common.arrays import from_binary, offsets_of, to_binary
 
-# A worker remembers the ids of twice this many words at most, in about 100 MB.
-_WORDS_PER_GENERATION = 350_000
+# A worker remembers the ids of this many words, in about 25 MB. It keeps those met most often, with
+# earlier meetings counting a little less after each piece of text.
+_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 40
+_FADING = 0.97
 
 # The library spends as long on setting a text up as on encoding a word, so words go in lines.
 _WORDS_PER_LINE = 32
@@ -58,9 +60,7 @@ class Encoder:
         loaded = _loaded(self.definition)
         if self.by_word:
             words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            spelled = pa.array(loaded.encode_words(_objects(coded.dictionary)), pa.large_binary())
-            ids, word_offsets = from_binary(spelled.take(coded.indices), np.uint32)
+            ids, word_offsets = from_binary(loaded.encode_words(words.flatten()), np.uint32)
             offsets = word_offsets[words.offsets.to_numpy()]
         else:
             spelled = pa.array(loaded.encode(_objects(texts)), pa.large_binary())
@@ -77,36 +77,36 @@ class _Loaded:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-    def encode_words(self, words: Sequence[str]) -> list[bytes]:
-        if len(self._recent) > _WORDS_PER_GENERATION:
-            self._older, self._recent = self._recent, {}
-        spelled = list(map(self._recent.get, words))
-        missing = [place for place, ids in enumerate(spelled) if ids is None]
-        unknown = [words[place] for place in missing if words[place] not in self._older]
-        fresh = dict(zip(unknown, self._encode_in_lines(unknown)))
-        for place in missing:
-            word = words[place]
-            spelled[place] = fresh[word] if word in fresh else self._older[word]
-            if len(word) <= _LONGEST_REMEMBERED_WORD:
-                self._recent[word] = spelled[place]
-        return spelled
-
-    def _encode_in_lines(self, words: Sequence[str]) -> list[bytes]:
-        ids, token_starts, word_starts = [], [], offsets_of([len(word) + 1 for word in words])
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        known = len(self._words)
+        # Words are numbered as they first occur, so the known ones keep their numbers.
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        vocabulary, numbers = coded.dictionary, coded.indices[known:]
+        ids = pa.concat_arrays([self._ids, self._encode_in_lines(_objects(vocabulary[known:]))])
+
+        uses = np.bincount(numbers.to_numpy(), minlength=len(vocabulary)).astype(np.float32)
+        uses[:known] += _FADING * self._uses
+        short = np.flatnonzero(pc.binary_length(vocabulary).to_numpy() <= _LONGEST_REMEMBERED_WORD)
+        kept = short[np.argsort(-uses[short], kind="stable")[:_REMEMBERED_WORDS]]
+        self._words, self._ids, self._uses = vocabulary.take(kept), ids.take(kept), uses[kept]
+        return ids.take(numbers)
+
+    def _encode_in_lines(self, words: Sequence[str]) -> pa.Array:
+        ids, token_starts = array("I"), array("q")
+        word_starts = offsets_of([len(word) + 1 for word in words])
         for first in range(0, len(words), _WORDS_PER_LINE):
             line, skipped = words[first : first + _WORDS_PER_LINE], int(word_starts[first])
             encoding = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
-            ids += encoding.ids
-            token_starts += [skipped + start for start, _ in encoding.offsets]
-        spelled = to_binary(np.array(ids, np.uint32), np.searchsorted(token_starts, word_starts))
-        return _objects(spelled)
+            ids.fromlist(encoding.ids)
+            token_starts.fromlist([skipped + start for start, _ in encoding.offsets])
+        return to_binary(np.array(ids, np.uint32), np.searchsorted(token_starts, word_starts))
 
 
 @lru_cache(maxsize=1)

@@ -27,6 +27,7 @@ from tallyworks.llm.common.arrays import covered, runs, segment_sums
 from tallyworks.llm.common.documents import ids_and_texts
 from tallyworks.llm.common.exchange import PACKED, bucket_count, map_buckets, pack
 from tallyworks.llm.common.tasks import (
+    BATCH_BYTES,
     PIECE_BYTES,
     Batches,
     from_text,
@@ -54,7 +55,6 @@ GROUP_SUFFIXES = 400_000
 _MOST_FREQUENT_PREFIXES = 1 << 24
 
 _BYTES_PER_WORD = 6
-_BYTES_PER_PACK = 8 * PIECE_BYTES
 _TEXT_KEY = ["doc_id", "version"]
 _SPANS = "array<struct<start int, end int>>"
 _CLEANED = f"text string, n_words long, n_removed long, removed {_SPANS}"
@@ -110,7 +110,7 @@ def _suspect_stretches(
     buckets = bucket_count(texts, expected, per_bucket)
 
     def deal_anchors(batches: Batches) -> Batches:
-        for rows in pieces(batches, "text", _BYTES_PER_PACK):
+        for rows in pieces(batches, "text", BATCH_BYTES):
             found = [anchors.anchors(piece, depth) for piece in pieces([rows], "text")]
             yield anchors.deal_anchors(np.concatenate(found), buckets)
 

@@ -49,7 +49,7 @@ fragments = st.sampled_from([*"aΣİ'\"s1. \n\x1c\x85\u00a0\u0301", "<|endoftext
 @given(st.lists(st.lists(fragments | st.text(max_size=3), max_size=9).map("".join), min_size=1))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(encoding, "_WORDS_PER_GENERATION", 20)
+        patch.setattr(encoding, "_REMEMBERED_WORDS", 20)
         by_word, whole = (encoder.encode(pa.array(["cut off", *texts])[1:]) for encoder in encoders)
     np.testing.assert_equal(by_word, whole)
 
