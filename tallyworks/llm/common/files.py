@@ -34,7 +34,13 @@ def creating(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
     with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
         yield stream
-    files.move(unfinished, f"{folder}/{name}")
+    try:
+        files.move(unfinished, f"{folder}/{name}")
+    except OSError:
+        # HDFS does not replace a file. If an earlier attempt got this far, its file is as good.
+        if not files.get_file_info(f"{folder}/{name}").is_file:
+            raise
+        files.delete_file(unfinished)
 
 
 def open_file(uri: str) -> pa.NativeFile:

@@ -91,8 +91,8 @@ def _find_repeats(texts: DataFrame, depth: int, group_suffixes: int) -> DataFram
     text_bytes = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
     with Scratch() as scratch:
         stretches = _suspect_stretches(texts, text_bytes, depth, group_suffixes, scratch)
-        rounds = _repeat_ends(stretches, text_bytes, depth, group_suffixes)
-        ends = reduce(DataFrame.union, map(scratch.store, rounds))
+        parts = _repeat_ends(stretches, text_bytes, depth, group_suffixes)
+        ends = reduce(DataFrame.union, map(scratch.store, parts))
 
         def ordered(flag: str, shift: int) -> Column:
             return F.sort_array(F.collect_set(F.when(F.col(flag), F.col("position") + shift)))
@@ -130,15 +130,16 @@ def _repeat_ends(
 ) -> Iterator[DataFrame]:
     """``REPEAT_ENDS`` in several parts, each of which is to be stored before the next is made.
 
-    A suffix is twenty times the size of a word. So the groups take turns, in as many rounds as keep
-    each round's shuffle within the size of the text.
+    A suffix is twenty times the size of a word. So the groups take turns, in as many passes as keep
+    each one's shuffle within the size of the text.
     """
     words = F.sum(F.floor(F.octet_length("words") / 8) - depth + 1)
     suffixes = stretches.agg(or_zero(words)).first()[0]
-    round_bytes = max(text_bytes, group_suffixes * suffix_type(depth).itemsize)
-    rounds = max(math.ceil(suffixes * suffix_type(depth).itemsize / round_bytes), 1)
-    groups = bucket_count(stretches, suffixes / rounds, group_suffixes)
-    limit = max(suffixes / (rounds * groups), group_suffixes / 100, 4) / 2
+    pass_bytes = max(text_bytes, group_suffixes * suffix_type(depth).itemsize)
+    passes = max(math.ceil(suffixes * suffix_type(depth).itemsize / pass_bytes), 1)
+    groups = bucket_count(stretches, suffixes / passes, group_suffixes)
+    # No prefix may fill over half a group. Far below a full group, more levels would gain nothing.
+    limit = max(suffixes / (passes * groups), group_suffixes / 100, 4) / 2
     plan, first_docs = _plan_prefixes(stretches, depth, limit)
 
     def build_subtree(group: np.ndarray) -> pa.RecordBatch:
@@ -148,7 +149,7 @@ def _repeat_ends(
         def deal_suffixes(batches: Batches) -> Batches:
             for piece in _in_pieces(batches, depth):
                 prefixes, too_frequent = plan.route(piece)
-                turns, group = np.divmod(prefixes % (rounds * groups), groups)
+                turns, group = np.divmod(prefixes % (passes * groups), groups)
                 turns[too_frequent] = -1
                 due = np.flatnonzero(turns == turn)
                 for chosen in np.array_split(due, len(due) // group_suffixes + 1):
@@ -163,7 +164,7 @@ def _repeat_ends(
             first = first_docs[np.searchsorted(plan.frequent[depth], prefixes[chosen])]
             yield piece.run_ends(chosen[piece.places(chosen)["doc_id"] > first])
 
-    yield from map(subtrees, range(rounds))
+    yield from map(subtrees, range(passes))
     if len(first_docs):
         yield map_batches(stretches, settle_frequent, REPEAT_ENDS)
 
