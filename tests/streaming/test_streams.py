@@ -200,8 +200,9 @@ def test_a_folder_is_not_resumed_under_other_rules(spark, dirty_tables, tmp_path
 
 
 def test_a_result_without_its_checkpoint_is_not_added_to(spark, dirty_tables, tmp_path):
-    stray = spark.range(1)
-    VersionedTable(Folder(spark, tmp_path / "result"), stray.schema).publish(stray, {"batch": 7})
+    stray = spark.sql("SELECT '2022-01' AS year_month, 1L AS shipment_count")
+    result = VersionedTable(Folder(spark, tmp_path / "result"), stray.schema, ["year_month"])
+    result.publish(stray, {"batch": 7})
     with pytest.raises(Exception, match="do not belong together"):
         orders.stream_monthly_shipments(spark, dirty_tables, work_dir=tmp_path)
 
