@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.members import member_sets
+from tallyworks.sources.scratch import materialize
+
 
 def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
     """Only ``doc_id`` as a bigint, ``text`` with null made empty, and the ``others``."""
@@ -13,6 +16,12 @@ def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows, unchanged, whose ``doc_id`` is null or not among the ``unwanted`` ones."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
-    return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "left_anti")
+    """The rows, unchanged, whose ``doc_id`` is null or not among the ``unwanted`` ones.
+
+    Those are stored as packed sets. If that makes them small enough, no document is shuffled.
+    """
+    packed = materialize(member_sets(unwanted.select(F.col("doc_id").cast("long")), [], "doc_id"))
+    doc_id = docs["doc_id"].cast("long")
+    in_block = F.shiftright(doc_id, 6) == packed["block"]
+    is_member = F.getbit(packed["members"], doc_id.bitwiseAND(63).cast("int")) == 1
+    return docs.join(packed, in_block & is_member, "left_anti")

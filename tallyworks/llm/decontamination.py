@@ -93,7 +93,7 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows, unchanged, that ``flag_contaminated`` finds clean."""
-    return without_ids(docs, materialize(matches.select("doc_id").distinct()))
+    return without_ids(docs, matches)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame, rows
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = """row digest key size quality version name count component sketch shared stack
     range slot cell copies keep_id unwanted_id blocked_url section payload host path toxic
-    text_hash _rank _salt _spread a.b""".split()
+    text_hash block members _rank _salt _spread a.b""".split()
 
 # Shuffles keep all their partitions and Arrow batches are tiny, as if the data were large.
 SCATTERED = {
