@@ -16,9 +16,9 @@ from tokenizers import Tokenizer
 
 from tallyworks.llm.common.arrays import from_binary, offsets_of, to_binary
 
-# A worker remembers the ids of this many words, in about 25 MB. It keeps those met most often, with
+# A worker remembers the ids of this many words, in about 10 MB. It keeps those met most often, with
 # earlier meetings counting a little less after each piece of text.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 170_000
 _LONGEST_REMEMBERED_WORD = 40
 _FADING = 0.97
 

@@ -54,7 +54,7 @@ def write_token_files(
         uri = folder.uri()
 
         def write_shard(batches: Batches) -> Batches:
-            texts = pieces(batches, "text", 4 * PIECE_BYTES if encoder.by_word else PIECE_BYTES)
+            texts = pieces(batches, "text", 2 * PIECE_BYTES if encoder.by_word else PIECE_BYTES)
             encoded = (Encoded(piece["doc_id"], *encoder.encode(piece["text"])) for piece in texts)
             if first := next(encoded, None):
                 name = f"part-{TaskContext.get().partitionId():07d}.arrows"
