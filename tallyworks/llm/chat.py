@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from tallyworks.functions.ordering import ascending
 from tallyworks.llm.common.tasks import map_rows
 from tallyworks.llm.methods.chat_grammar import ChatTemplate, Turn, unescape
+from tallyworks.sources.scratch import materialize
 
 SENTENCE_MARKS = ChatTemplate("<s>", "\n", "</s>", ("[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"))
 CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n", ("<|endoftext|>",))
 
-_FORMATTED = """conv_id long, section long, part long, formatted string,
+_PART = """conv_id long, section long, part long, formatted string,
     loss_spans array<struct<start long, end long>>"""
-_DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long"""
+_TOTALS = """totals struct<n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long>"""
 
 
 def format_conversations(
@@ -38,9 +39,10 @@ def format_conversations(
 
     ``loss_spans`` are the ranges of code points that hold the texts of the ``trained_roles``.
 
-    A conversation of usual length is one row. A longer one continues in further rows, ordered by
-    ``section`` and ``part``, which each hold whole turns. Every ``section_turns`` turn numbers go
-    to a task of their own, and a part ends once it has ``part_chars`` characters.
+    A conversation of usual length is one row, marked ``standalone``. A longer one continues in
+    further rows, ordered by ``section`` and ``part``, which each hold whole turns. Every
+    ``section_turns`` turn numbers go to a task of their own, and a part ends once it has
+    ``part_chars`` characters. Only a row of section 0 can be marked.
 
     A null role or text counts as empty. Rows go by turn, null last, and ties by role and text.
     Repeated rows are each a turn, and the rows with a null ``conv_id`` are one conversation.
@@ -53,16 +55,25 @@ def format_conversations(
     )
 
     def render_conversations(ordered: Iterable[tuple]) -> Iterator[tuple]:
-        for key, section in groupby(ordered, itemgetter(0, 1)):
-            spoken = (Turn(role, text) for *_, role, text in section)
-            for number, part in enumerate(_parts(spoken, part_chars)):
+        for (conv_id, section), its_rows in groupby(ordered, itemgetter(0, 1)):
+            spoken = (Turn(role, text) for *_, role, text in its_rows)
+            first = next(spoken)
+            noticed = first.role is None
+            parts = _parts(spoken if noticed else chain([first], spoken), part_chars)
+            for number, (part, is_last) in enumerate(parts):
                 formatted, parsed = template.render(part)
                 spans = [span for turn, span in zip(*parsed) if turn.role in trained_roles]
-                yield *key, number, formatted, spans
-
-    sections = rows.repartition("conv_id", "section")
-    ordered = sections.sortWithinPartitions(*map(ascending, rows.columns))
-    return map_rows(ordered, render_conversations, _FORMATTED)
+                standalone = section == number == 0 and is_last and not noticed
+                yield conv_id, section, number, formatted, spans, standalone
+
+    # A leading row without a role gives section 0 notice that its conversation has other sections.
+    elsewhere = rows.where(~F.col("section").eqNullSafe(0))
+    notices = elsewhere.select("conv_id", F.lit(0).alias("section")).distinct()
+    sections = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "section")
+    ordered = sections.sortWithinPartitions(
+        "conv_id", "section", F.col("role").isNotNull(), ascending("turn"), *Turn._fields
+    )
+    return map_rows(ordered, render_conversations, f"{_PART}, standalone boolean")
 
 
 def conversation_digests(
@@ -71,37 +82,56 @@ def conversation_digests(
     """Parse formatted conversations and return control totals, to compare with their source.
 
     ``turns_sha256`` digests role, line feed, text, line feed for each of the ``n_turns`` turns.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. A conversation's
-    parts are digested as they pass, so that none is ever held whole.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask.
+
+    A standalone row is digested where it lies. Only the parts of other conversations are shuffled,
+    and they are digested as they pass, so that no conversation is ever held whole.
     """
 
-    def digest_conversations(ordered: Iterable[tuple]) -> Iterator[tuple]:
+    def digest_standalone(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for *place, text, spans, standalone in rows:
+            if standalone:
+                yield *place, None, None, _totals([(text, spans)], template)
+            else:
+                yield *place, text, spans, None
+
+    def digest_continued(ordered: Iterable[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(ordered, itemgetter(0)):
-            spoken, trained = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = all_chars = 0
-            for *_, text, spans in parts:
-                turns = template.parse(text).turns
-                masked = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-                spoken.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
-                trained.update(masked.encode())
-                n_turns += len(turns)
-                loss_chars += len(masked)
-                all_chars += len(text)
-            yield conv_id, n_turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), all_chars
+            yield conv_id, _totals(((text, spans) for *_, text, spans in parts), template)
 
     order = ["conv_id", "section", "part"]
-    parts = formatted.select(*order, "formatted", "loss_spans").repartition("conv_id")
-    ordered = parts.sortWithinPartitions(*map(ascending, order))
-    return map_rows(ordered, digest_conversations, _DIGESTS)
-
-
-def _parts(turns: Iterable[Turn], part_chars: int) -> Iterator[list[Turn]]:
+    parts = formatted.select(*order, "formatted", "loss_spans", "standalone")
+    digested = materialize(map_rows(parts, digest_standalone, f"{_PART}, {_TOTALS}"))
+    done = digested.where(F.col("totals").isNotNull()).select("conv_id", "totals")
+    waiting = digested.where(F.col("formatted").isNotNull()).drop("totals")
+    ordered = waiting.repartition("conv_id").sortWithinPartitions(*map(ascending, order))
+    continued = map_rows(ordered, digest_continued, f"conv_id long, {_TOTALS}")
+    return done.union(continued).select("conv_id", "totals.*")
+
+
+def _totals(parts: Iterable[tuple[str, list[dict]]], template: ChatTemplate) -> tuple:
+    """The control totals of one conversation, from the text and the loss spans of each part."""
+    spoken, trained = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = all_chars = 0
+    for text, spans in parts:
+        turns = template.parse(text).turns
+        masked = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        spoken.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
+        trained.update(masked.encode())
+        n_turns += len(turns)
+        loss_chars += len(masked)
+        all_chars += len(text)
+    return n_turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), all_chars
+
+
+def _parts(turns: Iterable[Turn], part_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """The turns in parts, and for each part whether it is the last."""
     part, chars = [], 0
     for turn in turns:
+        if part and chars >= part_chars:
+            yield part, False
+            part, chars = [], 0
         part.append(turn)
         chars += len(turn.role) + len(turn.text) + 1
-        if chars >= part_chars:
-            yield part
-            part, chars = [], 0
     if part:
-        yield part
+        yield part, True

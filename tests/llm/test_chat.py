@@ -96,6 +96,16 @@ def test_odd_rows_and_a_conversation_too_long_for_one_task(spark, scattered):
     assert len({task for _, task in long}) > 3
 
 
+def test_a_row_stands_alone_only_if_its_conversation_has_no_other(spark, scattered):
+    numbers = {1: [0, 1], 2: [0, 10], 3: [0, None], 4: [-1, 0], 5: [10, 11], None: [0, 25]}
+    turns = [(conv, at, "assistant", f"at {at}") for conv in numbers for at in numbers[conv]]
+    turns += [(6, 0, "user", "x" * 100), (7, 0, "user", "x" * 100), (7, 1, "assistant", "more")]
+    formatted = format_conversations(frame(spark, COLUMNS, turns), section_turns=10, part_chars=100)
+    assert_rows(formatted.where("standalone").select("conv_id"), (1,), (6,))
+    assert_rows(formatted.where("conv_id = 5").select("section", "part"), (1, 0))
+    assert_rows(conversation_digests(formatted).drop("formatted_chars"), *digests_of(turns))
+
+
 def test_the_sample_conversations(spark, sample_tables):
     turns = spark.read.parquet(f"{sample_tables}/conversations.parquet")
     found = conversation_digests(format_conversations(turns, CHATML), CHATML)
