@@ -3,6 +3,10 @@
 The division follows ERa (Mansour et al., 2011): a prefix that starts too many suffixes is made
 longer until its part of the tree fits in memory. To find repeats of ``depth`` words or more, the
 tree is needed down to one word below that depth, so each suffix carries only so many words.
+
+Above that depth, an edge is labelled with just 16 bits of its word, which halves what is shuffled.
+Suffixes that share a shallow node by chance part again at the depth, where the label is the
+fingerprint of all words so far. So the deep nodes, which give the repeats, are not affected.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ REPEAT_ENDS = "doc_id long, version int, position int, opens boolean, closes boo
 
 def suffix_type(depth: int) -> np.dtype:
     """A suffix's place, the word ``before`` it, and the ``path`` of its first words."""
-    return np.dtype([*PLACE, ("before", "u8"), ("path", "u8", depth + 1)])
+    path = [("shallow", "u2", (depth - 1,)), ("window", "u8"), ("after", "u8")]
+    return np.dtype([*PLACE, ("before", "u8"), ("path", path)])
 
 
 class Stretches:
@@ -65,11 +70,12 @@ class Stretches:
         follows = np.pad(kept[1:] & kept[:-1] & (np.diff(self._row_numbers) == 0), 1)
 
         starts, words = self._starts[chosen], np.pad(self._words, (0, 1))
-        paths = np.lib.stride_tricks.sliding_window_view(words, self._depth + 1)[starts]
-        terminator = mix(~records["doc_id"])
-        paths[:, -1] = np.where(follows[chosen + 1], paths[:, -1], terminator)
+        labels = np.lib.stride_tricks.sliding_window_view(words.astype(np.uint16), self._depth)
+        path, terminator = records["path"], mix(~records["doc_id"])
+        path["shallow"] = labels[starts, :-1]
+        path["window"] = self._rolling.of(starts, self._depth)
+        path["after"] = np.where(follows[chosen + 1], words[starts + self._depth], terminator)
         records["before"] = np.where(follows[chosen], words[starts - 1], terminator)
-        records["path"] = paths
         return records
 
     def run_ends(self, chosen: np.ndarray) -> pa.RecordBatch:
@@ -108,9 +114,10 @@ class Subtree:
 
     def __init__(self, suffixes: np.ndarray) -> None:
         paths = np.ascontiguousarray(suffixes["path"])
-        self.leaves = np.take(suffixes, np.argsort(paths.view(f"S{paths[0].nbytes}").ravel()))
-        differs = self.leaves["path"][1:] != self.leaves["path"][:-1]
-        depths = np.where(differs.any(axis=1), differs.argmax(axis=1), paths.shape[1])
+        self.leaves = np.take(suffixes, np.argsort(paths.view(f"S{paths.itemsize}")))
+        levels = (self.leaves["path"][name] for name in paths.dtype.names)
+        differs = np.column_stack([labels[1:] != labels[:-1] for labels in levels])
+        depths = np.where(differs.any(axis=1), differs.argmax(axis=1), differs.shape[1])
         self.branch_depths = np.concatenate([[0], depths])
 
     def nodes_at(self, depth: int) -> np.ndarray:

@@ -48,7 +48,7 @@ from tallyworks.sources.scratch import Scratch, materialize
 
 MIN_WORDS = 13
 
-# Building the subtree of this many suffixes takes about 200 MB.
+# Building the subtree of this many suffixes takes about 100 MB.
 GROUP_SUFFIXES = 400_000
 
 # One level of the plan is sent to every task, at 8 bytes for each prefix.
@@ -130,7 +130,7 @@ def _repeat_ends(
 ) -> Iterator[DataFrame]:
     """``REPEAT_ENDS`` in several parts, each of which is to be stored before the next is made.
 
-    A suffix is twenty times the size of a word. So the groups take turns, in as many passes as keep
+    A suffix is ten times the size of a word. So the groups take turns, in as many passes as keep
     each one's shuffle within the size of the text.
     """
     words = F.sum(F.floor(F.octet_length("words") / 8) - depth + 1)

@@ -41,17 +41,18 @@ def by_brute_force(values, size):
         yield doc_id, kept, len(words), len(removed)
 
 
-def stretches_of(texts, depth):
-    """Each letter is a word."""
+def stretches_of(texts, depth, shift=0):
+    """Each letter is a word. The lowest ``shift`` bits of all their hashes agree."""
     zeros = np.zeros(len(texts), np.int32)
-    words = [mix(np.frombuffer(text.encode(), np.uint8)).tobytes() for text in texts]
+    words = [(mix(np.frombuffer(text.encode(), np.uint8)) << shift).tobytes() for text in texts]
     columns = {"doc_id": np.arange(len(texts)), "version": zeros, "position": zeros, "words": words}
     return Stretches(pa.record_batch(columns), depth)
 
 
+@pytest.mark.parametrize("shift", [0, 16], ids=["usual labels", "all shallow labels collide"])
 @settings(max_examples=300)
 @given(st.lists(st.text("ab", min_size=4, max_size=14), min_size=1, max_size=5), st.integers(1, 4))
-def test_a_subtree_reports_just_the_ends_that_cannot_be_extended(texts, depth):
+def test_a_subtree_reports_just_the_ends_that_cannot_be_extended(shift, texts, depth):
     def earlier(doc, start, end):
         inside = start >= 0 and end <= len(texts[doc])
         return inside and any(texts[doc][start:end] in text for text in texts[:doc])
@@ -62,7 +63,7 @@ def test_a_subtree_reports_just_the_ends_that_cannot_be_extended(texts, depth):
         for at in range(len(text))
         if earlier(doc, at, at + depth)
     ]
-    stretches = stretches_of(texts, depth)
+    stretches = stretches_of(texts, depth, shift)
     found = Subtree(stretches.suffixes(np.arange(len(stretches)), [])).repeat_ends(depth)
     assert sorted(zip(*found.to_pydict().values())) == [end for end in ends if end[3] or end[4]]
 
