@@ -78,7 +78,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Null is a source of its own. A null text or size counts as size 0. A quality that is null, NaN
     or not positive comes after all others. Rows that are equal in id, null included, and quality
-    tie, and are taken or left together.
+    tie, and are taken or left together, so the target may be missed by half their joint size.
     """
     measured = materialize(_measured(docs, mix))
     return _with_copies(measured, _cuts(measured, mix)).select(
