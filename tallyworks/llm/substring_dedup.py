@@ -75,7 +75,9 @@ def remove_repeats(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    rows = ids_and_texts(docs, F.struct("*").alias("row")).withColumn("version", F.hash("text"))
+    # The text is shuffled beside its row, which only keeps the place for what is left of it.
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = ids_and_texts(docs, without_text).withColumn("version", F.hash("text"))
     texts = rows.drop("row").where(F.col("doc_id").isNotNull())
     marked = rows.join(_find_repeats(texts, min_words, group_suffixes), _TEXT_KEY, "left")
 

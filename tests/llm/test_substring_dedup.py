@@ -23,7 +23,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, frame, rows, shuffled_bytes
 
 
 def by_brute_force(values, size):
@@ -118,5 +118,27 @@ def test_the_removed_passages_are_listed_and_other_columns_stay(spark):
     assert_unchanged_rows(cleaned.drop("n_words", "n_removed", "removed"), docs, kept)
 
 
+def test_a_text_is_shuffled_once_to_meet_its_repeats(spark, no_broadcast):
+    chance = random.Random(3)
+    passage = prose(chance, 20)
+    texts = [" ".join(prose(chance, 2000) + passage) for _ in range(10)]
+    cleaned = remove_repeats(documents(spark, list(enumerate(texts))))
+    assert 1 < shuffled_bytes(cleaned) / len("".join(texts).encode()) < 1.2
+
+
+def test_columns_keep_their_places_with_null_and_repeated_ids(spark, no_broadcast):
+    values = [("a b", None, 1), ("a b c", "x", 2), ("d", "y", 2), ("a b", "", None), (None, "z", 3)]
+    cleaned = remove_repeats(frame(spark, "text string, `a.b` string, doc_id int", values), 2)
+    assert cleaned.columns == ["text", "a.b", "doc_id", "n_words", "n_removed", "removed"]
+    assert_rows(
+        cleaned.drop("removed"),
+        ("a b", None, 1, 2, 0),
+        ("c", "x", 2, 3, 2),
+        ("d", "y", 2, 1, 0),
+        ("a b", "", None, 2, 0),
+        ("", "z", 3, 0, 0),
+    )
+
+
 def test_an_empty_table(spark):
     assert_rows(remove_repeats(documents(spark, [])))

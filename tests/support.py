@@ -142,6 +142,14 @@ def final_plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def shuffled_bytes(df: DataFrame) -> float:
+    """Run a DataFrame, and return the size of the rows that it shuffled, before compression."""
+    df.collect()
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)", plan_of(df))
+    return sum(float(size) * units[unit] for size, unit in sizes)
+
+
 def count_of(operator: str, plan: str) -> int:
     """How often an operator occurs in a plan."""
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
