@@ -66,11 +66,11 @@ def shared_windows(records: np.ndarray) -> pa.RecordBatch:
 
 
 def cut_stretches(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The ``STRETCHES`` of each text that hold an unbroken run of its ``shared`` windows."""
+    """The ``STRETCHES`` of each text, one for each span of its ``shared`` windows."""
     words, shared = Words.exact(texts["text"]), texts["shared"]
-    positions, lengths = (field.to_numpy() for field in shared.flatten().flatten())
-    firsts = positions + np.repeat(words.offsets[:-1], shared.value_lengths().to_numpy())
-    rows, starts, counts = words.runs_of(covered(len(words.starts), firsts, firsts + lengths))
+    first_words = np.repeat(words.offsets[:-1], shared.value_lengths().to_numpy())
+    firsts, ends = (first_words + field.to_numpy() for field in shared.flatten().flatten())
+    rows, starts, counts = words.runs_of(covered(len(words.starts), firsts, ends))
     sizes = counts + window - 1
     content = to_binary(words.hashes()[ranges(starts, sizes)], offsets_of(sizes))
     return pa.record_batch(_places(texts, words, rows, starts) | {"words": content})

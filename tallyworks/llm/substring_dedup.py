@@ -122,11 +122,20 @@ def _suspect_stretches(
     # Where a record goes depends on its batch, so a task that is run again needs the same batches.
     dealt = map_batches(texts.sortWithinPartitions(*_TEXT_KEY), deal_anchors, PACKED)
     windows = map_buckets(dealt, anchors.ANCHOR, anchors.shared_windows, anchors.SHARED_WINDOWS)
-    shared = F.collect_set(F.struct("position", "windows")).alias("shared")
-    suspects = texts.join(scratch.store(windows.groupBy(*_TEXT_KEY).agg(shared)), _TEXT_KEY)
+    suspects = texts.join(scratch.store(_unbroken_runs(windows)), _TEXT_KEY)
     return scratch.store(map_batches(suspects, cut_stretches, anchors.STRETCHES))
 
 
+def _unbroken_runs(windows: DataFrame) -> DataFrame:
+    """Each text's ``shared`` windows as spans. Where one ends and the next starts, they are one."""
+    starts = F.sort_array(F.collect_set("position"))
+    ends = F.sort_array(F.collect_set(F.col("position") + F.col("windows")))
+    spans = F.arrays_zip(F.array_except(starts, ends), F.array_except(ends, starts))
+    # A text's windows are scattered over all tasks, so sets made before the shuffle only add bulk.
+    by_text = windows.repartition(*_TEXT_KEY).groupBy(*_TEXT_KEY)
+    return by_text.agg(spans.cast(_SPANS).alias("shared"))
+
+
 def _repeat_ends(
     stretches: DataFrame, text_bytes: int, depth: int, group_suffixes: int
 ) -> Iterator[DataFrame]:

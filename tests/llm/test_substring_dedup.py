@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyworks.llm import substring_dedup
 from tallyworks.llm.common.arrays import from_binary
 from tallyworks.llm.common.hashing import mix
 from tallyworks.llm.methods import anchors
@@ -85,6 +86,12 @@ def test_a_passage_that_all_documents_share_fills_no_bucket():
     assert records["shared"].all() and np.diff(offsets).max() < size / 6
 
 
+def test_shared_windows_that_touch_travel_as_one_span(spark):
+    found = [(1, 0, 4, 3), (1, 0, 0, 4), (1, 0, 0, 4), (1, 0, 8, 2), (1, 5, 7, 1), (2, 0, 10, 1)]
+    runs = substring_dedup._unbroken_runs(frame(spark, anchors.SHARED_WINDOWS, found))
+    assert_rows(runs, (1, 0, [(0, 7), (8, 10)]), (1, 5, [(7, 8)]), (2, 0, [(10, 11)]))
+
+
 @pytest.mark.parametrize(("min_words", "group_suffixes"), [(13, 3000), (13, 400_000), (1, 3000)])
 def test_hot_passages_edited_copies_and_odd_rows(spark, scattered, min_words, group_suffixes):
     chance = random.Random(9)
