@@ -1,7 +1,8 @@
 """Remove the passages that a document repeats from an earlier one, with partitioned suffix trees.
 
 1. Stretches of text that provably occur only once are left out (``methods.anchors``). They could
-   only be leaves near the root, and they are most of a corpus.
+   only be leaves near the root, and they are most of a corpus. A text that several documents have
+   in full enters the trees once, under the first of them.
 2. Prefixes are counted, and frequent ones made longer, until no prefix starts too many suffixes.
 3. The suffixes are dealt into groups by those prefixes. A task builds each group's subtree, and
    reads the ends of the maximal repeats off its deep nodes (``methods.suffix_trees``).
@@ -81,7 +82,11 @@ def remove_repeats(
     texts = rows.drop("row").where(F.col("doc_id").isNotNull())
     marked = rows.join(_find_repeats(texts, min_words, group_suffixes), _TEXT_KEY, "left")
 
-    cleaned = from_text(_cut_out, _CLEANED, "text", F.coalesce("repeats", F.array()))
+    def cut_out(*columns: pa.Array) -> pa.StructArray:
+        return _cut_out(*columns, min_words)
+
+    found = F.coalesce("repeats", F.array()), F.coalesce("copied", F.lit(False))
+    cleaned = from_text(cut_out, _CLEANED, "text", *found)
     row = F.col("row")
     for name in StructType.fromDDL(_CLEANED).names:
         row = row.withField(name, cleaned[name])
@@ -89,10 +94,13 @@ def remove_repeats(
 
 
 def _find_repeats(texts: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
-    """The ``repeats`` of each text that has any."""
-    text_bytes = texts.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
+    """The ``repeats`` of each text that has any, or else that all of it is ``copied``."""
+    digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text")
     with Scratch() as scratch:
-        stretches = _suspect_stretches(texts, text_bytes, depth, group_suffixes, scratch)
+        digests = scratch.store(texts.select(*_TEXT_KEY, digest, size.alias("size")))
+        text_bytes = digests.agg(or_zero(F.sum("size"))).first()[0]
+        copies = scratch.store(_later_copies(digests))
+        stretches = _suspect_stretches(texts, copies, text_bytes, depth, group_suffixes, scratch)
         parts = _repeat_ends(stretches, text_bytes, depth, group_suffixes)
         ends = reduce(DataFrame.union, map(scratch.store, parts))
 
@@ -101,11 +109,30 @@ def _find_repeats(texts: DataFrame, depth: int, group_suffixes: int) -> DataFram
 
         # No repeat lies within another, so the ends pair up in their order.
         spans = F.arrays_zip(ordered("opens", 0), ordered("closes", depth))
-        return materialize(ends.groupBy(*_TEXT_KEY).agg(spans.cast(_SPANS).alias("repeats")))
+        return materialize(_per_text(ends, spans.cast(_SPANS).alias("repeats"), copies))
+
+
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """The texts that a smaller id has too. No passage occurs in one of them first."""
+    firsts = digests.groupBy("digest", "version").agg(F.min("doc_id").alias("doc_id"))
+    return digests.select(*_TEXT_KEY).join(firsts, _TEXT_KEY, "left_anti")
+
+
+def _per_text(places: DataFrame, spans: Column, copies: DataFrame) -> DataFrame:
+    """A row per text, with the ``spans`` made of its places and whether it is ``copied``."""
+    both = places.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    # A text's places are scattered over all tasks, so sets made before the shuffle only add bulk.
+    by_text = both.repartition(*_TEXT_KEY).groupBy(*_TEXT_KEY)
+    return by_text.agg(spans, (F.count("copy") > 0).alias("copied"))
 
 
 def _suspect_stretches(
-    texts: DataFrame, text_bytes: int, depth: int, group_suffixes: int, scratch: Scratch
+    texts: DataFrame,
+    copies: DataFrame,
+    text_bytes: int,
+    depth: int,
+    group_suffixes: int,
+    scratch: Scratch,
 ) -> DataFrame:
     expected = text_bytes / _BYTES_PER_WORD * anchors.anchor_density(depth)
     per_bucket = group_suffixes * suffix_type(depth).itemsize // anchors.ANCHOR.itemsize
@@ -122,18 +149,17 @@ def _suspect_stretches(
     # Where a record goes depends on its batch, so a task that is run again needs the same batches.
     dealt = map_batches(texts.sortWithinPartitions(*_TEXT_KEY), deal_anchors, PACKED)
     windows = map_buckets(dealt, anchors.ANCHOR, anchors.shared_windows, anchors.SHARED_WINDOWS)
-    suspects = texts.join(scratch.store(_unbroken_runs(windows)), _TEXT_KEY)
+    suspects = texts.join(scratch.store(_unbroken_runs(windows, copies)), _TEXT_KEY)
     return scratch.store(map_batches(suspects, cut_stretches, anchors.STRETCHES))
 
 
-def _unbroken_runs(windows: DataFrame) -> DataFrame:
-    """Each text's ``shared`` windows as spans. Where one ends and the next starts, they are one."""
+def _unbroken_runs(windows: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``shared`` windows of each text but the copies, as spans. Those that touch become one."""
     starts = F.sort_array(F.collect_set("position"))
     ends = F.sort_array(F.collect_set(F.col("position") + F.col("windows")))
     spans = F.arrays_zip(F.array_except(starts, ends), F.array_except(ends, starts))
-    # A text's windows are scattered over all tasks, so sets made before the shuffle only add bulk.
-    by_text = windows.repartition(*_TEXT_KEY).groupBy(*_TEXT_KEY)
-    return by_text.agg(spans.cast(_SPANS).alias("shared"))
+    shared = _per_text(windows, spans.cast(_SPANS).alias("shared"), copies)
+    return shared.where(~F.col("copied")).drop("copied")
 
 
 def _repeat_ends(
@@ -220,11 +246,14 @@ def _in_pieces(batches: Batches, depth: int) -> Iterator[Stretches]:
     return (Stretches(piece, depth) for piece in pieces(batches, "words", 2 * PIECE_BYTES))
 
 
-def _cut_out(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
+def _cut_out(
+    texts: pa.Array, repeats: pa.ListArray, copied: pa.BooleanArray, min_words: int
+) -> pa.StructArray:
     words = Words.exact(texts)
     first_words = np.repeat(words.offsets[:-1], repeats.value_lengths().to_numpy())
     starts, ends = (first_words + field.to_numpy() for field in repeats.flatten().flatten())
-    removed = covered(len(words.starts), starts, ends)
+    emptied = copied.to_numpy(zero_copy_only=False) & (words.counts >= min_words)
+    removed = covered(len(words.starts), starts, ends) | np.repeat(emptied, words.counts)
 
     rows, firsts, lengths = words.runs_of(removed)
     limits = (np.stack([firsts, firsts + lengths]) - words.offsets[rows]).astype(np.int32)

@@ -88,7 +88,8 @@ def test_a_passage_that_all_documents_share_fills_no_bucket():
 
 def test_shared_windows_that_touch_travel_as_one_span(spark):
     found = [(1, 0, 4, 3), (1, 0, 0, 4), (1, 0, 0, 4), (1, 0, 8, 2), (1, 5, 7, 1), (2, 0, 10, 1)]
-    runs = substring_dedup._unbroken_runs(frame(spark, anchors.SHARED_WINDOWS, found))
+    no_copies = frame(spark, "doc_id long, version int", [])
+    runs = substring_dedup._unbroken_runs(frame(spark, anchors.SHARED_WINDOWS, found), no_copies)
     assert_rows(runs, (1, 0, [(0, 7), (8, 10)]), (1, 5, [(7, 8)]), (2, 0, [(10, 11)]))
 
 
@@ -147,5 +148,25 @@ def test_columns_keep_their_places_with_null_and_repeated_ids(spark, no_broadcas
     )
 
 
+def test_a_text_enters_the_trees_once_however_many_copies_it_has(spark, any_size, monkeypatch):
+    searched, repeat_ends = set(), substring_dedup._repeat_ends
+
+    def watched(stretches, *others):
+        searched.update(stretch.doc_id for stretch in stretches.collect())
+        return repeat_ends(stretches, *others)
+
+    monkeypatch.setattr(substring_dedup, "_repeat_ends", watched)
+    values = [
+        *[(doc_id, "a b c") for doc_id in (None, 7, 7, 2, 2, *range(100, 140))],
+        *[(7, "p q r"), (8, "a  b\tc"), (9, "x a b c y")],
+        *[(10, "a b"), (11, "a b"), (12, None), (13, None), (14, "")],
+    ]
+    cleaned = remove_repeats(documents(spark, values), min_words=3)
+    result = cleaned.select("doc_id", "text", "n_words", "n_removed")
+    assert_rows(result, *by_brute_force(values, 3))
+    assert_rows(cleaned.where("doc_id = 100").select("removed"), ([(0, 3)],))
+    assert searched == {2, 8, 9}
+
+
 def test_an_empty_table(spark):
     assert_rows(remove_repeats(documents(spark, [])))
