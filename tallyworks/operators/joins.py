@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.predicates import all_present
 from tallyworks.operators.sizing import computed_once, is_small
-from tallyworks.operators.skew import SALT, common_key, hash_bucket, salt_hot_keys
+from tallyworks.operators.skew import SALT, SPREAD, common_key, hash_bucket, salt_hot_keys
 from tallyworks.sources.scratch import materialize
 
 # The joins that decide each row of the left side on its own, so that salting cannot change them.
@@ -130,11 +130,16 @@ def with_match_flag(
     return join_lookup(rows, unknown, keys, "left", nulls_match=True).fillna({name: True})
 
 
-def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_children(
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], *, coarse_spread: bool = False
+) -> DataFrame:
     """Left-join ``parents`` to their children, of which one parent may have very many.
 
     Spark cannot split a skewed partition on the null-padded side of an outer join, so hot parents
     are salted. ``children`` is read twice: its keys to find those parents, and then for the join.
+
+    With ``coarse_spread``, the children's ``SPREAD`` is not shuffled. The salt takes its place,
+    which tells apart only the slices of a hot parent, not the rows within them.
     """
     if is_small(children):
         return parents.join(children, list(keys), "left")
@@ -142,4 +147,7 @@ def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     children, parents, keys = salt_hot_keys(children, parents, keys, exact=True)
     # A salted parent has children, so a salt that happened to get none must not give a row.
     wanted = F.col("_child") | (F.col(SALT) == 0)
-    return parents.join(children, keys, "left").where(wanted).drop("_child", SALT)
+    joined = parents.join(children, keys, "left").where(wanted)
+    if coarse_spread:
+        joined = joined.withColumn(SPREAD, F.col(SALT))
+    return joined.drop("_child", SALT)

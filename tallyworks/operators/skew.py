@@ -45,6 +45,11 @@ def with_spread(df: DataFrame) -> DataFrame:
         return df.withColumn(SPREAD, F.xxhash64(*parts, F.lit(0)))
 
 
+def tie_breaker(df: DataFrame, *columns: str) -> Column:
+    """A hash of the columns that is cheap to shuffle, yet divides tied rows evenly in a sort."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(df) * _SLICES_PER_PARTITION))
+
+
 def common_key(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> Column:
     """The keys as one value of one type for both sides, as a number's hash depends on its width."""
     common = first.select(*keys).union(second.select(*keys)).schema

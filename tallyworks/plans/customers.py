@@ -13,7 +13,7 @@ from tallyworks.functions.predicates import all_present
 from tallyworks.operators.counting import distinct_count
 from tallyworks.operators.joins import join_children, join_selection, sieved
 from tallyworks.operators.ranking import sorted_by, top_k_per_key
-from tallyworks.operators.skew import SPREAD, with_spread
+from tallyworks.operators.skew import SPREAD, tie_breaker, with_spread
 from tallyworks.sources.tables import Tables, read_table
 
 DEFAULT_NAMES = ("Jill", "Eva")
@@ -39,8 +39,10 @@ def _orders_to_list(spark: SparkSession, tables: Tables, *columns: str) -> DataF
 def customers_with_orders(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every customer with the details of each order, if any; sorted by first name and details."""
     customers = read_customers(spark, tables, "first_name", "last_name", "city")
-    lines = join_children(customers, _orders_to_list(spark, tables, "order_details"), ["cust_id"])
-    listed = sorted_by(lines, "first_name", "order_details", SPREAD, "cust_id")
+    orders = _orders_to_list(spark, tables, "order_details")
+    lines = join_children(customers, orders, ["cust_id"], coarse_spread=True)
+    lines = lines.withColumn("_tie", tie_breaker(lines, "cust_id", SPREAD))
+    listed = sorted_by(lines, "first_name", "order_details", "_tie")
     return listed.select("first_name", "last_name", "city", "order_details")
 
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tallyworks.operators.skew import SPREAD
 from tallyworks.plans.catalog import REPORTS
 from tallyworks.sources.tables import open_table
 from tests.support import count_of, final_plan_of, plan_of, settings
@@ -83,6 +84,14 @@ def test_a_large_table_is_not_shuffled_to_meet_a_small_model(spark, larger_table
     assert count_of("BroadcastHashJoin", plan) > 0
 
 
+def test_the_list_of_all_orders_shuffles_no_row_hashes(spark, sample_tables, any_size):
+    plan = plan_of(REPORTS["customers_with_orders"](spark, sample_tables))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*: (.*)", plan, re.MULTILINE)
+    assert not any(SPREAD in columns for columns in shuffled)
+    (sort,) = (columns for columns in shuffled if "city" in columns and "order_details" in columns)
+    assert "cust_id" not in sort
+
+
 @pytest.mark.parametrize(
     ("name", "column", "scans"),
     [

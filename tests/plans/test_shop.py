@@ -24,6 +24,22 @@ def test_customers_without_orders_are_listed_after_their_namesakes(spark, any_si
     assert rows(listing) == [("Al", None), ("Ann", "a"), ("Ann", "b"), ("Ann", None), (None, "c")]
 
 
+def test_repeated_rows_are_all_listed_and_null_ids_match_nothing(spark, any_size):
+    def listed(*orders):
+        tables = buyers | table(spark, "online_orders", "cust_id order_details", *orders)
+        listing = customers.customers_with_orders(spark, tables)
+        return rows(listing.select("first_name", "order_details"))
+
+    buyers = table(spark, "shop_customers", "id first_name", (1, "Bo"), (1, "Bo"), (None, ""))
+    assert listed(*[(1, "a")] * 50, (1, None), (1, ""), (None, "b")) == [
+        ("", None),
+        *[("Bo", "")] * 2,
+        *[("Bo", "a")] * 100,
+        *[("Bo", None)] * 2,
+    ]
+    assert listed() == [("", None), ("Bo", None), ("Bo", None)]
+
+
 def test_named_customers_are_sorted_by_an_id_that_is_not_returned(spark, any_size):
     names = [(30, "Eva"), (4, "Jill"), (10, "Eva"), (1, "eva")]
     costs = [(30, 1), (4, 2), (4, 2), (1, 3), (None, 4)]
