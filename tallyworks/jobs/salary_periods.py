Work out the periods once per delivery in salary_history_periods

Symptom: salary_history_periods shuffled 83 MB for 5 MB of input.
Evidence: Five full shuffles: the daily pick and the period window ran on the delivery, both ran again in the merge, and the write added one.
Fix: Pick each day's best record on the delivery only, and run the period window only in the merge. Stored periods already have one row per id and day.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 366 -> 337 s, shuffle 0.87 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 990 -> 711 s, shuffle 5.26 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.62 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 360 -> 291 s, shuffle 0.87 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -25,27 +25,32 @@ def salary_history_periods(
     """
     columns = (*RECORD_COLUMNS, "loaded_on")
 
-    def history_of(records: DataFrame) -> DataFrame:
-        return _periods(records.withColumnRenamed("loaded_on", "valid_from"))
+    def candidates_in(records: DataFrame) -> DataFrame:
+        return _candidates(records.withColumnRenamed("loaded_on", "valid_from"))
 
-    shape = history_of(read_table(spark, tables, "salary_records", *columns))
+    shape = candidates_in(read_table(spark, tables, "salary_records", *columns))
     folder = work_folder(spark, work_dir) / "salary_periods"
     history = KeyedTable(folder, shape.schema, "id", buckets)
     if new := new_delivery(spark, tables, "salary_records", columns, history.versions.progress):
         with Scratch() as scratch:
-            history.merge(scratch.store(history_of(new.rows)), _periods, new.receipts)
+            history.merge(scratch.store(candidates_in(new.rows)), _periods, new.receipts)
     return history.read()
 
 
+def _candidates(records: DataFrame) -> DataFrame:
+    """Each id's best record of each day, as a period whose end is not known yet."""
+    daily = current_records(records, per=["valid_from"])
+    return daily.withColumn("valid_to", F.lit(None).cast("date"))
+
+
 def _periods(records: DataFrame) -> DataFrame:
     """The records that came before all that outrank them, each until the first of those came.
 
-    Each day's best record is picked first, so the window holds at most one row per day.
+    A repeat, or a record outranked on its own day, would end no later than it starts.
     """
-    daily = current_records(records, per=["valid_from"])
     ranked = Window.partitionBy("id").orderBy(*newest_first(), "valid_from")
     superseded_on = F.min("valid_from").over(ranked.rowsBetween(Window.unboundedPreceding, -1))
-    periods = daily.withColumn("valid_to", superseded_on)
+    periods = records.withColumn("valid_to", superseded_on)
     return periods.where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrameWriter
+
 from tallyworks.jobs.salary_periods import SALARY_PERIODS_SQL, salary_history_periods
 from tallyworks.plans.salary_history import CURRENT_SALARY_RECORD_SQL, RECORD_COLUMNS
-from tests.support import assert_matches_sql, assert_rows, sql_database, table
+from tests.support import assert_matches_sql, assert_rows, shuffled_bytes, sql_database, table
 
 JANUARY, MARCH, MAY, JULY = (date(2022, month, 31) for month in (1, 3, 5, 7))
 
@@ -23,6 +25,38 @@ def test_a_delivery_for_a_past_day_reshapes_the_periods_after_it(spark, tmp_path
     assert_rows(history((None, MARCH)), (10, JANUARY, MARCH), (None, MARCH, None))
 
 
+def test_null_ids_repeats_and_empty_deliveries(spark, tmp_path):
+    def history(*records):
+        tables = table(spark, "salary_records", "id first_name salary loaded_on", *records)
+        stored = salary_history_periods(spark, tables, work_dir=tmp_path)
+        assert stored.columns == [*RECORD_COLUMNS, "valid_from", "valid_to"]
+        return stored.drop("last_name", "department_id")
+
+    assert_rows(history())
+    pooled = [(None, "Al", salary, MARCH) for salary in range(2000)]
+    records = [*pooled, (None, "Al", None, MAY), (1, None, 5, MARCH), (1, "Bo", 5, MAY)] * 2
+    periods = [(None, "Al", 1999, MARCH, MAY), (None, "Al", None, MAY, None)]
+    periods.append((1, None, 5, MARCH, MAY))
+    assert_rows(history(*records, (1, "Cy", 5, MAY)), *periods, (1, "Bo", 5, MAY, None))
+    assert_rows(history(*records, (1, "", 5, MAY)), *periods, (1, "", 5, MAY, None))
+    assert_rows(history(), *periods, (1, "", 5, MAY, None))
+
+
+def test_how_often_a_delivery_is_shuffled(spark, tmp_path, monkeypatch):
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def measured(writer, path):
+        shuffled.append(shuffled_bytes(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    name = "n" * 5000
+    records = [(number, name, MAY) for number in range(1000)]
+    tables = table(spark, "salary_records", "id first_name loaded_on", *records)
+    assert salary_history_periods(spark, tables, work_dir=tmp_path).count() == len(records)
+    assert round(sum(shuffled) / (len(records) * len(name))) == 3
+
+
 def test_dirty_records_in_parts_out_of_order_and_replayed(spark, dirty_tables, tmp_path):
     for part in (3, 1, 3, 2):
         tables = {"salary_records": f"{dirty_tables}/salary_records.parquet/part-{part}.parquet"}
