Pick daily records only for hot ids in salary_history_periods

Symptom: salary_history_periods still shuffled 51 MB for 5 MB of input.
Evidence: The daily pick shuffled the whole delivery, 20 MB, to remove 6% of its rows. The period window gives the same result without it; the pick only keeps a hot id from overloading a task.
Fix: Find hot ids with the bounded bucket counts that the joins use, and send only their rows through the daily pick. The broadcast has under 32,768 rows at any size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 366 -> 337 s, shuffle 0.87 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 990 -> 711 s, shuffle 5.26 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.62 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 360 -> 291 s, shuffle 0.87 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import BUCKETS
 from tallyworks.jobs.deliveries import new_delivery
 from tallyworks.jobs.keyed_tables import KeyedTable
+from tallyworks.operators.skew import split_hot_keys
 from tallyworks.plans.salary_history import RECORD_COLUMNS, current_records, newest_first
 from tallyworks.sources.scratch import Scratch, work_folder
 from tallyworks.sources.tables import Tables, read_table
@@ -38,9 +39,14 @@ def salary_history_periods(
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """Each id's best record of each day, as a period whose end is not known yet."""
-    daily = current_records(records, per=["valid_from"])
-    return daily.withColumn("valid_to", F.lit(None).cast("date"))
+    """The records as periods whose end is not known yet.
+
+    An id with so many that it would overload a task of the window keeps only its best of each day.
+    For the other ids that would cost a shuffle and spare the window next to nothing.
+    """
+    hot, others = split_hot_keys(records, ["id"])
+    daily = current_records(hot, per=["valid_from"])
+    return others.unionByName(daily).withColumn("valid_to", F.lit(None).cast("date"))
 
 
 def _periods(records: DataFrame) -> DataFrame:

@@ -95,6 +95,13 @@ def salt_hot_keys(
     )
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``salt_hot_keys`` would salt, and the rest. Null counts as a key."""
+    salted, _, _ = salt_hot_keys(rows, rows, keys)
+    hot = F.col(SALT) > 0
+    return salted.where(hot).drop(SALT), salted.where(~hot).drop(SALT)
+
+
 def _hot_buckets(rows: DataFrame, bucket: Column, shares: int) -> DataFrame:
     """The buckets that hold over ``1 / shares`` of the rows, with the slices that each needs."""
     sizes = rows.groupBy(bucket.alias("_bucket")).count()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyworks.jobs.keyed_tables import KeyedTable
 from tallyworks.jobs.salary_periods import SALARY_PERIODS_SQL, salary_history_periods
 from tallyworks.plans.salary_history import CURRENT_SALARY_RECORD_SQL, RECORD_COLUMNS
 from tests.support import assert_matches_sql, assert_rows, shuffled_bytes, sql_database, table
@@ -54,7 +56,19 @@ def test_how_often_a_delivery_is_shuffled(spark, tmp_path, monkeypatch):
     records = [(number, name, MAY) for number in range(1000)]
     tables = table(spark, "salary_records", "id first_name loaded_on", *records)
     assert salary_history_periods(spark, tables, work_dir=tmp_path).count() == len(records)
-    assert round(sum(shuffled) / (len(records) * len(name))) == 3
+    assert round(sum(shuffled) / (len(records) * len(name))) == 2
+
+
+@pytest.mark.parametrize("hot_id", [-1, None])
+def test_a_hot_id_brings_one_record_a_day_to_the_merge(spark, tmp_path, monkeypatch, hot_id):
+    merged = []
+    monkeypatch.setattr(KeyedTable, "merge", lambda _, new, *a, **k: merged.extend(new.collect()))
+    pooled = [(hot_id, salary, day) for salary in range(250) for day in (MARCH, MAY)]
+    others = [(number, 1, MAY) for number in range(2000)]
+    tables = table(spark, "salary_records", "id salary loaded_on", *pooled, *others)
+    salary_history_periods(spark, tables, work_dir=tmp_path)
+    assert [record.salary for record in merged if record.id == hot_id] == [249, 249]
+    assert len(merged) == len(others) + 2
 
 
 def test_dirty_records_in_parts_out_of_order_and_replayed(spark, dirty_tables, tmp_path):
