Settle and write salary_history_periods from one shuffle

Symptom: salary_history_periods still shuffled 35 MB for 5 MB of input.
Evidence: The rows were shuffled by id for the period window, 21 MB, and again by bucket for the write, 14 MB.
Fix: Partition the merge by ranges of bucket and id, run the window on both and write from there. Each bucket still lands in few files, and the tasks are not limited to the number of buckets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 366 -> 337 s, shuffle 0.87 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 990 -> 711 s, shuffle 5.26 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.62 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 360 -> 291 s, shuffle 0.87 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -25,11 +25,21 @@ class KeyedTable:
         rows: DataFrame,
         settle: Callable[[DataFrame], DataFrame],
         progress: Mapping[str, object],
+        *,
+        gathered: bool = False,
     ) -> None:
-        """Replace the buckets that ``rows`` fall in by ``settle`` of their old and the new rows."""
+        """Replace the buckets that ``rows`` fall in by ``settle`` of their old and the new rows.
+
+        With ``gathered``, it is given the rows in ranges of ``BUCKET`` and key, and should group by
+        both. One shuffle then serves to settle and to write them. No key may have very many rows.
+        """
         stored = self.versions.read_touched(self._in_buckets(rows)).drop(BUCKET)
-        settled = self._in_buckets(settle(stored.unionByName(rows)))
-        self.versions.publish(settled, {**progress, "buckets": self._buckets})
+        both = stored.unionByName(rows)
+        if gathered:
+            settled = settle(self._in_buckets(both).repartitionByRange(BUCKET, self._key))
+        else:
+            settled = self._in_buckets(settle(both))
+        self.versions.publish(settled, {**progress, "buckets": self._buckets}, gathered)
 
     def read(self) -> DataFrame:
         """The current table."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import BUCKETS
+from tallyworks.functions.columns import BUCKET, BUCKETS
 from tallyworks.jobs.deliveries import new_delivery
 from tallyworks.jobs.keyed_tables import KeyedTable
 from tallyworks.operators.skew import split_hot_keys
@@ -34,7 +34,8 @@ def salary_history_periods(
     history = KeyedTable(folder, shape.schema, "id", buckets)
     if new := new_delivery(spark, tables, "salary_records", columns, history.versions.progress):
         with Scratch() as scratch:
-            history.merge(scratch.store(candidates_in(new.rows)), _periods, new.receipts)
+            candidates = scratch.store(candidates_in(new.rows))
+            history.merge(candidates, _periods, new.receipts, gathered=True)
     return history.read()
 
 
@@ -54,7 +55,7 @@ def _periods(records: DataFrame) -> DataFrame:
 
     A repeat, or a record outranked on its own day, would end no later than it starts.
     """
-    ranked = Window.partitionBy("id").orderBy(*newest_first(), "valid_from")
+    ranked = Window.partitionBy(BUCKET, "id").orderBy(*newest_first(), "valid_from")
     superseded_on = F.min("valid_from").over(ranked.rowsBetween(Window.unboundedPreceding, -1))
     periods = records.withColumn("valid_to", superseded_on)
     return periods.where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))

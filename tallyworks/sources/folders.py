@@ -95,9 +95,14 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
 
-    def write_rows(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write rows into the folder as Parquet, with a subfolder per partition if any."""
-        if partition_by:
+    def write_rows(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), gathered: bool = False
+    ) -> None:
+        """Write rows into the folder as Parquet, with a subfolder per partition if any.
+
+        That takes a shuffle, unless each partition's rows are ``gathered`` in few tasks already.
+        """
+        if partition_by and not gathered:
             # Gathers each partition into few files, yet splits one that is too large for a task.
             rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).mode("append").parquet(self.path)

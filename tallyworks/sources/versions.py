@@ -76,10 +76,13 @@ class VersionedTable:
         """The number that the next version will have."""
         return _number(self._versions[-1]) + 1 if self._versions else 1
 
-    def publish(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    def publish(
+        self, rows: DataFrame, progress: Mapping[str, Any] | None = None, gathered: bool = False
+    ) -> None:
         """Store ``rows`` as the next version, and update the recorded progress.
 
         Superseded versions are removed if this object published them, and otherwise left alone.
+        Rows that are ``gathered`` by partition already are written without another shuffle.
         """
         version = f"{_VERSION}={self.next_number:09d}"
         span = 1
@@ -97,7 +100,7 @@ class VersionedTable:
             "progress": self.progress | dict(progress or {}),
         }
         with publishing(self.folder, version) as staging:
-            staging.write_rows(rows, self.partition_by)
+            staging.write_rows(rows, self.partition_by, gathered)
             staging.write_note(_NOTE, json.dumps(note))
 
         self.progress = note["progress"]

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyworks.functions.columns import BUCKETS
 from tallyworks.jobs.keyed_tables import KeyedTable
 from tallyworks.jobs.salary_periods import SALARY_PERIODS_SQL, salary_history_periods
 from tallyworks.plans.salary_history import CURRENT_SALARY_RECORD_SQL, RECORD_COLUMNS
@@ -44,7 +45,7 @@ def test_null_ids_repeats_and_empty_deliveries(spark, tmp_path):
     assert_rows(history(), *periods, (1, "", 5, MAY, None))
 
 
-def test_how_often_a_delivery_is_shuffled(spark, tmp_path, monkeypatch):
+def test_a_delivery_is_shuffled_once_and_stored_in_few_files(spark, tmp_path, monkeypatch):
     shuffled, write = [], DataFrameWriter.parquet
 
     def measured(writer, path):
@@ -56,7 +57,9 @@ def test_how_often_a_delivery_is_shuffled(spark, tmp_path, monkeypatch):
     records = [(number, name, MAY) for number in range(1000)]
     tables = table(spark, "salary_records", "id first_name loaded_on", *records)
     assert salary_history_periods(spark, tables, work_dir=tmp_path).count() == len(records)
-    assert round(sum(shuffled) / (len(records) * len(name))) == 2
+    assert round(sum(shuffled) / (len(records) * len(name))) == 1
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list(tmp_path.rglob("part-*.parquet"))) < BUCKETS + tasks
 
 
 @pytest.mark.parametrize("hot_id", [-1, None])
