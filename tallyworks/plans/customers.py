@@ -13,6 +13,7 @@ from tallyworks.functions.predicates import all_present
 from tallyworks.operators.counting import distinct_count
 from tallyworks.operators.joins import join_children, join_selection, sieved
 from tallyworks.operators.ranking import sorted_by, top_k_per_key
+from tallyworks.operators.sizing import is_small, shuffle_partitions
 from tallyworks.operators.skew import SPREAD, tie_breaker, with_spread
 from tallyworks.sources.tables import Tables, read_table
 
@@ -42,7 +43,11 @@ def customers_with_orders(spark: SparkSession, tables: Tables) -> DataFrame:
     orders = _orders_to_list(spark, tables, "order_details")
     lines = join_children(customers, orders, ["cust_id"], coarse_spread=True)
     lines = lines.withColumn("_tie", tie_breaker(lines, "cust_id", SPREAD))
-    listed = sorted_by(lines, "first_name", "order_details", "_tie")
+    order = ("first_name", "order_details", "_tie")
+    if not is_small(orders):
+        # Spark would merge ranges by compressed size, which understates a hot customer's rows.
+        lines = lines.repartitionByRange(shuffle_partitions(lines), *map(ascending, order))
+    listed = sorted_by(lines, *order)
     return listed.select("first_name", "last_name", "city", "order_details")
 
 

@@ -84,6 +84,12 @@ def test_a_large_table_is_not_shuffled_to_meet_a_small_model(spark, larger_table
     assert count_of("BroadcastHashJoin", plan) > 0
 
 
+def test_the_sort_ranges_of_many_orders_are_not_merged(spark, sample_tables, no_broadcast):
+    listing = REPORTS["customers_with_orders"](spark, sample_tables)
+    assert plan_of(listing).count("rangepartitioning") == 1
+    assert listing.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_list_of_all_orders_shuffles_no_row_hashes(spark, sample_tables, any_size):
     plan = plan_of(REPORTS["customers_with_orders"](spark, sample_tables))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*: (.*)", plan, re.MULTILINE)
